@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import finite_or_null, is_finite
 from candlewick.functions.times import utc_date
+from candlewick.operators.conform import with_finite_prices
 from candlewick.operators.series import Series
-from candlewick.schemas import BAR_VALUES, PRICES
+from candlewick.schemas import BAR_VALUES
 
 PERIODS = ("week", "month")
 
@@ -31,8 +32,7 @@ def final_minutes(minutes: DataFrame) -> DataFrame:
 def daily_candles(minutes: DataFrame) -> DataFrame:
     """A candle per symbol and UTC date from its final minutes; only finite prices count."""
     return (
-        final_minutes(minutes)
-        .withColumns({price: finite_or_null(F.col(price)) for price in PRICES})
+        with_finite_prices(final_minutes(minutes))
         .groupBy("symbol", utc_date("bar_time").alias("date"))
         .agg(*_candle("bar_time"), F.count("*").alias("minutes"))
     )

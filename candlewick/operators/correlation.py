@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from candlewick.operators.graph import connected_components
 from candlewick.operators.lookup import look_up
 from candlewick.operators.market import MIN_RETURNS
+from candlewick.tuning import SHUFFLE_PARTITIONS
+from candlewick.workspace import materialize
 
 LINK_CORRELATION = 0.5
 # A list is paired in tiles of at most this many entries on each side.
@@ -27,7 +29,7 @@ def list_neighbours(lists: DataFrame) -> DataFrame:
         .selectExpr(f"slice(entries, i, {size}) AS lows", f"slice(entries, j, {size}) AS highs")
     )
     # Tiles are small but stand for much work, so their partitions must not be merged by size.
-    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = SHUFFLE_PARTITIONS.of(lists)
     return (
         tiles.repartition(tasks, "lows", "highs")
         .distinct()
@@ -47,7 +49,7 @@ def pair_correlations(
     Each ticker's returns travel as one array indexed by day. A pair's days are matched and reduced
     in the task that joined the two arrays, so they are never shuffled one by one.
     """
-    series = _return_arrays(returns).where(F.size("days") >= min_days)
+    series = materialize(_return_arrays(returns, min_days), "return-arrays")
     side_a, side_b = (
         series.toDF(*[f"{name}_{side}" for name in series.columns]) for side in ("a", "b")
     )
@@ -83,11 +85,11 @@ def comovement_groups(
     )
 
 
-def _return_arrays(returns: DataFrame) -> DataFrame:
+def _return_arrays(returns: DataFrame, min_days: int) -> DataFrame:
     """Per ticker: the ``days`` with a return, and ``by_day`` from day ``origin``, null in between."""
     step = "struct(unix_date(date) AS day, datediff(date, previous_date) AS gap, change)"
     steps = returns.groupBy("ticker").agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
-    return steps.selectExpr(
+    return steps.where(F.size("steps") >= min_days).selectExpr(
         "ticker",
         "steps.day AS days",
         "steps[0].day - steps[0].gap + 1 AS origin",

@@ -5,6 +5,9 @@ percent, everything is rounded half away from zero to four places, and the trend
 rounded average. :mod:`candlewick.operators.stored` has the live store's different rules.
 """
 
+from fractions import Fraction
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,7 +22,6 @@ from candlewick.operators.frames import (
 )
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import Series
-from candlewick.schemas import DAILY_INDICATORS
 
 PLACES = 4
 REACH = LONG_AVERAGE_ROWS - 1
@@ -52,10 +54,7 @@ def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
             F.stddev_samp("daily_return_pct").over(last_rows(window, VOLATILITY_ROWS)),
         )
     )
-    figures = ("ma_7", "ma_30", "daily_return_pct", "volatility_7d")
-    rounded = exact.withColumns({name: round_half_away(F.col(name), PLACES) for name in figures})
-    labelled = rounded.withColumn("trend_label", _trend(F.col("close"), F.col("ma_7")))
-    return labelled.select(*bars.columns, *DAILY_INDICATORS.names)
+    return exact.withColumns(_rounded_figures()).withColumn("trend_label", _trend()).drop("_previous")
 
 
 def enrich(bars: DataFrame, sequence: str = "bar_id") -> DataFrame:
@@ -108,11 +107,18 @@ def clean_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def _trend(close: Column, average: Column) -> Column:
+@cache
+def _rounded_figures() -> dict[str, Column]:
+    figures = ("ma_7", "ma_30", "daily_return_pct", "volatility_7d")
+    return {name: round_half_away(F.col(name), PLACES) for name in figures}
+
+
+@cache
+def _trend() -> Column:
     """Compare with thresholds built from whole numbers, so a close right on one is neutral."""
-    whole = F.rint(average * 10**PLACES)
+    close, average = F.col("close"), F.rint(F.col("ma_7") * 10**PLACES)
 
-    def threshold(factor):
-        return whole * factor.numerator / (factor.denominator * 10**PLACES)
+    def threshold(factor: Fraction) -> Column:
+        return average * factor.numerator / (factor.denominator * 10**PLACES)
 
     return trend_label(close > threshold(1 + TREND_BAND), close < threshold(1 - TREND_BAND))

@@ -25,6 +25,11 @@ def all_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def all_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def trend_label(is_up: Column, is_down: Column) -> Column:
     """UP, else DOWN, else NEUTRAL; an unknown condition counts as false."""
     return F.when(is_up, "UP").when(is_down, "DOWN").otherwise("NEUTRAL")

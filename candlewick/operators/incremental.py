@@ -13,7 +13,7 @@ from candlewick.operators.frames import LONG_AVERAGE_ROWS, all_so_far, last_rows
 from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.series import Series
 from candlewick.schemas import BAR_KEY, STORED_INDICATORS
-from candlewick.workspace import is_small, materialize
+from candlewick.workspace import dwarfs, is_small, materialize
 
 PERIOD_SECONDS = 14 * SECONDS_PER_DAY
 
@@ -24,7 +24,7 @@ def neighbourhood(history: DataFrame, bars: DataFrame) -> DataFrame:
     Closes are counted per ticker and fortnight, which the calendar bounds. A fortnight is kept if
     fewer closes than the reach lie between it and one that holds any of ``bars``.
     """
-    if is_small(history):
+    if not dwarfs(history, bars):
         return history
     period = slot_start("date_time", PERIOD_SECONDS)
     dated = history.withColumn("_period", period)
@@ -117,6 +117,8 @@ def with_lateness(new_bars: DataFrame, history: DataFrame, arrival: str) -> Data
 def _merged(
     history: DataFrame, new_bars: DataFrame, keys: DataFrame | None = None
 ) -> tuple[DataFrame, Series]:
+    if not is_small(new_bars):
+        new_bars = materialize(new_bars, "new-bars")
     near = neighbourhood(history, new_bars if keys is None else keys)
     bars = near.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True

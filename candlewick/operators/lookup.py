@@ -4,17 +4,19 @@ The smaller side is measured first. If it turns out to have few rows it is broad
 table is not shuffled at all; otherwise both are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from candlewick.operators.series import Series
-from candlewick.workspace import estimated_bytes, is_small, materialize
+from candlewick.tuning import BROADCAST_BYTES
+from candlewick.workspace import is_small, materialize
 
-BROADCAST_ROWS_SETTING = "spark.candlewick.broadcastRows"
-BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 32 << 20
+# What a row takes in a hash table beside its text: for itself, and for each column.
+_ROW_BYTES = 32
+_COLUMN_BYTES = 16
 
 
 def look_up(
@@ -27,27 +29,36 @@ def look_up(
     if is_small(rows):
         return rows.join(facts, key, how)
     facts = materialize(facts, "facts")
-    if _fits_broadcast(facts):
+    if facts.agg(_memory_needed(facts)).first()[0] <= BROADCAST_BYTES.of(facts):
         return rows.join(F.broadcast(facts), key, how)
     return Series.of(rows, key, [spread_by]).join(rows, facts, how)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key``, a name and a time, occurs in ``keys``.
+    """The ``rows`` whose ``key``, a name and an instant, occurs in ``keys``.
 
-    The span of the wanted times becomes a filter, so a scan skips files that lie outside it.
+    The span of the wanted instants becomes a filter, so a scan skips the files outside it.
+    ``keys`` is read twice and should be cached or written.
     """
     keys = keys.select(*key)
     if is_small(rows):
         return rows.join(keys, list(key), "left_semi")
-    keys = materialize(keys, "keys")
-    time = key[-1]
-    first, last = keys.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    bounds = [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)]
-    in_span = rows.where(F.col(time).between(*bounds))
-    return in_span.join(F.broadcast(keys) if _fits_broadcast(keys) else keys, list(key), "left_semi")
+    time = F.unix_micros(key[-1])
+    needed, *span = keys.agg(_memory_needed(keys), F.min(time), F.max(time)).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+    side = F.broadcast(keys) if needed <= BROADCAST_BYTES.of(keys) else keys
+    return rows.where(F.col(key[-1]).between(first, last)).join(side, list(key), "left_semi")
 
 
-def _fits_broadcast(written: DataFrame) -> bool:
-    most_rows = int(written.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return estimated_bytes(written) <= BROADCAST_BYTES and written.count() <= most_rows
+def _memory_needed(rows: DataFrame) -> Column:
+    """An aggregate of the bytes that ``rows`` take once they are broadcast."""
+
+    def sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
+        for column in schema:
+            yield str(_COLUMN_BYTES)
+            if isinstance(column.dataType, StringType):
+                yield f"coalesce(octet_length({prefix}{column.name}), 0)"
+            elif isinstance(column.dataType, StructType):
+                yield from sizes(column.dataType, f"{prefix}{column.name}.")
+
+    return F.expr(f"coalesce(sum({_ROW_BYTES}L + {' + '.join(sizes(rows.schema))}), 0)")

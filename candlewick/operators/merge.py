@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.ranking import top_per_group
 from candlewick.schemas import BAR_KEY, BAR_VALUES, FRACTION
-from candlewick.workspace import is_small
+from candlewick.workspace import dwarfs
 
 
 def first_arrivals(bars: DataFrame, *arrival: str) -> DataFrame:
@@ -96,4 +96,4 @@ def ignored_corrections(bars: DataFrame, stored: DataFrame, arrival: str) -> Dat
 
 def _candidates(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Outer and anti-joins cannot broadcast the batch, so a large table is cut down to it first."""
-    return stored if is_small(stored) else having_keys(stored, incoming, key)
+    return having_keys(stored, incoming, key) if dwarfs(stored, incoming) else stored

@@ -19,26 +19,16 @@ _VANISHING_WEIGHT = 1e-28
 
 def trend_streaks(bars: DataFrame) -> DataFrame:
     """Each ticker's stored bars, cut into the longest runs of one trend label."""
-
-    def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        goes_on = F.col("trend_label").eqNullSafe(F.lag("trend_label").over(window))
-        labelled = stored.with_indicators(rows, window)
-        return labelled.withColumn("_start", F.when(~goes_on, F.col("date_time")))
-
     series = stored.stored_series(bars)
-    marked = series.rolling(bars, mark_starts, stored.REACH)
-    return (
-        series.running_max(marked, "start_time", F.col("_start"))
-        .groupBy("ticker", "start_time", "trend_label")
-        .agg(
-            F.max("date_time").alias("end_time"),
-            F.count("*").alias("bars"),
-            F.min_by("close", "date_time").alias("start_close"),
-            F.max_by("close", "date_time").alias("end_close"),
-        )
-        .select(
-            "ticker", "start_time", "end_time", "trend_label", "bars", "start_close", "end_close"
-        )
+    runs = series.runs(bars, stored.with_indicators, stored.REACH, "trend_label", ["close"])
+    return runs.selectExpr(
+        "ticker",
+        "first_date_time AS start_time",
+        "last_date_time AS end_time",
+        "trend_label",
+        "length AS bars",
+        "first_close AS start_close",
+        "last_close AS end_close",
     )
 
 
@@ -48,22 +38,20 @@ def ma_crossovers(bars: DataFrame) -> DataFrame:
     Bars with equal averages are on neither side and are passed over, however many there are.
     """
 
-    def keep_crossings(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        compared = rows.withColumn("_before", F.lag("direction").over(window))
-        return compared.where("direction != _before")
+    def with_side(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        sided = daily.with_indicators(rows, window).where("ma_7 != ma_30")
+        return sided.withColumn("direction", F.expr("if(ma_7 > ma_30, 'above', 'below')"))
 
+    figures = ("close", "ma_7", "ma_30")
     series = daily.daily_series(bars)
-    enriched = series.rolling(daily.usable_bars(bars), daily.with_indicators, daily.REACH)
-    sided = enriched.where("ma_7 != ma_30").selectExpr(
-        "bar_id",
+    runs = series.runs(daily.usable_bars(bars), with_side, daily.REACH, "direction", figures)
+    return runs.where("follows_another").selectExpr(
+        "first_bar_id AS bar_id",
         "ticker",
-        "date",
-        "if(ma_7 > ma_30, 'above', 'below') AS direction",
-        "close",
-        "ma_7",
-        "ma_30",
+        "first_date AS date",
+        "direction",
+        *[f"first_{name} AS {name}" for name in figures],
     )
-    return series.rolling(sided, keep_crossings, reach=1).select(*sided.columns)
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
@@ -100,34 +88,40 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
-    """Add ``ema_<span>``, which gives each new close the weight ``2 / (span + 1)``.
+    """Add ``ema_<span>``, which gives each new close the weight ``2 / (span + 1)``; spans exceed 1.
 
-    An average starts at the ticker's first close, and a bar without a close repeats it. The
-    recurrence is solved by doubling: each step adds the decayed partial sum from as far back as
-    the sum already reaches, until older closes can no longer change a double. Spans start at 2.
+    An average starts at the ticker's first close, and a bar without a close repeats it. With the
+    decay ``d``, the recurrence unrolls to ``d**n`` times a running sum of ``weight * close / d**i``.
+    To keep those powers within a double, the sum starts anew after each *stretch* of closes and
+    takes over the value at which the stretch before ended. A stretch is so long that whatever
+    precedes it has decayed beyond the precision of a double.
     """
     series = stored.stored_series(bars)
     decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    steps = math.ceil(math.log2(math.log(_VANISHING_WEIGHT, max(decays.values()))))
-    value = F.col("close").cast("double")
+    stretches = {name: math.ceil(math.log(_VANISHING_WEIGHT, d)) for name, d in decays.items()}
 
     def smooth(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        closes = series.window(stored.has_close())
-        is_first = F.row_number().over(closes) == 1
-        sums = rows.withColumns(
-            {name: F.when(is_first, 1).otherwise(1 - d) * value for name, d in decays.items()}
+        so_far, in_stretch = all_so_far(window), all_so_far(series.window("_stretch"))
+        sums = rows.withColumn("_value", F.col("close").cast("double")).withColumns(
+            {
+                "_index": F.count("_value").over(so_far) - 1,
+                "_least": F.min("_value").over(so_far),
+                "_most": F.max("_value").over(so_far),
+            }
         )
-        for back in (2**step for step in range(steps)):
-            sums = sums.withColumns(
-                {
-                    name: F.lag(name, back, 0.0).over(closes) * d**back + F.col(name)
-                    for name, d in decays.items()
-                }
+        for name, decay in decays.items():
+            length = stretches[name]
+            power = F.expr(f"pow({decay}D, _index % {length} + 1)")
+            term = F.expr(f"if(_index = 0, 1, {1 - decay}D) * _value") / power
+            at_end = F.expr(f"if(_index % {length} = {length - 1}, {name}, NULL)")
+            taken_over = F.coalesce(F.last(at_end, ignorenulls=True).over(so_far), F.lit(0.0))
+            sums = (
+                sums.withColumn("_stretch", F.expr(f"_index div {length}"))
+                .withColumn(name, F.sum(term).over(in_stretch) * power)
+                .withColumn(name, F.col(name) + taken_over * power)
+                # Rounding must not carry an average beyond the closes that it is made of.
+                .withColumn(name, F.least(F.greatest(name, "_least"), "_most"))
             )
-        # Rounding must not carry an average beyond the closes that it is made of.
-        so_far = all_so_far(window)
-        least, most = F.min(value).over(so_far), F.max(value).over(so_far)
-        filled = {name: F.last(name, ignorenulls=True).over(so_far) for name in decays}
-        return sums.withColumns({n: F.least(F.greatest(v, least), most) for n, v in filled.items()})
+        return sums.select(*rows.columns, *decays)
 
-    return series.rolling(bars, smooth, 2**steps, [stored.has_close()])
+    return series.rolling(bars, smooth, max(stretches.values()), [stored.has_close()])

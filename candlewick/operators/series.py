@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlewick.operators.frames import all_before, all_so_far
 from candlewick.operators.ranking import top_per_group
+from candlewick.tuning import BLOCK_ROWS, SHUFFLE_PARTITIONS
 from candlewick.workspace import is_small
 
-BLOCK_ROWS_SETTING = "spark.candlewick.blockRows"
-MIN_BLOCK_ROWS = 100_000
-BLOCKS_PER_PARTITION = 4
+MIN_BLOCK_ROWS = 50_000
+BLOCKS_PER_PARTITION = 16
 SAMPLES_PER_BLOCK = 20
 # Blocks grow with the input so that there are never more than this. That bounds the sample, the
 # cuts and every per-block table below, which is why those may be broadcast.
@@ -31,6 +32,8 @@ MAX_BLOCKS = 100_000
 _BLOCK = "_block"
 _LAST_BLOCK = "_last_block"
 
+Compute = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class Series:
@@ -58,30 +61,55 @@ class Series:
         most_cuts = max(len(positions) for positions in fixed["_cuts"])
         return cls(key, tuple(order), rows.sparkSession.createDataFrame(fixed), most_cuts)
 
-    def window(self, *kinds: Column) -> WindowSpec:
+    def window(self, *kinds: str) -> WindowSpec:
         """The window over one block, or over its rows of one kind; for use in :meth:`rolling`."""
-        groups = [self.key] if self.cuts is None else [self.key, _BLOCK]
-        return Window.partitionBy(*groups, *kinds).orderBy(*self.order)
+        return Window.partitionBy(*self._groups, *kinds).orderBy(*self.order)
 
     def rolling(
-        self,
-        rows: DataFrame,
-        compute: Callable[[DataFrame, WindowSpec], DataFrame],
-        reach: int,
-        kinds: Sequence[Column] = (),
+        self, rows: DataFrame, compute: Compute, reach: int, kinds: Sequence[Column] = ()
     ) -> DataFrame:
         """Apply ``compute(rows, window)``, which looks at most ``reach`` rows back.
 
         With ``kinds``, it may look ``reach`` rows back among the rows of each kind, for example
         among those that have a close. ``compute`` may drop rows but must pass all columns on.
         """
+        return self._rolling(rows, compute, reach, kinds).drop(_BLOCK, _LAST_BLOCK)
+
+    def runs(
+        self, rows: DataFrame, compute: Compute, reach: int, label: str, ends: Sequence[str]
+    ) -> DataFrame:
+        """The longest runs of rows with the same ``label``, which ``compute`` gives as in rolling.
+
+        A run has its ``length``, whether it ``follows_another``, and the order and ``ends`` columns
+        of its first and last row as ``first_<name>`` and ``last_<name>``.
+        """
+        shown = [*self.order, *ends]
+        window = self.window()
+        placed = self._rolling(rows, compute, reach, ()).withColumns(
+            {
+                "_place": F.row_number().over(window),
+                "_opens": ~F.col(label).eqNullSafe(F.lag(label).over(window)),
+                "length": F.lit(1),
+                **{f"{end}_{name}": F.col(name) for end in ("first", "last") for name in shown},
+            }
+        )
+        runs = _merge_runs(placed, self._groups, window, label, shown)
         if self.cuts is None:
-            return compute(rows, self.window())
-        blocks = self._with_blocks(rows)
-        lead_in = self._lead_in(blocks, reach, kinds).withColumn("_lead_in", F.lit(True))
-        padded = blocks.withColumn("_lead_in", F.lit(False)).unionByName(lead_in)
-        computed = compute(padded, self.window())
-        return computed.where("NOT _lead_in").drop("_lead_in", _BLOCK, _LAST_BLOCK)
+            return runs.withColumn("follows_another", F.col("_run") > 1).drop("_run")
+
+        # Only the first and the last run of a block can go on in a neighbour. Those meet in lane 0
+        # of their key, while all others stay apart in the lane of their block.
+        is_outer = F.col("_run").isin(1, F.max("_run").over(Window.partitionBy(*self._groups)))
+        lane = Window.partitionBy(self.key, "_lane").orderBy(_BLOCK, "_run")
+        placed = runs.withColumn("_lane", F.when(is_outer, 0).otherwise(F.col(_BLOCK))).withColumns(
+            {
+                "_place": F.row_number().over(lane),
+                "_opens": (F.col("_run") > 1) | ~F.col(label).eqNullSafe(F.lag(label).over(lane)),
+            }
+        )
+        joined = _merge_runs(placed, [self.key, "_lane"], lane, label, shown)
+        follows = F.expr("_lane > 0 OR _run > 1")
+        return joined.withColumn("follows_another", follows).drop("_lane", "_run")
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the greatest non-null ``value`` up to and including each row."""
@@ -101,6 +129,20 @@ class Series:
         joined = self._with_blocks(rows).join(copies, [self.key, _BLOCK], how)
         return joined.drop(_BLOCK, _LAST_BLOCK)
 
+    @property
+    def _groups(self) -> list[str]:
+        return [self.key] if self.cuts is None else [self.key, _BLOCK]
+
+    def _rolling(
+        self, rows: DataFrame, compute: Compute, reach: int, kinds: Sequence[Column]
+    ) -> DataFrame:
+        if self.cuts is None:
+            return compute(rows, self.window())
+        blocks = self._with_blocks(rows)
+        lead_in = self._lead_in(blocks, reach, kinds).withColumn("_lead_in", F.lit(True))
+        padded = blocks.withColumn("_lead_in", F.lit(False)).unionByName(lead_in)
+        return compute(padded, self.window()).where("NOT _lead_in").drop("_lead_in")
+
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Find each row's block by a binary search of its key's cuts, one projection per step."""
         found = rows.join(F.broadcast(self.cuts), self.key, "left").withColumns(
@@ -142,12 +184,11 @@ class Series:
         value: Column,
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        so_far = aggregate(value).over(self.window().rowsBetween(Window.unboundedPreceding, 0))
+        so_far = aggregate(value).over(all_so_far(self.window()))
         if self.cuts is None:
             return rows.withColumn(name, so_far)
         blocks = self._with_blocks(rows)
-        earlier = Window.partitionBy(self.key).orderBy(_BLOCK)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = all_before(Window.partitionBy(self.key).orderBy(_BLOCK))
         carried = (
             blocks.where(f"{_LAST_BLOCK} IS NOT NULL")
             .groupBy(self.key, _BLOCK)
@@ -161,12 +202,27 @@ class Series:
         )
 
 
+def _merge_runs(
+    pieces: DataFrame, groups: Sequence[str], window: WindowSpec, label: str, shown: Sequence[str]
+) -> DataFrame:
+    """Merge each piece that ``_opens`` a run with those after it, numbering the runs from 1."""
+    number = F.count_if("_opens").over(all_so_far(window))
+    return (
+        pieces.withColumn("_run", number)
+        .groupBy(*groups, "_run", label)
+        .agg(
+            F.expr("sum(length) AS length"),
+            *[F.expr(f"min_by(first_{name}, _place) AS first_{name}") for name in shown],
+            *[F.expr(f"max_by(last_{name}, _place) AS last_{name}") for name in shown],
+        )
+    )
+
+
 def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
     """The sorted positions at which each long series starts a new block; None if none can be."""
     total = rows.count()
-    settings = rows.sparkSession.conf
-    fair_share = total // (BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    wanted = int(settings.get(BLOCK_ROWS_SETTING, str(max(fair_share, MIN_BLOCK_ROWS))))
+    fair_share = total // (BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows))
+    wanted = BLOCK_ROWS.of(rows) or max(fair_share, MIN_BLOCK_ROWS)
     block_rows = max(wanted, total // MAX_BLOCKS + 1)
     if total <= block_rows:
         return None

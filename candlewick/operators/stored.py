@@ -6,6 +6,7 @@ and rounding comes last, half to even: averages to four places, fractions to six
 """
 
 import datetime as dt
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from candlewick.operators.frames import (
     SHORT_AVERAGE_ROWS,
     TREND_BAND,
     VOLATILITY_ROWS,
-    all_so_far,
+    all_before,
     last_rows,
     trend_label,
 )
@@ -49,27 +50,17 @@ def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
         bars.withColumn("_ticks", to_ticks(F.col("close")))
         .withColumns(
             {
-                "_known": F.last("_ticks", ignorenulls=True).over(all_so_far(window)),
+                "_previous": F.last("_ticks", ignorenulls=True).over(all_before(window)),
                 "_short_sum": F.sum("_ticks").over(short),
                 "_short_count": F.count("_ticks").over(short),
                 "_long_mean": F.avg("_ticks").over(last_rows(window, LONG_AVERAGE_ROWS)),
             }
         )
-        .withColumn("_previous", F.lag("_known").over(window))
-        .withColumn("_return", F.expr("try_divide(_known - _previous, _previous)"))
+        .withColumn("_move", F.expr("coalesce(_ticks - _previous, 0)"))
+        .withColumn("_return", F.try_divide("_move", "_previous"))
         .withColumn("_spread", F.stddev_samp("_return").over(last_rows(window, VOLATILITY_ROWS)))
     )
-    scale = 10**FRACTION.scale
-    scaled_return = divide_half_even(F.expr(f"(_known - _previous) * {scale}"), F.col("_previous"))
-    gap = F.expr("try_divide(_ticks * _short_count - _short_sum, _short_sum)")
-    return framed.select(
-        *bars.columns,
-        (scaled_return / scale).alias("daily_return"),
-        from_ticks(F.rint(F.try_divide("_short_sum", "_short_count"))).alias("ma_7"),
-        from_ticks(F.rint("_long_mean")).alias("ma_30"),
-        round_half_even(F.col("_spread"), FRACTION.scale).alias("volatility"),
-        trend_label(gap > float(TREND_BAND), gap < -float(TREND_BAND)).alias("trend_label"),
-    )
+    return framed.select(*bars.columns, *_finished_indicators())
 
 
 def enrich(bars: DataFrame, series: Series | None = None) -> DataFrame:
@@ -100,5 +91,18 @@ def enrich_newest(bars: DataFrame, count: int = 1, last: dt.date | None = None)
     return top_per_group(enriched, ["ticker"], [F.desc("date_time")], count)
 
 
+@cache
+def _finished_indicators() -> tuple[Column, ...]:
+    scale = 10**FRACTION.scale
+    gap = F.expr("try_divide(_ticks * _short_count - _short_sum, _short_sum)")
+    return (
+        (divide_half_even(F.col("_move") * scale, F.col("_previous")) / scale).alias("daily_return"),
+        from_ticks(F.rint(F.try_divide("_short_sum", "_short_count"))).alias("ma_7"),
+        from_ticks(F.rint("_long_mean")).alias("ma_30"),
+        round_half_even(F.col("_spread"), FRACTION.scale).alias("volatility"),
+        trend_label(gap > float(TREND_BAND), gap < -float(TREND_BAND)).alias("trend_label"),
+    )
+
+
 def _tails(bars: DataFrame, count: int) -> DataFrame:
     return top_per_group(bars, ["ticker", has_close()], [F.desc("date_time")], count)

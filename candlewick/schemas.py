@@ -31,6 +31,8 @@ POINT_KEY = ("symbol", "price_time")
 MAX_TICKER_LENGTH = 10
 MAX_SOURCE_LENGTH = 50
 DEFAULT_SOURCE = "vendor"
+# The least magnitude that rounds to more digits than a stored price has.
+PRICE_LIMIT = 99_999_999.99995
 
 
 def layout(*parts: StructType, **columns: DataType) -> StructType:

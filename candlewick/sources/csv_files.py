@@ -17,6 +17,8 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# An empty cell is null whatever the null marker is; a quoted one stays text only if that differs.
+_READING = {"multiLine": "true", "nullValue": "\0"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -28,4 +30,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export under its declared schema. A missing export has no rows."""
     if not Folder(spark, path).exists():
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_FORMAT, multiLine="true").csv(path)
+    return spark.read.schema(schema).options(**_FORMAT, **_READING).csv(path)

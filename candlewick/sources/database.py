@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick.schemas import INSTANT, STORED_BAR
+from candlewick.workspace import fence
 
+_PROPERTY_PREFIX = "spark.candlewick.jdbc."
 _KEY_TYPE = "VARCHAR(1000)"
 
 
@@ -30,13 +32,22 @@ class Database:
     connections: int = 8
     instants_as_micros: bool = False
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str) -> Database:
+        """The database at ``url``, with the session's ``spark.candlewick.jdbc.*`` as properties."""
+        properties = {
+            name.removeprefix(_PROPERTY_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(_PROPERTY_PREFIX)
+        }
+        return cls(spark, url, properties, instants_as_micros=url.startswith("jdbc:derby:"))
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database inside Spark's own process, for a single machine only."""
         java = spark._jvm.java.lang.System
         java.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        url = f"jdbc:derby:memory:candlewick{uuid.uuid4().hex};create=true"
-        return cls(spark, url, instants_as_micros=True)
+        return cls.at(spark, f"jdbc:derby:memory:candlewick{uuid.uuid4().hex};create=true")
 
     def append(self, rows: DataFrame, table: str, text_keys: Sequence[str] = ()) -> None:
         """Append ``rows`` in bulk, creating the table if it is absent.
@@ -65,10 +76,10 @@ class Database:
 
     def ticker_history(self, table: str, ticker: str) -> DataFrame:
         """One ticker's stored bars, oldest first. Only its rows leave the database."""
-        bars = self.read(table, STORED_BAR, split_by="date_time")
-        # SQL comparison may ignore trailing spaces, so Spark also checks the length.
-        same_length = F.length("ticker").between(len(ticker), len(ticker))
-        return bars.where((F.col("ticker") == ticker) & same_length).orderBy("date_time")
+        matches = F.col("ticker") == ticker
+        fetched = self.read(table, STORED_BAR, split_by="date_time").where(matches)
+        # A database may ignore trailing spaces when it compares, so Spark compares once more.
+        return fence(fetched).where(matches).orderBy("date_time")
 
     def _ranges(self, table: str, column: str | None) -> dict[str, str]:
         if column is None:

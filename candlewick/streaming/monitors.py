@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import MICROS_PER_SECOND, slot_start, time_slot
 from candlewick.operators import messages
+from candlewick.operators.frames import all_before
 from candlewick.schemas import INSTANT, LONG, TEXT, layout
 from candlewick.sources.batches import BatchTable
 from candlewick.streaming.job import StreamJob
@@ -88,7 +89,7 @@ class PublishBursts(StreamJob):
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("ticker").orderBy("started_at")
-        earlier_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        earlier_end = F.max("ended_at").over(all_before(in_order))
         pause = F.unix_micros("started_at") - F.unix_micros(earlier_end)
         marked = self.slots.read().withColumn("_opens", pause > self.pause_seconds * MICROS_PER_SECOND)
         burst = F.count_if("_opens").over(in_order)

@@ -10,9 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.sources.folders import Folder
+from candlewick.tuning import NARROWING_RATIO, SMALL_INPUT_BYTES
 
-SMALL_INPUT_SETTING = "spark.candlewick.smallInputBytes"
-SMALL_INPUT_BYTES = 8 << 20
 PARSE_BYTES_PER_TASK = 192 << 10
 
 
@@ -66,8 +65,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all of ``rows`` is less than one task's work, so that skew cannot matter."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return estimated_bytes(rows) < limit
+    return estimated_bytes(rows) < SMALL_INPUT_BYTES.of(rows)
+
+
+def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether ``table`` is so much larger than ``batch`` that it pays to cut it down first."""
+    floor = max(SMALL_INPUT_BYTES.of(table), 1)
+    size = estimated_bytes(table)
+    return size >= floor and size >= NARROWING_RATIO.of(table) * estimated_bytes(batch)
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """The same rows, with every column computed exactly once.
+
+    The optimizer copies a column's expression into each filter that uses it, and compiles a long
+    chain of projections into one method too large for the JIT. It does neither across a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,30 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from candlewick.operators.lookup import BROADCAST_ROWS_SETTING
-from candlewick.operators.series import BLOCK_ROWS_SETTING
+from candlewick import tuning
 from candlewick.schemas import INPUT_TABLES
-from candlewick.workspace import SMALL_INPUT_SETTING
 
 # Sends small tables down the paths of huge ones: series are cut and nothing large is broadcast.
 AS_IF_HUGE = {
-    SMALL_INPUT_SETTING: "0",
-    BLOCK_ROWS_SETTING: "23",
-    BROADCAST_ROWS_SETTING: "0",
+    tuning.SMALL_INPUT_BYTES.name: "0",
+    tuning.BLOCK_ROWS.name: "23",
+    tuning.BROADCAST_BYTES.name: "0",
+    tuning.NARROWING_RATIO.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -67,6 +68,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_TABLES[name])
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     for name in INPUT_TABLES:
@@ -92,14 +99,39 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows)), key=_sort_key)
 
 
+def in_order(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> list[tuple]:
+    """The given columns as tuples, sorted by the ``order`` columns."""
+    ordered = sorted(records(rows), key=lambda row: [row[name] for name in order])
+    return [tuple(row[name] for name in columns) for row in ordered]
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Sequence) -> list:
+    """The value of ``expression`` for each input, which is a tuple if there are several columns."""
+    rows = [(n, *row) if isinstance(row, tuple) else (n, row) for n, row in enumerate(inputs)]
+    found = frame(spark, f"n INT, {schema}", rows).withColumn("result", expression)
+    return [result for (result,) in in_order(found, ["n"], ["result"])]
+
+
+def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
+    """Equal rows in equal order. Doubles may differ by the order of summation only."""
+    assert len(actual) == len(expected)
+    for number, (row, wanted) in enumerate(zip(actual, expected)):
+        assert len(row) == len(wanted)
+        assert all(map(_same, row, wanted)), f"row {number}:\n{row}\n{wanted}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Equal names, types and rows in any order. Doubles may differ by summation order only."""
+    """Equal column names, types and rows, in any order of rows."""
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(found) == _columns(wanted)
-    assert found.num_rows == wanted.num_rows
-    for row, wanted_row in zip(tuples(found), tuples(wanted), strict=True):
-        assert all(map(_same, row, wanted_row)), f"{found.column_names}\n{row}\n{wanted_row}"
+    assert_close(tuples(found), tuples(wanted))
 
 
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
