@@ -69,7 +69,7 @@ def _ingest(options: argparse.Namespace) -> None:
     spark = create_session()
     job = BarConsumer(spark, options.store)
     if options.seed_from:
-        job.store.seed(*(read_table(spark, options.seed_from, t) for t in ("raw_bars", "price_points")))
+        job.store.seed_from(options.seed_from)
     _consume(job, options)
 
 
@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("candlewick", description="Price bar analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     topic_help = "a folder, or kafka://host:port/name"
-    every_help = "keep running at this interval, such as '60 seconds' (default: stop when caught up)"
+    every_help = "keep running at an interval like '60 seconds' (default: stop when caught up)"
 
     def command(run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import SECONDS_PER_DAY, utc_date
 from candlewick.operators import serving
-from candlewick.schemas import DATE, REPORT_ROW
+from candlewick.schemas import PRICE, PRICES, REPORT_ROW
 from candlewick.sources.csv_files import read_csv
+from candlewick.sources.folders import Folder
 from candlewick.workspace import run_together
 
 
@@ -21,14 +22,16 @@ def load_rows(processed: DataFrame, report_csv: str) -> tuple[DataFrame, str]:
 
 
 def refresh(processed: DataFrame, report_csv: str, output: str) -> dict[str, DataFrame]:
-    """Write every panel as a Parquet dataset below ``output`` and return them by name.
+    """Write every panel as Parquet to ``<output>/refresh=<n>/<panel>`` and return them by name.
 
-    Each panel names its ``data_source``. A refresh replaces the panels of the one before.
+    Each panel names its ``data_source``. Every refresh takes the next number, so the panels that a
+    dashboard is reading are never changed under it.
     """
+    spark = processed.sparkSession
+    number = max(Folder(spark, output).numbers("refresh="), default=0) + 1
     rows, source = load_rows(processed, report_csv)
-    if rows.schema["date"].dataType == DATE:
-        midnight = F.unix_date("date").cast("bigint") * SECONDS_PER_DAY
-        rows = rows.withColumn("date", F.timestamp_seconds(midnight))
+    if source != "live":
+        rows = _in_store_types(rows)
     panels = {
         "overview": partial(serving.overview, date=utc_date("date")),
         "tickers": serving.ticker_list,
@@ -39,8 +42,16 @@ def refresh(processed: DataFrame, report_csv: str, output: str) -> dict[str, Dat
 
     def deliver(name: str) -> DataFrame:
         panel = panels[name](rows).withColumn("data_source", F.lit(source))
-        panel.write.mode("overwrite").parquet(f"{output}/{name}")
-        return rows.sparkSession.read.schema(panel.schema).parquet(f"{output}/{name}")
+        path = f"{output}/refresh={number}/{name}"
+        panel.write.parquet(path)
+        return spark.read.schema(panel.schema).parquet(path)
 
-    written = run_together(rows.sparkSession, *[partial(deliver, name) for name in panels])
+    written = run_together(spark, *[partial(deliver, name) for name in panels])
     return dict(zip(panels, written, strict=True))
+
+
+def _in_store_types(exported: DataFrame) -> DataFrame:
+    """Dates as UTC midnights and prices as decimals, so that panels look alike from any source."""
+    midnight = F.timestamp_seconds(F.unix_date("date").cast("bigint") * SECONDS_PER_DAY)
+    prices = {name: F.col(name).try_cast(PRICE) for name in (*PRICES, "ma_7", "ma_30")}
+    return exported.withColumns({"date": midnight, **prices})

@@ -16,7 +16,7 @@ from candlewick.schemas import (
     layout,
 )
 from candlewick.sources.batches import BatchTable, KeyedTable
-from candlewick.workspace import cached, run_together
+from candlewick.workspace import materialize, run_together, scratch_scope
 
 CONFORMED_BAR = layout(layout(landed_id=LONG), RAW_BAR)
 REJECTED_BAR = layout(CONFORMED_BAR, outcome=TEXT)
@@ -60,8 +60,9 @@ def upsert_processed(landed: DataFrame, raw: DataFrame, table: KeyedTable, batch
     Only those keys are written. A row whose fractions do not fit the table's decimals is skipped.
     """
     stored = raw.select(*STORED_BAR.names)
-    with cached(merge.first_arrivals(conform.accepted(landed), "landed_id")) as firsts:
+    with scratch_scope():
+        firsts = materialize(merge.first_arrivals(conform.accepted(landed), "landed_id"), "firsts")
         new_bars = merge.absent(firsts, stored).select(*stored.columns)
         enriched = incremental.enrich_keys(stored, new_bars, firsts.select(*BAR_KEY, "created_at"))
-        with cached(merge.with_decimal_fractions(enriched)) as incoming:
-            table.write(merge.upserts(incoming, table.read(before=batch_id), BAR_KEY), batch_id)
+        incoming = materialize(merge.with_decimal_fractions(enriched), "enriched")
+        table.write(merge.upserts(incoming, table.read(before=batch_id), BAR_KEY), batch_id)

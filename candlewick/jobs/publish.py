@@ -33,15 +33,18 @@ def publish_cycle(
     feed = vendor_bars.where(F.col("feed_rank") == feed_rank)
     records = vendor.bar_records(vendor.recent_watched(feed, tickers, as_of, lookback_days))
     outgoing = records.select(
-        F.col("ticker").alias("key"),
+        "ticker",
+        # Only the messages of one bar must stay in order, so a busy ticker uses all partitions.
+        F.concat_ws("@", "ticker", "date_time").alias("key"),
         F.col("row_id").alias("msg_id"),
         F.current_timestamp().alias("arrived_at"),
         encode_object(*BAR_PAYLOAD.names).alias("payload"),
     )
     with cached(outgoing) as messages:
         topic.publish(messages)
-        counts = messages.groupBy("key").count().toDF("ticker", "messages")
-        sent = materialize(tickers.select("ticker").join(counts, "ticker", "left").fillna(0), "sent")
+        counts = messages.groupBy("ticker").agg(F.count("*").alias("messages"))
+        watched = tickers.select("ticker").join(counts, "ticker", "left")
+        sent = materialize(watched.fillna(0), "sent")
     total, silent = sent.selectExpr("coalesce(sum(messages), 0)", "count_if(messages = 0)").first()
     logger.info("published %d messages as of %s; %d tickers had no bars", total, as_of, silent)
     return sent

@@ -5,21 +5,23 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import truncate_to_long
 from candlewick.operators import daily, reports, vendor
 from candlewick.operators.lookup import look_up
 from candlewick.operators.views import register_views
+from candlewick.planning import is_small
 from candlewick.schemas import DAILY_BAR, LONG, REPORT_ROW, layout
 from candlewick.sources.batches import BatchTable
 from candlewick.sources.csv_files import write_csv
-from candlewick.workspace import cached, run_together
+from candlewick.sources.folders import Folder
+from candlewick.tuning import SHUFFLE_PARTITIONS
+from candlewick.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
 ENRICHED_PARQUET = "enriched"
 ENRICHED_CSV = "enriched_csv"
+_REPORT_MARK = "_candlewick_report"
 
 
 def run_report(
@@ -32,32 +34,26 @@ def run_report(
     """Write the report on the distinct ``tickers`` below ``output``; return the written dataset.
 
     Each ticker takes the bars of the look-back window from its most preferred feed that has any.
-    The stages stay registered as SQL views, and the best and worst days are also logged. A rerun
-    replaces the earlier report.
+    The stages stay registered as SQL views, and the best and worst days are logged. A rerun
+    overwrites the earlier report's tables; an ``output`` that holds anything else is refused.
     """
-    recent = vendor.recent_watched(vendor_bars, tickers, as_of, lookback_days)
-    chosen = vendor.preferred_feed(recent).withColumn("volume", truncate_to_long(F.col("volume")))
-    bars = daily.usable_bars(chosen.select("row_id", *DAILY_BAR.names))
-    series = daily.daily_series(recent, "row_id")
+    spark = vendor_bars.sparkSession
+    _claim(spark, output)
+    bars = vendor.report_bars(vendor_bars, tickers, as_of, lookback_days)
+    enriched = materialize(daily.enrich(bars, sequence="row_id"), "report-rows")
+    register_views(enriched)
+    tables = {
+        "summary": reports.summary_stats(enriched),
+        "trend_share": reports.trend_share(enriched).orderBy("ticker", "trend_label"),
+        "volume_spikes": reports.volume_spikes(enriched, sequence="row_id"),
+        "return_vs_volatility": reports.return_vs_volatility(enriched),
+        ENRICHED_CSV: enriched.select(*REPORT_ROW.names),
+    }
     dataset = f"{output}/{ENRICHED_PARQUET}"
-    with cached(series.rolling(bars, daily.with_indicators, daily.REACH)) as enriched:
-        register_views(enriched)
-        logger.info("reporting on %d bars", enriched.count())
-        tables = {
-            "summary": reports.summary_stats(enriched),
-            "trend_share": reports.trend_share(enriched).orderBy("ticker", "trend_label"),
-            "volume_spikes": reports.volume_spikes(enriched, sequence="row_id"),
-            "return_vs_volatility": reports.return_vs_volatility(enriched),
-            ENRICHED_CSV: enriched.select(*REPORT_ROW.names),
-        }
-        run_together(
-            enriched.sparkSession,
-            partial(_write_by_ticker, enriched, dataset),
-            partial(_log_extremes, enriched),
-            *[partial(write_csv, table, f"{output}/{name}") for name, table in tables.items()],
-        )
-    written = enriched.sparkSession.read.schema(enriched.schema).parquet(dataset)
-    return written.select(*enriched.columns)
+    exports = [partial(write_csv, t, f"{output}/{name}", "overwrite") for name, t in tables.items()]
+    by_ticker = partial(_write_by_ticker, enriched, dataset)
+    run_together(spark, by_ticker, partial(_log_extremes, enriched), *exports)
+    return spark.read.schema(enriched.schema).parquet(dataset).select(*enriched.columns)
 
 
 class GrowingReport:
@@ -74,6 +70,8 @@ class GrowingReport:
         """
         offered = daily.usable_bars(bars.select("bar_id", *DAILY_BAR.names))
         tails = daily.newest(self.table.read().select(*offered.columns), daily.REACH, "place")
+        if not is_small(tails):
+            tails = materialize(tails, "report-tails")
         ends = tails.where("place = 1").selectExpr("ticker", "struct(date, bar_id) AS last_written")
         newer = look_up(offered, ends, "ticker", spread_by="bar_id", how="left").where(
             "last_written IS NULL OR struct(date, bar_id) > last_written"
@@ -86,9 +84,23 @@ class GrowingReport:
         return self.table.read()
 
 
+def _claim(spark: SparkSession, output: str) -> None:
+    names = Folder(spark, output).names()
+    if names and _REPORT_MARK not in names:
+        raise FileExistsError(f"{output} is neither empty nor an earlier report")
+    Folder(spark, f"{output}/{_REPORT_MARK}").create()
+
+
 def _write_by_ticker(enriched: DataFrame, path: str) -> None:
-    in_order = enriched.sortWithinPartitions("ticker", "date", "row_id")
-    in_order.write.mode("overwrite").partitionBy("ticker").parquet(path)
+    """One file per ticker; in a large report, a long series fills several, one after the other."""
+    order = ("ticker", "date", "row_id")
+    if is_small(enriched):
+        # Every ticker costs a file, so even few rows are worth all cores.
+        cores = enriched.sparkSession.sparkContext.defaultParallelism
+        divided = enriched.repartition(cores, "ticker")
+    else:
+        divided = enriched.repartitionByRange(SHUFFLE_PARTITIONS.of(enriched), *order)
+    divided.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 
 def _log_extremes(enriched: DataFrame) -> None:

@@ -6,7 +6,7 @@ so one model serves the whole market. A bar's features use nothing later than th
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -142,7 +142,7 @@ def _examples(
     target: str,
     ahead: int,
     test_from: dt.date,
-) -> Sequence[DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Training and test rows: each bar's ``figure`` and features, and the figure ``ahead`` bars on.
 
     A bar before ``test_from`` whose target lies on or after it belongs to neither.
@@ -153,11 +153,13 @@ def _examples(
         then = F.struct("bar_id", "date", figure, "features")
         return described.withColumn("then", F.lag(then, ahead).over(window))
 
-    paired = daily.daily_series(bars).rolling(daily.usable_bars(bars), pair, max(MOVE_FRAMES) + ahead)
+    reach = max(MOVE_FRAMES) + ahead
+    paired = daily.daily_series(bars).rolling(daily.usable_bars(bars), pair, reach)
     examples = paired.selectExpr("ticker", "then.*", f"{figure} AS {target}", "date AS target_date")
     examples = materialize(examples.dropna(subset=[figure, target]), "examples")
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    return examples.where(F.col("target_date") < test_from), examples.where(F.col("date") >= test_from)
+    train = examples.where(F.col("target_date") < test_from)
+    return train, examples.where(F.col("date") >= test_from)
 
 
 def _backtest(predictions: DataFrame, measure: str, **scores: Column) -> Backtest:

@@ -6,17 +6,20 @@ the faults in that history barely move. A bar's score is the distance of its odd
 normal, in spreads.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.frames import all_so_far
+from candlewick.functions.times import SECONDS_PER_DAY
+from candlewick.operators.frames import all_before
 from candlewick.operators.lookup import look_up
 from candlewick.operators.series import Series
 from candlewick.schemas import BAR_KEY, BAR_VALUES
 from candlewick.workspace import materialize
 
 SUSPECT_SCORE = 10.0
-# A ticker with fewer stored bars is judged by what is normal for the whole market.
+# A ticker with fewer stored bars is measured against what is normal for the whole market.
 MIN_HISTORY = 20
 # A close is compared with the nearest of this many stored closes before it, so that the bar after
 # a bad print is not blamed for it.
@@ -30,7 +33,7 @@ _DECILE_SPAN = 2.563
 
 
 def score_bars(landed: DataFrame, stored: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
-    """Give each accepted landed bar a ``score``, the trait behind it, and whether it ``is_suspect``."""
+    """Give each accepted landed bar a ``score``, its ``reason`` and whether it ``is_suspect``."""
     traits = materialize(_traits(landed, stored), "traits")
     history = traits.where("landed_id IS NULL")
     own = history.groupBy("ticker").agg(F.count("*").alias("bars"), *_deciles())
@@ -63,21 +66,21 @@ def _traits(landed: DataFrame, stored: DataFrame) -> DataFrame:
     bars = stored.selectExpr(*columns, "true AS is_stored").unionByName(
         landed.selectExpr(*columns, "false AS is_stored", "landed_id"), allowMissingColumns=True
     )
-    series = Series.of(bars, "ticker", ["date_time", "is_stored"])
+    series = Series.of(bars, "ticker", ["date_time", "is_stored", "landed_id"])
     is_anchor = F.expr("(is_stored AND close > 0) IS TRUE")
+    levels = [f"level_{back}" for back in range(RECENT_CLOSES + 1)]
 
     def with_recent(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        anchors = series.window(is_anchor)
-        closes = [F.lag(_log("close"), back).over(anchors) for back in range(RECENT_CLOSES)]
-        known = F.when(is_anchor, F.struct(F.array(*closes).alias("closes"), "date_time"))
-        return (
-            rows.withColumn("known", known)
-            .withColumn("known", F.last("known", ignorenulls=True).over(all_so_far(window)))
-            .withColumn("known", F.lag("known").over(window))
-        )
-
-    nearest = F.array_min(F.transform("known.closes", lambda close: F.abs(_log("close") - close)))
-    days = F.expr("(unix_seconds(date_time) - unix_seconds(known.date_time)) / 86400")
+        def at_last_anchor(column: str) -> Column:
+            return F.last(F.when(is_anchor, F.col(column)), True).over(all_before(window))
+
+        rows = rows.withColumns({levels[0]: _log("close"), "anchored": at_last_anchor("date_time")})
+        for level, level_before in pairwise(levels):
+            rows = rows.withColumn(level_before, at_last_anchor(level))
+        return rows
+
+    nearest = F.least(*[F.expr(f"abs({levels[0]} - {level})") for level in levels[1:]])
+    days = (F.unix_seconds("date_time") - F.unix_seconds("anchored")) / SECONDS_PER_DAY
     return series.rolling(bars, with_recent, RECENT_CLOSES, [is_anchor]).select(
         "landed_id",
         *BAR_KEY,

@@ -22,7 +22,8 @@ def clipped_volatility(returns: DataFrame, deviations: float = 3.0) -> DataFrame
     def clip(state: Column, values: Column, mean: Column, spread: Column) -> Column:
         low = F.size(F.filter(values, lambda value: mean - value > spread * deviations))
         high = F.size(F.filter(values, lambda value: value - mean > spread * deviations))
-        return _state(state["start"] + low, state["size"] - low - high, state["size"], state["n"] + 1)
+        size = state["size"]
+        return _state(state["start"] + low, size - low - high, size, state["passes"] + 1)
 
     def step(state: Column, _: Column) -> Column:
         clipped = _with_moments(kept(state), lambda *moments: clip(state, *moments))
@@ -31,6 +32,7 @@ def clipped_volatility(returns: DataFrame, deviations: float = 3.0) -> DataFrame
     def volatility(values: Column) -> Column:
         return _with_moments(values, lambda _values, _mean, spread: spread)
 
+    # The last pass discards nothing and does not count.
     start = _state(F.lit(1), total, F.lit(-1), F.lit(-1))
     final = F.col("final")
     return (
@@ -38,7 +40,7 @@ def clipped_volatility(returns: DataFrame, deviations: float = 3.0) -> DataFrame
         .withColumn("final", F.aggregate("changes", start, step))
         .select(
             "ticker",
-            final["n"].alias("rounds"),
+            final["passes"].alias("rounds"),
             final["size"].cast("bigint").alias("kept"),
             (total - final["size"]).cast("bigint").alias("discarded"),
             volatility(kept(final)).alias("volatility"),
@@ -49,7 +51,10 @@ def clipped_volatility(returns: DataFrame, deviations: float = 3.0) -> DataFrame
 
 def _state(start: Column, size: Column, size_before: Column, passes: Column) -> Column:
     return F.struct(
-        start.alias("start"), size.alias("size"), size_before.alias("size_before"), passes.alias("n")
+        start.alias("start"),
+        size.alias("size"),
+        size_before.alias("size_before"),
+        passes.alias("passes"),
     )
 
 

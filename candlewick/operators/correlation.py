@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.graph import connected_components
-from candlewick.operators.lookup import look_up
+from candlewick.operators.lookup import look_up, look_up_written
 from candlewick.operators.market import MIN_RETURNS
 from candlewick.tuning import SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize
@@ -53,9 +53,9 @@ def pair_correlations(
     side_a, side_b = (
         series.toDF(*[f"{name}_{side}" for name in series.columns]) for side in ("a", "b")
     )
+    with_a = look_up_written(pairs, side_a, "ticker_a", spread_by="ticker_b")
     matched = (
-        pairs.join(side_a, "ticker_a")
-        .join(side_b, "ticker_b")
+        look_up_written(with_a, side_b, "ticker_b", spread_by="ticker_a")
         .selectExpr("*", "explode(days_a) AS day")
         .selectExpr(
             "ticker_a",
@@ -67,7 +67,9 @@ def pair_correlations(
     )
     correlation = """if(min(x) < max(x) AND min(y) < max(y),
         try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS correlation"""
-    totals = matched.groupBy("ticker_a", "ticker_b").agg(F.expr("count(*) days"), F.expr(correlation))
+    totals = matched.groupBy("ticker_a", "ticker_b").agg(
+        F.count("*").alias("days"), F.expr(correlation)
+    )
     return totals.where(F.col("days") >= min_days)
 
 
@@ -86,13 +88,13 @@ def comovement_groups(
 
 
 def _return_arrays(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per ticker: the ``days`` with a return, and ``by_day`` from day ``origin``, null in between."""
+    """Per ticker: its ``days`` with a return, and the returns ``by_day`` from day ``origin``."""
     step = "struct(unix_date(date) AS day, datediff(date, previous_date) AS gap, change)"
     steps = returns.groupBy("ticker").agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
+    after_gap = "array_append(array_repeat(double(NULL), step.gap - 1), step.change)"
     return steps.where(F.size("steps") >= min_days).selectExpr(
         "ticker",
         "steps.day AS days",
         "steps[0].day - steps[0].gap + 1 AS origin",
-        "flatten(transform(steps, s -> array_append(array_repeat(double(NULL), s.gap - 1), s.change)))"
-        " AS by_day",
+        f"flatten(transform(steps, step -> {after_gap})) AS by_day",
     )

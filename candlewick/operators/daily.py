@@ -54,7 +54,8 @@ def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
             F.stddev_samp("daily_return_pct").over(last_rows(window, VOLATILITY_ROWS)),
         )
     )
-    return exact.withColumns(_rounded_figures()).withColumn("trend_label", _trend()).drop("_previous")
+    rounded = exact.drop("_previous").withColumns(_rounded_figures())
+    return rounded.withColumn("trend_label", _trend())
 
 
 def enrich(bars: DataFrame, sequence: str = "bar_id") -> DataFrame:

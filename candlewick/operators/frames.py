@@ -30,6 +30,23 @@ def all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole_number_mean(column: str, window: WindowSpec, count: int) -> Column:
+    """The mean of the non-null longs among the last ``count`` rows, at a constant cost per row.
+
+    Spark sums a sliding frame anew for every row. With whole numbers, the difference of two running
+    totals is just as exact. Upper and lower bits are totalled apart so that neither can overflow.
+    """
+    to_here = all_so_far(window)
+    to_frame = window.rowsBetween(Window.unboundedPreceding, -count)
+
+    def in_frame(aggregate: str) -> Column:
+        total = F.expr(aggregate)
+        return total.over(to_here) - F.zeroifnull(total.over(to_frame))
+
+    upper, lower = in_frame(f"sum({column} >> 20)"), in_frame(f"sum({column} & {2**20 - 1})")
+    return F.try_divide(upper * 2**20 + lower, in_frame(f"count({column})"))
+
+
 def trend_label(is_up: Column, is_down: Column) -> Column:
     """UP, else DOWN, else NEUTRAL; an unknown condition counts as false."""
     return F.when(is_up, "UP").when(is_down, "DOWN").otherwise("NEUTRAL")

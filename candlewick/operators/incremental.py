@@ -12,45 +12,55 @@ from candlewick.operators import stored
 from candlewick.operators.frames import LONG_AVERAGE_ROWS, all_so_far, last_rows
 from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.series import Series
+from candlewick.planning import dwarfs, is_small
 from candlewick.schemas import BAR_KEY, STORED_INDICATORS
-from candlewick.workspace import dwarfs, is_small, materialize
+from candlewick.workspace import materialize
 
 PERIOD_SECONDS = 14 * SECONDS_PER_DAY
 
 
-def neighbourhood(history: DataFrame, bars: DataFrame) -> DataFrame:
-    """At least the ``history`` within reach of ``bars``, before and after each of them.
+def period_totals(bars: DataFrame) -> DataFrame:
+    """Per ticker and fortnight ``period``: the number of ``closes`` and the ``newest`` bar's time.
 
-    Closes are counted per ticker and fortnight, which the calendar bounds. A fortnight is kept if
-    fewer closes than the reach lie between it and one that holds any of ``bars``.
+    Totals of separate sets of bars may simply be stacked.
     """
-    if not dwarfs(history, bars):
-        return history
-    period = slot_start("date_time", PERIOD_SECONDS)
-    dated = history.withColumn("_period", period)
-    marks = bars.select("ticker", period.alias("_period"), F.lit(True).alias("_marked"))
+    return bars.groupBy("ticker", _period()).agg(
+        F.count("close").alias("closes"), F.max("date_time").alias("newest")
+    )
+
+
+def neighbourhood(history: DataFrame, totals: DataFrame, bars: DataFrame) -> DataFrame:
+    """The part of ``history`` that is within reach of ``bars``, before and after each of them.
+
+    It is found from the history's period ``totals``, which the calendar bounds per ticker. A period
+    is kept if fewer closes than the reach lie between it and one that holds any of ``bars``.
+    """
+    marks = bars.select("ticker", _period(), F.lit(True).alias("is_marked"))
     periods = (
-        dated.select("ticker", "_period", "close")
-        .unionByName(marks, allowMissingColumns=True)
-        .groupBy("ticker", "_period")
-        .agg(F.count("close").alias("_closes"), F.max("_marked").alias("_marked"))
+        totals.unionByName(marks, allowMissingColumns=True)
+        .groupBy("ticker", "period")
+        .agg(F.expr("coalesce(sum(closes), 0) AS closes"), F.max("is_marked").alias("is_marked"))
     )
 
     def closes_since_mark(direction: Column) -> Column:
         frame = all_so_far(Window.partitionBy("ticker").orderBy(direction))
-        total = F.sum("_closes").over(frame)
-        return total - F.col("_closes") - F.max(F.when(F.col("_marked"), total)).over(frame)
+        total = F.sum("closes").over(frame)
+        return total - F.col("closes") - F.max(F.when(F.col("is_marked"), total)).over(frame)
 
-    between = F.least(closes_since_mark(F.asc("_period")), closes_since_mark(F.desc("_period")))
-    kept = periods.withColumn("_between", between).where(F.col("_between") < stored.REACH)
-    return materialize(having_keys(dated, kept, ["ticker", "_period"]).drop("_period"), "history")
+    between = F.least(closes_since_mark(F.asc("period")), closes_since_mark(F.desc("period")))
+    kept = periods.withColumn("between", between).where(F.col("between") < stored.REACH)
+    kept = materialize(kept.select("ticker", F.col("period").alias("date_time")), "periods")
+    return materialize(having_keys(history, kept, BAR_KEY, PERIOD_SECONDS), "neighbourhood")
 
 
-def refreshed_rows(history: DataFrame, new_bars: DataFrame) -> DataFrame:
+def refreshed_rows(
+    history: DataFrame, new_bars: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """The rows to write when ``new_bars`` join ``history``: they, and those that look back on them.
 
     Each has its indicators, ``is_new``, and the ``previous_label`` of the bar before it. Columns
-    that only one of the inputs has are null in the other's rows.
+    that only one of the inputs has are null in the other's rows. Pass the history's period
+    ``totals`` if they are at hand.
     """
 
     def compute(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -64,7 +74,7 @@ def refreshed_rows(history: DataFrame, new_bars: DataFrame) -> DataFrame:
             }
         )
 
-    bars, series = _merged(history, new_bars)
+    bars, series = _merged(history, new_bars, totals=totals)
     enriched = series.rolling(bars, compute, stored.REACH, [stored.has_close()])
     return enriched.where("_changed").drop("_changed")
 
@@ -102,25 +112,40 @@ def stale_rows(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     return changed.selectExpr(*BAR_KEY, "_after.*", "trend_label AS old_trend_label")
 
 
-def with_lateness(new_bars: DataFrame, history: DataFrame, arrival: str) -> DataFrame:
-    """Add ``seconds_behind``: how far the ticker had got when the bar came; null if not past it."""
-    reached = history.groupBy("ticker").agg(F.max("date_time").alias("_stored_until"))
+def with_lateness(new_bars: DataFrame, totals: DataFrame, arrival: str) -> DataFrame:
+    """Add ``seconds_behind``: how far past the bar its ticker was when it came; null if not at all.
+
+    The ticker was as far as the period ``totals`` of its history or an earlier arrival say.
+    """
+    reached = totals.groupBy("ticker").agg(F.max("newest").alias("_stored_until"))
     joined = look_up(new_bars, reached, "ticker", spread_by=arrival, how="left")
     series = Series.of(new_bars, "ticker", [arrival])
-    return series.running_max(joined, "_until", F.greatest("date_time", "_stored_until")).selectExpr(
+    so_far = series.running_max(joined, "_until", F.greatest("date_time", "_stored_until"))
+    return so_far.selectExpr(
         *new_bars.columns,
         "if(_until > date_time, (unix_micros(_until) - unix_micros(date_time)) div 1000000, NULL)"
         " AS seconds_behind",
     )
 
 
+def _period() -> Column:
+    return slot_start("date_time", PERIOD_SECONDS).alias("period")
+
+
 def _merged(
-    history: DataFrame, new_bars: DataFrame, keys: DataFrame | None = None
+    history: DataFrame,
+    new_bars: DataFrame,
+    keys: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> tuple[DataFrame, Series]:
+    """Both inputs, told apart by ``is_new``; of a far larger history, only what lies near."""
     if not is_small(new_bars):
         new_bars = materialize(new_bars, "new-bars")
-    near = neighbourhood(history, new_bars if keys is None else keys)
-    bars = near.withColumn("is_new", F.lit(False)).unionByName(
+    wanted = new_bars if keys is None else keys
+    if dwarfs(history, wanted):
+        totals = period_totals(history) if totals is None else totals
+        history = neighbourhood(history, totals, wanted)
+    bars = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     return bars, stored.stored_series(bars)

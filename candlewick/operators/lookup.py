@@ -5,49 +5,85 @@ table is not shuffled at all; otherwise both are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from candlewick.functions.times import SECONDS_PER_DAY, time_slot
 from candlewick.operators.series import Series
+from candlewick.planning import is_small
 from candlewick.tuning import BROADCAST_BYTES
-from candlewick.workspace import is_small, materialize
+from candlewick.workspace import materialize
 
-# What a row takes in a hash table beside its text: for itself, and for each column.
+# What a row takes in a hash table beside its text: for itself, and for each number.
 _ROW_BYTES = 32
 _COLUMN_BYTES = 16
+# A filter of more ranges than this would cost more per row than the skipping saves.
+_MAX_RANGES = 16
 
 
 def look_up(
     rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with ``facts``, which has one row per ``key``.
+    """Join ``rows`` with ``facts``, which has one row per ``key`` and is computed only once."""
+    if not is_small(rows):
+        facts = materialize(facts, "facts")
+    return look_up_written(rows, facts, key, spread_by, how)
+
+
+def look_up_written(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a written table of ``facts``, one row per ``key``.
 
     If it comes to a shuffle, the rows of a hot key are divided by ranges of ``spread_by``.
     """
     if is_small(rows):
         return rows.join(facts, key, how)
-    facts = materialize(facts, "facts")
     if facts.agg(_memory_needed(facts)).first()[0] <= BROADCAST_BYTES.of(facts):
         return rows.join(F.broadcast(facts), key, how)
     return Series.of(rows, key, [spread_by]).join(rows, facts, how)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def having_keys(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], slot_seconds: int | None = None
+) -> DataFrame:
     """The ``rows`` whose ``key``, a name and an instant, occurs in ``keys``.
 
-    The span of the wanted instants becomes a filter, so a scan skips the files outside it.
-    ``keys`` is read twice and should be cached or written.
+    With ``slot_seconds``, an instant matches all others in its slot of that length. The stretches
+    of time that hold any key become a filter, so a scan skips what lies outside them. ``keys`` is
+    read twice and should be cached or written.
     """
-    keys = keys.select(*key)
-    if is_small(rows):
-        return rows.join(keys, list(key), "left_semi")
-    time = F.unix_micros(key[-1])
-    needed, *span = keys.agg(_memory_needed(keys), F.min(time), F.max(time)).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-    side = F.broadcast(keys) if needed <= BROADCAST_BYTES.of(keys) else keys
-    return rows.where(F.col(key[-1]).between(first, last)).join(side, list(key), "left_semi")
+    name, time = key
+    position = time_slot(time, slot_seconds) if slot_seconds else F.col(time)
+    wanted = keys.select(name, position.alias("_position"))
+    if slot_seconds:
+        wanted = wanted.distinct()
+    if not is_small(rows):
+        step = slot_seconds or SECONDS_PER_DAY
+        slot = F.col("_position") if slot_seconds else time_slot("_position", step)
+        # One row per slot of the calendar.
+        sizes = dict(wanted.groupBy(slot).agg(_memory_needed(wanted)).collect())
+        rows = rows.where(_within_slots(F.col(time), sorted(sizes), step))
+        if sum(sizes.values()) <= BROADCAST_BYTES.of(keys):
+            wanted = F.broadcast(wanted)
+    placed = rows.withColumn("_position", position)
+    return placed.join(wanted, [name, "_position"], "left_semi").select(*rows.columns)
+
+
+def _within_slots(instant: Column, slots: Sequence[int], seconds: int) -> Column:
+    """A few ranges of time that cover the sorted ``slots`` and leave out the widest gaps."""
+    gaps = [(before, after) for before, after in pairwise(slots) if after - before > 1]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [*slots[:1], *chain.from_iterable(widest), *slots[-1:]]
+    inside = F.lit(False)
+    for first, last in batched(ends, 2):
+        start, stop = (F.timestamp_seconds(F.lit(slot * seconds)) for slot in (first, last + 1))
+        inside |= (instant >= start) & (instant < stop)
+    return inside
 
 
 def _memory_needed(rows: DataFrame) -> Column:
@@ -58,6 +94,8 @@ def _memory_needed(rows: DataFrame) -> Column:
             yield str(_COLUMN_BYTES)
             if isinstance(column.dataType, StringType):
                 yield f"coalesce(octet_length({prefix}{column.name}), 0)"
+            elif isinstance(column.dataType, ArrayType):
+                yield f"coalesce(array_size({prefix}{column.name}), 0) * {_COLUMN_BYTES}L"
             elif isinstance(column.dataType, StructType):
                 yield from sizes(column.dataType, f"{prefix}{column.name}.")
 

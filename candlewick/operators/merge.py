@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.ranking import top_per_group
+from candlewick.planning import dwarfs
 from candlewick.schemas import BAR_KEY, BAR_VALUES, FRACTION
-from candlewick.workspace import dwarfs
 
 
 def first_arrivals(bars: DataFrame, *arrival: str) -> DataFrame:

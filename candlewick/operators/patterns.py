@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numeric import to_ticks
 from candlewick.operators import daily, stored
 from candlewick.operators.frames import all_so_far
-from candlewick.operators.lookup import look_up
+from candlewick.operators.lookup import look_up_written
 from candlewick.workspace import materialize
 
 EMA_SPANS = (7, 30)
@@ -71,7 +71,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     deepest = peaked.groupBy("ticker").agg(F.min(fall).alias("fall")).select("ticker", "fall.*")
     deepest = materialize(deepest, "falls")
     recoveries = (
-        look_up(closes, deepest.where("kept_share < 1"), "ticker", spread_by="date_time")
+        look_up_written(closes, deepest.where("kept_share < 1"), "ticker", spread_by="date_time")
         .where("date_time > trough_time AND close >= peak_close")
         .groupBy("ticker")
         .agg(F.min("date_time").alias("recovery_time"))
@@ -90,8 +90,8 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """Add ``ema_<span>``, which gives each new close the weight ``2 / (span + 1)``; spans exceed 1.
 
-    An average starts at the ticker's first close, and a bar without a close repeats it. With the
-    decay ``d``, the recurrence unrolls to ``d**n`` times a running sum of ``weight * close / d**i``.
+    An average starts at the ticker's first close, and a bar without a close repeats it. With decay
+    ``d``, the recurrence unrolls to ``d**n`` times a running sum of ``weight * close / d**i``.
     To keep those powers within a double, the sum starts anew after each *stretch* of closes and
     takes over the value at which the stretch before ended. A stretch is so long that whatever
     precedes it has decayed beyond the precision of a double.

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.times import within_lookback
 from candlewick.operators.market import MIN_RETURNS
 from candlewick.operators.vendor import REPORT_LOOKBACK_DAYS
+from candlewick.tuning import SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize
 
-# Executors run the two helpers below without having the package installed.
+# Executors run the Arrow helpers below without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Returns are clamped to this size so that one bad print cannot decide a similarity.
@@ -46,13 +47,18 @@ def closest_peers(
     ``recall``; closer peers are found more surely. ``neighbours`` trades orders for comparisons.
     """
     vectors = materialize(_unit_vectors(returns, as_of, days), "return-vectors")
-    orders = _orders_needed(vectors.count(), neighbours, similar_from, recall)
+    tickers = vectors.count()
+    orders = _orders_needed(tickers, neighbours, similar_from, recall)
+    # Neighbours on either side of a partition's edge do not meet, so partitions must not be short.
+    tasks = min(SHUFFLE_PARTITIONS.of(vectors), tickers * orders // (8 * neighbours) + 1)
     signed = vectors.mapInArrow(
         lambda batches: _sign(batches, days, orders),
         "ticker STRING, days ARRAY<INT>, weights ARRAY<DOUBLE>, signatures ARRAY<BIGINT>",
     )
     placed = signed.selectExpr("ticker", "days", "weights", "posexplode(signatures) AS (n, bits)")
-    found = placed.orderBy("n", "bits", "ticker").mapInArrow(
+    order = ("n", "bits", "ticker")
+    in_order = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    found = in_order.mapInArrow(
         lambda batches: _best_nearby(batches, days, neighbours),
         "ticker STRING, peer STRING, similarity DOUBLE",
     )
@@ -61,7 +67,7 @@ def closest_peers(
 
 
 def _unit_vectors(returns: DataFrame, as_of: dt.date, days: int) -> DataFrame:
-    """Per ticker that moved, its clamped returns scaled to length 1, and the days they belong to."""
+    """Per ticker that moved, its ``days`` and their clamped returns, scaled to length 1."""
     recent = returns.where(within_lookback(F.col("date"), as_of, days)).select(
         "ticker",
         (F.datediff(F.lit(as_of), "date") - 1).alias("day"),
@@ -74,12 +80,13 @@ def _unit_vectors(returns: DataFrame, as_of: dt.date, days: int) -> DataFrame:
             F.expr("sqrt(sum(change * change)) AS length"),
         )
         .where(f"size(moves) >= {MIN_RETURNS} AND length > 0")
-        .selectExpr("ticker", "moves.day AS days", "transform(moves, m -> m.change / length) weights")
+        .withColumn("weights", F.expr("transform(moves, move -> move.change / length)"))
+        .selectExpr("ticker", "moves.day AS days", "weights")
     )
 
 
 def _orders_needed(tickers: int, neighbours: int, similarity: float, recall: float) -> int:
-    """Two vectors are neighbours in an order if they share the bits that narrow it down that far."""
+    """Two vectors meet in an order if they share the bits that narrow it to ``neighbours``."""
     bits = math.log2(max(tickers / neighbours, 1)) + 1
     chance = (1 - math.acos(similarity) / math.pi) ** bits
     return max(math.ceil(math.log(1 - recall, 1 - chance)), MIN_ORDERS)
@@ -100,7 +107,8 @@ def _sign(batches: Iterator[pa.RecordBatch], days: int, orders: int) -> Iterator
         matrix = _dense(batch, days)
         signatures = np.stack([(matrix @ normals > 0) @ bit_values for normals in planes], axis=1)
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * orders
-        yield batch.append_column("signatures", pa.ListArray.from_arrays(offsets, signatures.ravel()))
+        lists = pa.ListArray.from_arrays(offsets, signatures.ravel())
+        yield batch.append_column("signatures", lists)
 
 
 def _best_nearby(

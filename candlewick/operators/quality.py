@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import TICKS_PER_UNIT, is_finite, nan_to_null
-from candlewick.functions.times import utc_date, written_date
+from candlewick.functions.times import SECONDS_PER_HOUR, time_slot, utc_date, written_date
 from candlewick.schemas import BAR_KEY, PRICES
 
 # Closes that are no further apart than one stored tick agree.
@@ -33,6 +33,48 @@ def error_rates(logs: DataFrame) -> DataFrame:
     )
 
 
+def outages(logs: DataFrame) -> DataFrame:
+    """The stretches of UTC hours in which most audit rows are errors; silent hours end none.
+
+    Rows are counted per hour first, so the clock bounds what has to be put in order.
+    """
+    error_time = F.expr("if(status = 'ERROR', created_at, NULL)")
+    hours = logs.groupBy(time_slot("created_at", SECONDS_PER_HOUR).alias("hour")).agg(
+        F.count("*").alias("entries"),
+        F.count(error_time).alias("errors"),
+        F.min(error_time).alias("started_at"),
+        F.max(error_time).alias("ended_at"),
+    )
+    return (
+        hours.withColumn("is_down", F.expr("2 * errors > entries"))
+        .withColumn("sound_hours", F.expr("count_if(NOT is_down) OVER (ORDER BY hour)"))
+        .where("is_down")
+        .groupBy("sound_hours")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("entries").alias("entries"),
+            F.sum("errors").alias("errors"),
+        )
+        .drop("sound_hours")
+    )
+
+
+def freshness(tickers: DataFrame, raw: DataFrame, stale_after_days: int) -> DataFrame:
+    """How far each of the distinct ``tickers`` lags behind the newest close in the whole store.
+
+    ``status`` is ``NO_CLOSE`` without any, ``STALE`` beyond ``stale_after_days``, else ``FRESH``.
+    """
+    closes = raw.where("close IS NOT NULL")
+    own = closes.groupBy("ticker").agg(F.max("date_time").alias("last_close_at"))
+    newest = closes.agg(utc_date(F.max("date_time"))).scalar()
+    behind = F.datediff(newest, utc_date("last_close_at")).alias("days_behind")
+    status = f"""CASE WHEN days_behind IS NULL THEN 'NO_CLOSE'
+        WHEN days_behind > {stale_after_days:d} THEN 'STALE' ELSE 'FRESH' END"""
+    lags = tickers.join(own, "ticker", "left").select("ticker", "last_close_at", behind)
+    return lags.withColumn("status", F.expr(status))
+
+
 def bar_faults(bars: DataFrame) -> DataFrame:
     """Per ticker, how many landed bars have each fault. A bar may have several."""
     cleaned = bars.withColumns({price: nan_to_null(price) for price in PRICES})
@@ -47,24 +89,14 @@ def bar_faults(bars: DataFrame) -> DataFrame:
 def missing_trading_days(bars: DataFrame) -> DataFrame:
     """The runs of trading dates that a ticker lacks between its own first and last date.
 
-    The trading dates are those on which any ticker has a close. With one row per date, the calendar
-    is small enough to number in one task and to broadcast.
+    The trading dates are those on which any ticker has a close.
     """
     present = bars.where(is_finite("close")).select("ticker", "date")
-    calendar = present.select("date").distinct()
-    calendar = F.broadcast(
-        calendar.selectExpr(
-            "date",
-            "row_number() OVER (ORDER BY date) AS number",
-            "lag(date) OVER (ORDER BY date) AS date_before",
-            "lead(date) OVER (ORDER BY date) AS date_after",
-        )
-    )
     by_date = Window.partitionBy("ticker").orderBy("date")
     missed = F.col("number") - F.lag("number").over(by_date) - 1
     return (
         present.distinct()
-        .join(calendar, "date")
+        .join(_trading_calendar(bars), "date")
         .select(
             "ticker",
             F.lag("date_after").over(by_date).alias("gap_start"),
@@ -75,15 +107,21 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
     )
 
 
+def refetch_sources(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
+    """Each missing trading day, with the most preferred feed that has its close; else nulls."""
+    gaps = missing_trading_days(bars)
+    days = gaps.select("ticker", F.explode(F.sequence("gap_start", "gap_end")).alias("date"))
+    missed = days.join(_trading_calendar(bars), "date", "left_semi")
+    offers = _feed_closes(vendor_bars).groupBy("ticker", "date")
+    best = offers.agg(
+        F.min("feed_rank").alias("feed_rank"), F.min_by("close", "feed_rank").alias("close")
+    )
+    return missed.join(best, ["ticker", "date"], "left")
+
+
 def feed_disagreement(vendor_bars: DataFrame) -> DataFrame:
     """Per ticker and pair of feeds: their common dates, those that differ, and the widest gap."""
-    closes = (
-        vendor_bars.where(is_finite("close"))
-        .withColumn("date", written_date("bar_time"))
-        .where("date IS NOT NULL")
-        .groupBy("ticker", "date", "feed_rank")
-        .agg(F.min_by("close", "row_id").alias("close"))
-    )
+    closes = _feed_closes(vendor_bars)
     side_a, side_b = (
         closes.selectExpr("ticker", "date", f"feed_rank AS rank_{side}", f"close AS close_{side}")
         for side in "ab"
@@ -123,7 +161,10 @@ def reconcile_report(daily_bars: DataFrame, raw: DataFrame) -> DataFrame:
     days = (
         reported.unionByName(kept, allowMissingColumns=True)
         .groupBy("ticker", "date")
-        .agg(F.expr("min_by(close, bar_id) AS close"), F.expr("max_by(stored, date_time) AS stored"))
+        .agg(
+            F.min_by("close", "bar_id").alias("close"),
+            F.max_by("stored", "date_time").alias("stored"),
+        )
     )
     differs = _differ("close", "stored")
     return days.groupBy("ticker").agg(
@@ -155,5 +196,28 @@ def store_totals(
     return totals.where("raw_rows > 0")
 
 
+def _trading_calendar(bars: DataFrame) -> DataFrame:
+    """With one row per date, this is small enough to number in one task and to broadcast."""
+    dates = bars.where(is_finite("close")).select("date").distinct()
+    calendar = dates.selectExpr(
+        "date",
+        "row_number() OVER (ORDER BY date) AS number",
+        "lag(date) OVER (ORDER BY date) AS date_before",
+        "lead(date) OVER (ORDER BY date) AS date_after",
+    )
+    return F.broadcast(calendar)
+
+
+def _feed_closes(vendor_bars: DataFrame) -> DataFrame:
+    """Each feed's first finite ``close`` per ticker and written date."""
+    return (
+        vendor_bars.where(is_finite("close"))
+        .withColumn("date", written_date("bar_time"))
+        .where("date IS NOT NULL")
+        .groupBy("ticker", "date", "feed_rank")
+        .agg(F.min_by("close", "row_id").alias("close"))
+    )
+
+
 def _differ(one: str, other: str) -> Column:
     return F.expr(f"abs({one} - {other}) > {PRICE_TOLERANCE}D")

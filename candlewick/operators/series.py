@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.frames import all_before, all_so_far
 from candlewick.operators.ranking import top_per_group
+from candlewick.planning import is_small
 from candlewick.tuning import BLOCK_ROWS, SHUFFLE_PARTITIONS
-from candlewick.workspace import is_small
 
 MIN_BLOCK_ROWS = 50_000
 BLOCKS_PER_PARTITION = 16
 SAMPLES_PER_BLOCK = 20
+# A series of only a few blocks is not worth cutting.
+MIN_CUTS = 4
 # Blocks grow with the input so that there are never more than this. That bounds the sample, the
 # cuts and every per-block table below, which is why those may be broadcast.
 MAX_BLOCKS = 100_000
@@ -224,7 +226,7 @@ def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame |
     fair_share = total // (BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows))
     wanted = BLOCK_ROWS.of(rows) or max(fair_share, MIN_BLOCK_ROWS)
     block_rows = max(wanted, total // MAX_BLOCKS + 1)
-    if total <= block_rows:
+    if total < MIN_CUTS * block_rows:
         return None
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
@@ -236,4 +238,5 @@ def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame |
         .limit(MAX_BLOCKS)
         .groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+        .where(f"size(_cuts) >= {MIN_CUTS}")
     )

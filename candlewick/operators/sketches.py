@@ -10,7 +10,7 @@ RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.
 
 
 def return_quantiles(processed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Each ticker's tail and median returns, off by at most ``rank_error`` of its returns in rank."""
+    """Each ticker's tail and median returns, with ranks off by at most the share ``rank_error``."""
     levels = list(RETURN_QUANTILES.values())
     sketched = processed.where("daily_return IS NOT NULL").groupBy("ticker")
     sketched = sketched.agg(

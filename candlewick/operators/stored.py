@@ -21,6 +21,7 @@ from candlewick.operators.frames import (
     all_before,
     last_rows,
     trend_label,
+    whole_number_mean,
 )
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import Series
@@ -53,7 +54,7 @@ def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
                 "_previous": F.last("_ticks", ignorenulls=True).over(all_before(window)),
                 "_short_sum": F.sum("_ticks").over(short),
                 "_short_count": F.count("_ticks").over(short),
-                "_long_mean": F.avg("_ticks").over(last_rows(window, LONG_AVERAGE_ROWS)),
+                "_long_mean": whole_number_mean("_ticks", window, LONG_AVERAGE_ROWS),
             }
         )
         .withColumn("_move", F.expr("coalesce(_ticks - _previous, 0)"))
@@ -95,8 +96,9 @@ def enrich_newest(bars: DataFrame, count: int = 1, last: dt.date | None = None)
 def _finished_indicators() -> tuple[Column, ...]:
     scale = 10**FRACTION.scale
     gap = F.expr("try_divide(_ticks * _short_count - _short_sum, _short_sum)")
+    scaled_return = divide_half_even(F.col("_move") * scale, F.col("_previous"))
     return (
-        (divide_half_even(F.col("_move") * scale, F.col("_previous")) / scale).alias("daily_return"),
+        (scaled_return / scale).alias("daily_return"),
         from_ticks(F.rint(F.try_divide("_short_sum", "_short_count"))).alias("ma_7"),
         from_ticks(F.rint("_long_mean")).alias("ma_30"),
         round_half_even(F.col("_spread"), FRACTION.scale).alias("volatility"),

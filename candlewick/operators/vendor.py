@@ -13,8 +13,10 @@ from candlewick.functions.times import (
     within_lookback,
     written_date,
 )
+from candlewick.operators.daily import usable_bars
 from candlewick.operators.lookup import look_up
-from candlewick.schemas import BAR_VALUES, DEFAULT_SOURCE, PRICES
+from candlewick.planning import fence, spread
+from candlewick.schemas import BAR_VALUES, DAILY_BAR, DEFAULT_SOURCE, PRICES
 
 # Calendar days of history that the report and the producer take.
 REPORT_LOOKBACK_DAYS = 180
@@ -51,22 +53,24 @@ def normalize_files(files: DataFrame) -> DataFrame:
     positions = [f"int(array_position(_header, '{name}')) AS _{name}_at" for name in FILE_COLUMNS]
     cells = [f"try_element_at(_cells, _{name}_at) AS {name}" for name in FILE_COLUMNS]
     lines = (
-        _with_layout(files)
+        _with_layout(spread(files))
+        .selectExpr("file_id", "ticker", "feed_rank", "_lines", "_missing", *positions)
+        .transform(fence)
         .where("_missing = ''")
-        .selectExpr("file_id", "ticker", "feed_rank", "_lines", *positions)
         .selectExpr("*", "posexplode(_lines) AS (_index, _line)")
         .where("_index > 0")
         .selectExpr("*", "split(_line, ',') AS _cells")
         .selectExpr("file_id", "_index + 1 AS line_no", "ticker", "feed_rank", *cells)
     )
     volume = F.col("volume")
-    return lines.withColumns(
+    typed = fence(lines).withColumns(
         {
             "date": written_date("date"),
             **{price: finite_or_null(_number(F.col(price))) for price in PRICES},
             "volume": F.coalesce(volume.try_cast("bigint"), truncate_to_long(_number(volume))),
         }
-    ).where("date IS NOT NULL")
+    )
+    return fence(typed).where("date IS NOT NULL")
 
 
 def normalize_times(bars: DataFrame) -> DataFrame:
@@ -114,6 +118,16 @@ def recent_watched(bars: DataFrame, tickers: DataFrame, as_of: dt.date, days: in
     return look_up(recent, tickers.select("ticker"), "ticker", spread_by="row_id", how="left_semi")
 
 
+def report_bars(bars: DataFrame, tickers: DataFrame, as_of: dt.date, days: int) -> DataFrame:
+    """The report's input under its fixed schema: recent watched bars that have a close.
+
+    A ticker's feed is chosen among those that have any bar in the look-back window.
+    """
+    chosen = preferred_feed(recent_watched(bars, tickers, as_of, days))
+    typed = chosen.withColumn("volume", truncate_to_long(F.col("volume")))
+    return usable_bars(typed.select("row_id", *DAILY_BAR.names))
+
+
 def watchlist_coverage(watchlists: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFrame:
     """Per watched ticker: the lists that name it, and its bars in all and in each look-back."""
     windows = {f"bars_{days}d": days for days in (REPORT_LOOKBACK_DAYS, PUBLISH_LOOKBACK_DAYS)}
@@ -144,13 +158,12 @@ def bar_records(bars: DataFrame) -> DataFrame:
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add each file's lines, its header's names and, as text, the required names it lacks."""
-    required = ", ".join(f"'{name}'" for name in FILE_COLUMNS)
-    return files.withColumns(
-        {
-            "_lines": F.split("content", r"\r?\n"),
-            "_header": F.split(F.lower(F.get(F.split("content", r"\r?\n", 2), 0)), ","),
-        }
-    ).withColumn("_missing", F.expr(f"array_join(array_except(array({required}), _header), ',')"))
+    lacking = F.array_except(F.lit(list(FILE_COLUMNS)), "_header")
+    return (
+        files.withColumn("_lines", F.expr(r"split(replace(content, '\r\n', '\n'), '\n')"))
+        .withColumn("_header", F.split(F.lower(F.get("_lines", 0)), ","))
+        .withColumn("_missing", F.array_join(lacking, ","))
+    )
 
 
 def _number(cell: Column) -> Column:

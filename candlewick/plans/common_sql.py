@@ -1,4 +1,4 @@
-"""DuckDB SQL shared by the ``*_sql`` modules: rounding, accepted bars and both sets of indicators."""
+"""DuckDB SQL shared by the ``*_sql`` modules: rounding, accepted bars and indicators."""
 
 PRICES = ("open", "high", "low", "close")
 
@@ -16,7 +16,8 @@ def half_away(value: str, places: int) -> str:
 def quotient_half_away(numerator: str, denominator: str) -> str:
     """The quotient of two whole numbers, as a whole number with ties away from zero."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif({denominator}, 0)::HUGEINT"
-    return f"(sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))"
+    magnitude = f"((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
+    return f"(sign({top}) * sign({bottom}) * {magnitude})"
 
 
 def quotient_half_even(numerator: str, denominator: str) -> str:
@@ -94,7 +95,7 @@ def stored_indicators(bars: str) -> str:
 
 
 def merged(arrival: str) -> str:
-    """Tables ``added`` and ``winners``: what ``accepted`` adds to the raw bars, and both together."""
+    """The ``accepted`` bars that are ``added`` to the raw ones, and both as ``winners``."""
     columns = "ticker, date_time, open, high, low, close, volume, source, created_at"
     return f"""
     added AS (
@@ -114,7 +115,8 @@ RETURNS = """
         SELECT ticker, date, arg_min(close, bar_id) AS close
         FROM daily_bars WHERE isfinite(close) AND close > 0 GROUP BY ALL),
     returns AS (
-        SELECT ticker, date, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS change
+        SELECT ticker, date,
+               close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS change
         FROM closes QUALIFY change IS NOT NULL)"""
 
 WATCHED = r"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs.publish import publish_cycle
-from candlewick.operators import quality, vendor
+from candlewick.operators import candles, quality, vendor
 from candlewick.plans.defaults import AS_OF
 from candlewick.schemas import BAR_PAYLOAD
 from candlewick.sources.tables import read_table
@@ -46,6 +46,23 @@ def watchlist_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return vendor.watchlist_coverage(watchlists, read_table(spark, data_dir, "vendor_bars"), as_of)
 
 
+def bars_load(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = AS_OF,
+    lookback_days: int = vendor.REPORT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The bars that the report would load: watched, recent, from one feed and with a close."""
+    tickers = vendor.watched_tickers(read_table(spark, data_dir, "watchlists"))
+    bars = read_table(spark, data_dir, "vendor_bars")
+    return vendor.report_bars(bars, tickers, as_of, lookback_days)
+
+
+def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's newest one-minute close, without starting the tick feed."""
+    return candles.latest_ticks(read_table(spark, data_dir, "minute_bars"))
+
+
 def publish_bars_job(
     spark: SparkSession,
     data_dir: str,

@@ -72,7 +72,8 @@ PREFERRED_FEED_BARS = f"""
 
 FEED_DISAGREEMENT = f"""
     WITH closes AS (
-        SELECT ticker, feed_rank, {written_date("bar_time")} AS date, arg_min(close, row_id) AS close
+        SELECT ticker, feed_rank, {written_date("bar_time")} AS date,
+               arg_min(close, row_id) AS close
         FROM vendor_bars WHERE isfinite(close) GROUP BY ALL)
     SELECT ticker, a.feed_rank AS rank_a, b.feed_rank AS rank_b, count(*) AS common_days,
            count(*) FILTER (abs(a.close - b.close) > 0.0001) AS differing_days,
@@ -81,7 +82,8 @@ FEED_DISAGREEMENT = f"""
 
 WATCHLIST_COVERAGE = f"""
     WITH {WATCHED}
-    SELECT ticker, lists, count(row_id) AS bars, count(*) FILTER (age BETWEEN 1 AND 180) AS bars_180d,
+    SELECT ticker, lists, count(row_id) AS bars,
+           count(*) FILTER (age BETWEEN 1 AND 180) AS bars_180d,
            count(*) FILTER (age BETWEEN 1 AND 90) AS bars_90d
     FROM (SELECT ticker, count(*) AS lists FROM watched GROUP BY ticker)
     LEFT JOIN (SELECT *, DATE '2024-12-31' - {written_date("bar_time")} AS age FROM vendor_bars)

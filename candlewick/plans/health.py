@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import messages, quality, sketches
+from candlewick.operators import messages, quality, sketches, vendor
 from candlewick.sources.tables import read_table
 
 
@@ -11,6 +11,17 @@ def ingestion_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.error_rates(read_table(spark, data_dir, "ingestion_logs"))
 
 
+def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the store was failing, and so which stretches of the topic need to be replayed."""
+    return quality.outages(read_table(spark, data_dir, "ingestion_logs"))
+
+
+def store_freshness(spark: SparkSession, data_dir: str, stale_after_days: int = 4) -> DataFrame:
+    """Whether each watched ticker keeps up with the store; the default allows a long weekend."""
+    tickers = vendor.watched_tickers(read_table(spark, data_dir, "watchlists"))
+    return quality.freshness(tickers, read_table(spark, data_dir, "raw_bars"), stale_after_days)
+
+
 def bar_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each ticker's landed bars, including those that validation lets through."""
     return quality.bar_faults(read_table(spark, data_dir, "landed_bars"))
@@ -21,6 +32,12 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_trading_days(read_table(spark, data_dir, "daily_bars"))
 
 
+def refetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every missing trading day, the vendor feed that could fill it and the close it has."""
+    vendor_bars = read_table(spark, data_dir, "vendor_bars")
+    return quality.refetch_sources(read_table(spark, data_dir, "daily_bars"), vendor_bars)
+
+
 def price_point_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the price points and the raw bars have drifted apart."""
     points = read_table(spark, data_dir, "price_points")

@@ -1,6 +1,12 @@
-"""The results of :mod:`candlewick.plans.health` in DuckDB SQL, and the truth behind its estimates."""
+"""The results of :mod:`candlewick.plans.health` in DuckDB SQL, exact where it estimates."""
 
-from candlewick.plans.common_sql import CHECKED_MESSAGES, each_price, utc_date
+from candlewick.plans.common_sql import (
+    CHECKED_MESSAGES,
+    WATCHED,
+    each_price,
+    utc_date,
+    written_date,
+)
 
 ERROR_RATES = f"""
     SELECT day, event_type, status, count(*) AS entries, count(DISTINCT ticker) AS tickers,
@@ -9,6 +15,32 @@ ERROR_RATES = f"""
     FROM (SELECT *, {utc_date("created_at")} AS day FROM ingestion_logs)
     GROUP BY day, event_type, status"""
 
+OUTAGES = """
+    WITH hours AS (
+        SELECT floor(epoch(created_at) / 3600) AS hour, count(*) AS entries,
+               count(*) FILTER (status = 'ERROR') AS errors, 2 * errors > entries AS is_down,
+               min(created_at) FILTER (status = 'ERROR') AS since,
+               max(created_at) FILTER (status = 'ERROR') AS until
+        FROM ingestion_logs GROUP BY hour)
+    SELECT min(since) AS started_at, max(until) AS ended_at, sum(entries)::BIGINT AS entries,
+           sum(errors)::BIGINT AS errors
+    FROM (
+        SELECT *, row_number() OVER (ORDER BY hour)
+                - row_number() OVER (PARTITION BY is_down ORDER BY hour) AS run
+        FROM hours)
+    WHERE is_down GROUP BY run"""
+
+FRESHNESS = f"""
+    WITH {WATCHED},
+    closes AS (SELECT *, {utc_date("date_time")} AS date FROM raw_bars WHERE close IS NOT NULL)
+    SELECT *, CASE WHEN days_behind <= 4 THEN 'FRESH' WHEN days_behind > 4 THEN 'STALE'
+                   ELSE 'NO_CLOSE' END AS status
+    FROM (
+        SELECT ticker, max(date_time) AS last_close_at,
+               ((SELECT max(date) FROM closes) - max(date))::INT AS days_behind
+        FROM (SELECT DISTINCT ticker FROM watched) LEFT JOIN closes USING (ticker)
+        GROUP BY ticker)"""
+
 BAR_FAULTS = f"""
     SELECT ticker, count(*) AS row_count, count(*) FILTER (date_time IS NULL) AS no_time,
            count(date_time) - count(DISTINCT date_time) AS resent,
@@ -21,7 +53,8 @@ BAR_FAULTS = f"""
 
 MISSING_TRADING_DAYS = """
     WITH present AS (SELECT DISTINCT ticker, date FROM daily_bars WHERE isfinite(close)),
-    calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS number FROM present GROUP BY date),
+    calendar AS (
+        SELECT date, row_number() OVER (ORDER BY date) AS number FROM present GROUP BY date),
     expected AS (
         SELECT ticker, date, number
         FROM (SELECT ticker, min(date) AS since, max(date) AS until FROM present GROUP BY ticker)
@@ -32,6 +65,15 @@ MISSING_TRADING_DAYS = """
         FROM expected ANTI JOIN present USING (ticker, date))
     GROUP BY ticker, run"""
 
+REFETCH_SOURCES = f"""
+    WITH missed AS (
+        SELECT ticker, date FROM ({MISSING_TRADING_DAYS})
+        JOIN (SELECT DISTINCT date FROM daily_bars WHERE isfinite(close))
+            ON date BETWEEN gap_start AND gap_end),
+    offers AS (SELECT *, {written_date("bar_time")} AS date FROM vendor_bars WHERE isfinite(close))
+    SELECT ticker, date, feed_rank, close FROM missed LEFT JOIN offers USING (ticker, date)
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY feed_rank, row_id) = 1"""
+
 POINT_FAULTS = """
     SELECT coalesce(ticker, symbol) AS ticker, coalesce(date_time, price_time) AS date_time,
            CASE WHEN point_id IS NULL THEN 'MISSING_POINT' WHEN raw_id IS NULL THEN 'ORPHAN_POINT'
@@ -55,9 +97,11 @@ REPORT_AGAINST_STORE = f"""
 EXACT_REPLAY_COUNTS = f"""
     WITH keyed AS (
         SELECT {utc_date("created_at")} AS day, ticker, date_time,
-               row_number() OVER (PARTITION BY ticker, date_time ORDER BY created_at) = 1 AS is_first
+               row_number() OVER (PARTITION BY ticker, date_time ORDER BY created_at) = 1
+                   AS is_first
         FROM landed_bars WHERE ticker IS NOT NULL AND date_time IS NOT NULL)
-    SELECT day, count(*) AS messages, (sum(count(*)) OVER (ORDER BY day))::BIGINT AS messages_to_date,
+    SELECT day, count(*) AS messages,
+           (sum(count(*)) OVER (ORDER BY day))::BIGINT AS messages_to_date,
            count(DISTINCT (ticker, date_time)) AS bars,
            (sum(count(*) FILTER (is_first)) OVER (ORDER BY day))::BIGINT AS bars_to_date
     FROM keyed GROUP BY day"""

@@ -16,7 +16,8 @@ MERGED_LANDED = f"""{ACCEPTED_LANDED}, {merged("landed_id")},
 _FITS = "coalesce(greatest(abs(daily_return), volatility), 0) < 10000"
 
 MESSAGE_VERDICTS = f"""
-    WITH {CHECKED_MESSAGES} SELECT msg_id, verdict, coalesce(absent, bad_price) AS field FROM checked"""
+    WITH {CHECKED_MESSAGES}
+    SELECT msg_id, verdict, coalesce(absent, bad_price) AS field FROM checked"""
 
 PROCESSED_BARS = f"WITH {PROCESSED} SELECT * FROM processed"
 

@@ -10,7 +10,9 @@ from candlewick.plans.defaults import TEST_FROM
 from candlewick.sources.tables import read_table
 
 
-def next_trend_model(spark: SparkSession, data_dir: str, test_from: dt.date = TEST_FROM) -> DataFrame:
+def next_trend_model(
+    spark: SparkSession, data_dir: str, test_from: dt.date = TEST_FROM
+) -> DataFrame:
     """Each test day's predicted and real next trend. Accuracy and baselines are logged."""
     return forecasts.next_trend(read_table(spark, data_dir, "daily_bars"), test_from).predictions
 

@@ -13,7 +13,8 @@ FUTURE_VOLATILITIES = f"""
     WITH {REPORT}
     SELECT bar_id, ticker, date, volatility_7d,
            lead(volatility_7d, 7) {_BY_DATE} AS future_volatility
-    FROM report QUALIFY date >= DATE '2024-11-01' AND volatility_7d + future_volatility IS NOT NULL"""
+    FROM report
+    QUALIFY date >= DATE '2024-11-01' AND volatility_7d + future_volatility IS NOT NULL"""
 
 RISK_PROFILES = f"""
     WITH {RETURNS}

@@ -41,8 +41,8 @@ MAX_DRAWDOWN = """
     SELECT ticker, t.drawdown AS max_drawdown,
            min(c.date_time) FILTER (c.close = t.peak) AS peak_time, t.peak AS peak_close,
            t.date_time AS trough_time, t.close AS trough_close,
-           min(c.date_time) FILTER (t.drawdown > 0 AND c.date_time > t.date_time AND c.close >= t.peak)
-               AS recovery_time
+           min(c.date_time) FILTER (
+               t.drawdown > 0 AND c.date_time > t.date_time AND c.close >= t.peak) AS recovery_time
     FROM troughs t JOIN closes c USING (ticker) GROUP BY ALL"""
 
 MA_CROSSOVERS = f"""

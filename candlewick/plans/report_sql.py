@@ -40,24 +40,26 @@ SUMMARY_STATS = f"""
 
 TREND_SHARE = f"""
     WITH {REPORT}
-    SELECT ticker, trend_label, days, {quotient_half_away("days * 1000", "total")} / 10 AS pct_of_ticker
+    SELECT ticker, trend_label, days,
+           {quotient_half_away("days * 1000", "total")} / 10 AS pct_of_ticker
     FROM (
-        SELECT ticker, trend_label, count(*) AS days, sum(count(*)) OVER (PARTITION BY ticker) AS total
+        SELECT ticker, trend_label, count(*) AS days,
+               sum(count(*)) OVER (PARTITION BY ticker) AS total
         FROM report GROUP BY ticker, trend_label)"""
 
 BEST_AND_WORST_DAYS = f"""
     WITH {REPORT}, {_SIDES}
-    SELECT side,
-           row_number() OVER (PARTITION BY side ORDER BY standing, ticker, date, bar_id)::INT AS place,
+    SELECT side, row_number() OVER w::INT AS place,
            ticker, date, {half_away("close", 2)} AS close, daily_return_pct AS return_pct
-    FROM sides WHERE standing IS NOT NULL QUALIFY place <= 5"""
+    FROM sides WHERE standing IS NOT NULL
+    WINDOW w AS (PARTITION BY side ORDER BY standing, ticker, date, bar_id) QUALIFY place <= 5"""
 
 DAILY_TOP_MOVERS = f"""
     WITH {REPORT}, {_SIDES}
-    SELECT date, side,
-           row_number() OVER (PARTITION BY date, side ORDER BY standing, ticker, bar_id)::INT AS place,
+    SELECT date, side, row_number() OVER w::INT AS place,
            ticker, bar_id, daily_return_pct AS return_pct
-    FROM sides WHERE standing IS NOT NULL QUALIFY place <= 5"""
+    FROM sides WHERE standing IS NOT NULL
+    WINDOW w AS (PARTITION BY date, side ORDER BY standing, ticker, bar_id) QUALIFY place <= 5"""
 
 VOLUME_RATIO = f"WITH {_RATIOS} SELECT * FROM ratios"
 
@@ -104,3 +106,6 @@ WATCHED_FEEDS_REPORT = f"""
           AND DATE '2024-12-31' - date BETWEEN 1 AND 180
         QUALIFY feed_rank = min(feed_rank) OVER (PARTITION BY ticker))
     {daily_indicators("chosen", "row_id")}"""
+
+REPORT_INPUT_BARS = f"""
+    SELECT row_id, ticker, date, open, high, low, close, volume FROM ({WATCHED_FEEDS_REPORT})"""

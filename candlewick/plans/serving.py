@@ -70,7 +70,7 @@ def price_history(
     start: dt.date | None = FIRST_DATE,
     end: dt.date | None = LAST_DATE,
 ) -> DataFrame:
-    """One ticker's processed rows between two midnights, for the charts; None leaves an end open."""
+    """One ticker's processed rows between two midnights; None leaves an end open."""
     own = _raw(spark, data_dir).where(F.col("ticker") == ticker)
     return serving.price_history(stored.enrich_dates(own, start, end), ticker, start, end)
 

@@ -67,7 +67,8 @@ DISPLAY_BOARD = f"""
 LATEST_SNAPSHOT = f"""
     WITH {PROCESSED}
     SELECT ticker, max(date_time) AS date_time, {_cents(_last_known("close"))} / 100 AS close,
-           {_cents(_last_known("ma_7"))} / 100 AS ma_7, {_cents(_last_known("ma_30"))} / 100 AS ma_30,
+           {_cents(_last_known("ma_7"))} / 100 AS ma_7,
+           {_cents(_last_known("ma_30"))} / 100 AS ma_30,
            {quotient_half_even("round(" + _last_known("daily_return") + " * 1e6)", "10")} / 1000
                AS daily_return_pct,
            {_last_known("trend_label")} AS trend_label

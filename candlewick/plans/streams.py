@@ -25,10 +25,13 @@ from candlewick.workspace import scratch_folder
 _ARRIVAL = {"bar_messages": "msg_id", "landed_bars": "landed_id", "minute_bars": "polled_at"}
 
 
-def stream_enrich_job(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_enrich_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Ingest the bar topic into a copy of the store and return its processed table."""
     job = consumer.BarConsumer(spark, scratch_folder(spark, "ingest"))
-    return _ingest(job, data_dir, deliveries)
+    job.store.seed_from(data_dir)
+    return _replay(job, data_dir, "bar_messages", deliveries)
 
 
 def ingest_restart_job(
@@ -36,9 +39,10 @@ def ingest_restart_job(
 ) -> DataFrame:
     """Ingest the bar topic with a stop between two table writes, and total up all four tables."""
     job = consumer.RestartDrill(spark, scratch_folder(spark, "restart-drill"))
-    processed = _ingest(job, data_dir, deliveries)
-    store = job.store
-    return quality.store_totals(store.raw.read(), processed, store.points.read(), store.audit.read())
+    job.store.seed_from(data_dir)
+    processed = _replay(job, data_dir, "bar_messages", deliveries)
+    raw, points, audit = job.store.raw.read(), job.store.points.read(), job.store.audit.read()
+    return quality.store_totals(raw, processed, points, audit)
 
 
 def feed_to_board_job(
@@ -59,7 +63,8 @@ def feed_to_board_job(
     heard = job.store.audit.read().groupBy("ticker").agg(F.count("*").alias("messages"))
     kept = processed.groupBy("ticker").agg(F.count("*").alias("bars"))
     board = serving.latest_prices(processed).join(kept, "ticker").join(heard, "ticker")
-    return board.select("ticker", "messages", "bars", "date_time", "close", *STORED_INDICATORS.names)
+    newest = ("date_time", "close", *STORED_INDICATORS.names)
+    return board.select("ticker", "messages", "bars", *newest)
 
 
 def stream_passthrough_job(
@@ -102,9 +107,8 @@ def stream_from_latest(
 
     topic.publish(recorded.where(arrived < start))
     first_run = consumer.MessageRecorder(spark, f"{folder}/subscriber", run=1)
-    subscription = first_run.subscribe(topic)
-    topic.publish(recorded.where((arrived >= start) & (arrived < stop)))
-    first_run.catch_up(subscription)
+    with first_run.running(first_run.subscribe(topic)):
+        topic.publish(recorded.where((arrived >= start) & (arrived < stop)))
 
     topic.publish(recorded.where(arrived >= stop))
     second_run = consumer.MessageRecorder(spark, f"{folder}/subscriber", run=2)
@@ -166,11 +170,6 @@ def _replay(job: StreamJob, data_dir: str, table: str, deliveries: int) -> DataF
     return replay(job, read_table(job.spark, data_dir, table), _ARRIVAL[table], deliveries)
 
 
-def _ingest(job: consumer.BarConsumer, data_dir: str, deliveries: int) -> DataFrame:
-    job.store.seed(*[read_table(job.spark, data_dir, name) for name in ("raw_bars", "price_points")])
-    return _replay(job, data_dir, "bar_messages", deliveries)
-
-
 def _watch(
     watcher: type[watchers.NewBarWatcher], spark: SparkSession, data_dir: str, deliveries: int
 ) -> DataFrame:

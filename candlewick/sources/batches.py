@@ -45,7 +45,7 @@ class BatchTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with a copy of ``rows``, unless it has been started before."""
-        if not self._parts():
+        if not self.exists():
             self.write(rows, SEED_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -54,6 +54,9 @@ class BatchTable:
             self._fold_before(batch_id)
             self._write_part(self._for_storage(rows, batch_id), batch_id, batch_id)
 
+    def exists(self) -> bool:
+        return bool(self._parts())
+
     def has(self, batch_id: int) -> bool:
         return any(part.first <= batch_id <= part.last for part in self._parts())
 

@@ -21,9 +21,9 @@ _FORMAT = {
 _READING = {"multiLine": "true", "nullValue": "\0"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of CSV files with headers, in place of an earlier export."""
-    rows.write.mode("overwrite").options(**_FORMAT).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``rows`` as a folder of CSV files with headers; ``mode`` is Spark's save mode."""
+    rows.write.mode(mode).options(**_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick.planning import fence
 from candlewick.schemas import INSTANT, STORED_BAR
-from candlewick.workspace import fence
 
 _PROPERTY_PREFIX = "spark.candlewick.jdbc."
 _KEY_TYPE = "VARCHAR(1000)"

@@ -23,16 +23,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The ``n`` of all entries named ``<prefix><n>``."""
+        return [int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix)]
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self.create()
-        self._files.deleteOnExit(self._path)
-
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry. An existing entry is never replaced."""
         if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
@@ -40,3 +37,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates, and the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -44,7 +44,7 @@ class FolderTopic:
 
     def end(self) -> int:
         """The number that the next segment will get."""
-        return max(_numbers(self._folder, "segment="), default=-1) + 1
+        return max(self._folder.numbers("segment="), default=-1) + 1
 
     def publish(self, messages: DataFrame, segment: int | None = None) -> None:
         """Add a segment, all at once. One that is named and already there is not sent again."""
@@ -67,9 +67,9 @@ class FolderTopic:
         The filter prunes whole segments, so the backlog is not read.
         """
         state = Folder(self.spark, state_folder)
-        if not _numbers(state, "first_segment="):
+        if not state.numbers("first_segment="):
             Folder(self.spark, f"{state_folder}/first_segment={self.end()}").create()
-        return self.subscribe().where(f"segment >= {min(_numbers(state, 'first_segment='))}")
+        return self.subscribe().where(f"segment >= {min(state.numbers('first_segment='))}")
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,3 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", address):
         return KafkaTopic(spark, servers=kafka[1], name=kafka[2])
     return FolderTopic(spark, address)
-
-
-def _numbers(folder: Folder, prefix: str) -> list[int]:
-    return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]

@@ -1,10 +1,9 @@
 """Jobs on the one-minute feed, where a minute may come several times and in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.functions.payloads import encode_object
-from candlewick.functions.times import SECONDS_PER_DAY, slot_start
+from candlewick.functions.times import SECONDS_PER_DAY
 from candlewick.operators import candles
 from candlewick.operators.lookup import having_keys
 from candlewick.schemas import DATE, DOUBLE, INSTANT, LONG, MINUTE_BAR, PRICES, TEXT, layout
@@ -53,18 +52,15 @@ class DailyCandles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.minutes = BatchTable(spark, f"{folder}/minutes", layout(MINUTE_BAR, day=INSTANT))
+        self.minutes = BatchTable(spark, f"{folder}/minutes", MINUTE_BAR)
         prices = dict.fromkeys(PRICES, DOUBLE)
         schema = layout(symbol=TEXT, date=DATE, **prices, volume=LONG, minutes=LONG)
         self.candles = KeyedTable(spark, f"{folder}/candles", schema, ["symbol", "date"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", slot_start("bar_time", SECONDS_PER_DAY))
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes.write(batch, batch_id)
-        days = self.minutes.batch(batch_id).select("symbol", "day").distinct()
-        touched = having_keys(self.minutes.read(before=batch_id + 1), days, ["symbol", "day"])
+        known, arrived = self.minutes.read(before=batch_id + 1), self.minutes.batch(batch_id)
+        touched = having_keys(known, arrived, ["symbol", "bar_time"], SECONDS_PER_DAY)
         self.candles.write(candles.daily_candles(touched), batch_id)
 
     def result(self) -> DataFrame:

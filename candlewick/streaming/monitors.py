@@ -7,7 +7,7 @@ streaming aggregation without a watermark, this keeps no state that grows on the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import MICROS_PER_SECOND, slot_start, time_slot
+from candlewick.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, slot_start, time_slot
 from candlewick.operators import messages
 from candlewick.operators.frames import all_before
 from candlewick.schemas import INSTANT, LONG, TEXT, layout
@@ -30,7 +30,7 @@ class HourlyHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
-            slot_start("arrived_at", 3600).alias("hour_start"),
+            slot_start("arrived_at", SECONDS_PER_HOUR).alias("hour_start"),
             F.expr("coalesce(octet_length(payload), 0) AS size"),
             "payload",
         )
@@ -71,7 +71,8 @@ class PublishBursts(StreamJob):
         super().__init__(spark, folder)
         self.pause_seconds = pause_seconds
         times = dict.fromkeys(("started_at", "ended_at", "oldest_bar", "newest_bar"), INSTANT)
-        self.slots = BatchTable(spark, f"{folder}/slots", layout(ticker=TEXT, messages=LONG, **times))
+        schema = layout(ticker=TEXT, messages=LONG, **times)
+        self.slots = BatchTable(spark, f"{folder}/slots", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("ticker IS NOT NULL").selectExpr(
@@ -91,7 +92,8 @@ class PublishBursts(StreamJob):
         in_order = Window.partitionBy("ticker").orderBy("started_at")
         earlier_end = F.max("ended_at").over(all_before(in_order))
         pause = F.unix_micros("started_at") - F.unix_micros(earlier_end)
-        marked = self.slots.read().withColumn("_opens", pause > self.pause_seconds * MICROS_PER_SECOND)
+        is_long = pause > self.pause_seconds * MICROS_PER_SECOND
+        marked = self.slots.read().withColumn("_opens", is_long)
         burst = F.count_if("_opens").over(in_order)
         return _merged_spans(marked.withColumn("_group", burst))
 

@@ -1,4 +1,4 @@
-"""Jobs that watch landed bars for something worth telling: late bars, trend flips, volume spikes."""
+"""Jobs that watch the landed bars for late arrivals, trend flips and volume spikes."""
 
 from abc import abstractmethod
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import conform, incremental, merge, reports
-from candlewick.operators.lookup import look_up
+from candlewick.operators.lookup import look_up_written
 from candlewick.schemas import (
     BAR_KEY,
     DOUBLE,
@@ -18,6 +18,7 @@ from candlewick.schemas import (
     layout,
 )
 from candlewick.sources.batches import BatchTable, KeyedTable
+from candlewick.streaming.history import HistoryIndex
 from candlewick.streaming.job import StreamJob
 from candlewick.workspace import run_together
 
@@ -32,9 +33,11 @@ class NewBarWatcher(StreamJob):
         super().__init__(spark, folder)
         self.stored = stored.select(*BAR_KEY, "close", "volume")
         self.added = BatchTable(spark, f"{folder}/added", _NEW_BAR)
+        self.index = HistoryIndex(spark, f"{folder}/index")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.stored.unionByName(self.added.read(before=batch_id), allowMissingColumns=True)
+        earlier = self.added.read(before=batch_id)
+        history = self.stored.unionByName(earlier, allowMissingColumns=True)
         self.added.write(merge.new_bars(conform.accepted(batch), history, "landed_id"), batch_id)
         self.watch(self.added.batch(batch_id), history, batch_id)
 
@@ -55,12 +58,14 @@ class LateBars(NewBarWatcher):
         )
 
     def watch(self, new_bars: DataFrame, history: DataFrame, batch_id: int) -> None:
+        totals = self.index.advance(history, new_bars, batch_id)
+
         def write_delays() -> None:
-            timed = incremental.with_lateness(new_bars, history, "landed_id")
+            timed = incremental.with_lateness(new_bars, totals, "landed_id")
             self.delays.write(timed.where("seconds_behind IS NOT NULL"), batch_id)
 
         def write_indicators() -> None:
-            refreshed = incremental.refreshed_rows(history, new_bars)
+            refreshed = incremental.refreshed_rows(history, new_bars, totals)
             self.indicators.write(refreshed.where("landed_id IS NOT NULL"), batch_id)
 
         run_together(self.spark, write_delays, write_indicators)
@@ -78,13 +83,14 @@ class TrendChanges(NewBarWatcher):
         self.changes = KeyedTable(spark, f"{folder}/changes", schema, BAR_KEY)
 
     def watch(self, new_bars: DataFrame, history: DataFrame, batch_id: int) -> None:
-        streamed = incremental.refreshed_rows(history, new_bars).where("landed_id IS NOT NULL")
+        totals = self.index.advance(history, new_bars, batch_id)
+        refreshed = incremental.refreshed_rows(history, new_bars, totals)
         action = F.expr(
             "CASE WHEN previous_label != trend_label THEN 'written'"
             " WHEN NOT is_new THEN 'deleted' END"
         )
-        rows = streamed.withColumn("action", action).where("action IS NOT NULL")
-        self.changes.write(rows, batch_id)
+        streamed = refreshed.where("landed_id IS NOT NULL").withColumn("action", action)
+        self.changes.write(streamed.where("action IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.changes.read()
@@ -97,7 +103,11 @@ class VolumeAlerts(NewBarWatcher):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stored: DataFrame, above: float = reports.SPIKE_RATIO
+        self,
+        spark: SparkSession,
+        folder: str,
+        stored: DataFrame,
+        above: float = reports.SPIKE_RATIO,
     ):
         super().__init__(spark, folder, stored)
         self.above = above
@@ -108,7 +118,7 @@ class VolumeAlerts(NewBarWatcher):
         self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
 
     def watch(self, new_bars: DataFrame, history: DataFrame, batch_id: int) -> None:
-        compared = look_up(new_bars, self.totals.read(), "ticker", spread_by="landed_id")
+        compared = look_up_written(new_bars, self.totals.read(), "ticker", spread_by="landed_id")
         rated = compared.withColumn("volume_ratio", reports.ratio_to_mean_volume())
         self.alerts.write(rated.where(F.col("volume_ratio") > self.above), batch_id)
 

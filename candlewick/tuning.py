@@ -14,7 +14,7 @@ class Setting(NamedTuple):
 
 
 # An input of fewer bytes is less than one task's work, so it is not measured for skew.
-SMALL_INPUT_BYTES = Setting("spark.candlewick.smallInputBytes", 8 << 20)
+SMALL_INPUT_BYTES = Setting("spark.candlewick.smallInputBytes", 16 << 20)
 
 # The rows in a block of a long series; 0 derives them from the input and the shuffle partitions.
 BLOCK_ROWS = Setting("spark.candlewick.blockRows", 0)
@@ -24,6 +24,6 @@ BROADCAST_BYTES = Setting("spark.candlewick.broadcastBytes", 48 << 20)
 
 # A stored table this many times the size of a batch is cut down to what the batch touches before
 # anything of it is shuffled.
-NARROWING_RATIO = Setting("spark.candlewick.narrowingRatio", 20)
+NARROWING_RATIO = Setting("spark.candlewick.narrowingRatio", 8)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

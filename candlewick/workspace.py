@@ -1,18 +1,18 @@
-"""What jobs need from the cluster: shared scratch space, size checks and concurrent writes."""
+"""Where jobs keep intermediate results, and how they run several writes at once."""
 
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.folders import Folder
-from candlewick.tuning import NARROWING_RATIO, SMALL_INPUT_BYTES
+from candlewick.sources.folders import TemporaryFolder
 
-PARSE_BYTES_PER_TASK = 192 << 10
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one.
+
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     path = f"{shared_folder(spark)}/candlewick-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
+    folder = TemporaryFolder(spark, path)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as a long-running job must."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to a scratch folder and read them back.
 
     The result has no lineage, survives the loss of any executor and has a true size, so later
     joins are planned on facts instead of estimates.
@@ -50,7 +68,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor memory for a block that reads them several times."""
+    """Keep ``rows`` on the executors for a block that reads them several times."""
     rows.persist()
     try:
         yield rows
@@ -58,43 +76,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It starts from file sizes and takes no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` is less than one task's work, so that skew cannot matter."""
-    return estimated_bytes(rows) < SMALL_INPUT_BYTES.of(rows)
-
-
-def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    """Whether ``table`` is so much larger than ``batch`` that it pays to cut it down first."""
-    floor = max(SMALL_INPUT_BYTES.of(table), 1)
-    size = estimated_bytes(table)
-    return size >= floor and size >= NARROWING_RATIO.of(table) * estimated_bytes(batch)
-
-
-def fence(rows: DataFrame) -> DataFrame:
-    """The same rows, with every column computed exactly once.
-
-    The optimizer copies a column's expression into each filter that uses it, and compiles a long
-    chain of projections into one method too large for the JIT. It does neither across a generator.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Divide a small input among the cores ahead of costly parsing; large ones already are."""
-    if rows.isStreaming or not is_small(rows):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, estimated_bytes(rows) // PARSE_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    # Each step gets its own copy of the caller's job group and other thread-local properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

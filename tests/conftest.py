@@ -18,6 +18,8 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "4g",
+            # Thousands of tiny plans each run once, which the quick JIT compiler suits best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

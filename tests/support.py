@@ -1,11 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -57,7 +56,7 @@ def price(value: float | str | None) -> Decimal | None:
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """Rows of an input table. Its id column counts up unless given; other absent columns are null."""
+    """Rows of an input table. Its id counts up unless given; other absent columns are null."""
     schema = to_arrow_schema(INPUT_TABLES[name])
     first = schema.names[0]
     numbered = [{first: n, **row} if first.endswith("_id") else row for n, row in enumerate(rows)]
@@ -91,7 +90,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with instants in UTC whatever the machine's time zone."""
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+    return _collected(rows).to_pylist()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -121,23 +120,24 @@ def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert _columns(found) == _columns(wanted)
+    found, wanted = _collected(actual), _collected(expected)
+    assert columns(found) == columns(wanted)
     assert_close(tuples(found), tuples(wanted))
 
 
-def _columns(rows: pa.Table) -> list[tuple[str, str]]:
+def columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in rows.schema]
 
 
+def _collected(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Doubles come last, so that their final bits do not decide the order."""
     exact = [(False, 0) if v is None or isinstance(v, float) else (True, v) for v in row]

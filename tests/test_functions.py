@@ -44,14 +44,16 @@ def test_rounding_gives_no_negative_zero(spark, rounding):
 
 def test_divide_half_even_is_exact(spark):
     cases = quotients()
-    found = evaluate(spark, numeric.divide_half_even(F.col("a"), F.col("b")), "a LONG, b LONG", cases)
-    assert found == [round(Fraction(top, bottom)) if bottom else None for top, bottom in cases]
+    quotient = numeric.divide_half_even(F.col("a"), F.col("b"))
+    found = evaluate(spark, quotient, "a LONG, b LONG", cases)
+    assert found == [round(Fraction(a, b)) if b else None for a, b in cases]
 
 
 def test_divide_half_away_is_exact(spark):
     cases = quotients()
-    found = evaluate(spark, numeric.divide_half_away(F.col("a"), F.col("b")), "a LONG, b LONG", cases)
-    assert found == [half_away(Fraction(top, bottom), 0) if bottom else None for top, bottom in cases]
+    quotient = numeric.divide_half_away(F.col("a"), F.col("b"))
+    found = evaluate(spark, quotient, "a LONG, b LONG", cases)
+    assert found == [half_away(Fraction(a, b), 0) if b else None for a, b in cases]
 
 
 def test_truncate_to_long(spark):

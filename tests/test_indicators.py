@@ -14,13 +14,17 @@ from tests.brute_force import awkward_closes, daily_bars, stored_bars
 from tests.support import assert_close, assert_same_rows, in_order, price, table, tuples
 
 
+def raw(spark, bars):
+    return table(spark, "raw_bars", bars)
+
+
 def daily_figures(spark, closes, per_date=1):
     bars = table(spark, "daily_bars", daily_bars("A", closes, per_date))
     return in_order(daily.enrich(bars), ["bar_id"], DAILY_INDICATORS.names)
 
 
 def stored_figures(spark, closes):
-    bars = table(spark, "raw_bars", stored_bars("A", closes))
+    bars = raw(spark, stored_bars("A", closes))
     return in_order(stored.enrich(bars), ["date_time"], STORED_INDICATORS.names)
 
 
@@ -90,11 +94,15 @@ def test_stored_indicators_equal_exact_arithmetic(spark, either_scale):
 
 @pytest.mark.parametrize(
     ("first", "last"),
-    [(dt.date(2023, 3, 25), dt.date(2023, 6, 1)), (None, dt.date(2023, 2, 1)), (dt.date(2023, 7, 1), None)],
+    [
+        (dt.date(2023, 3, 25), dt.date(2023, 6, 1)),
+        (None, dt.date(2023, 2, 1)),
+        (dt.date(2023, 7, 1), None),
+    ],
 )
 def test_a_range_of_dates_is_enriched_as_in_the_whole_history(spark, either_scale, first, last):
     gap = stored_bars("GAP", [price(4), price(5)] + [None] * 90 + [price(6)] * 3)
-    bars = table(spark, "raw_bars", gap + stored_bars("A", awkward_closes(2, 800), hours=7))
+    bars = raw(spark, gap + stored_bars("A", awkward_closes(2, 800), hours=7))
     whole = stored.enrich(bars).where(within_dates(F.col("date_time"), first, last))
     assert_same_rows(stored.enrich_dates(bars, first, last), whole)
 
@@ -102,14 +110,14 @@ def test_a_range_of_dates_is_enriched_as_in_the_whole_history(spark, either_scal
 def test_the_newest_bars_are_enriched_as_in_the_whole_history(spark):
     endings = [[None] * gap + [price(6)] * tail for gap in (0, 25, 70) for tail in (0, 1, 5)]
     series = [stored_bars(f"T{n}", awkward_closes(n, 90) + end) for n, end in enumerate(endings)]
-    bars = table(spark, "raw_bars", [bar for own in series for bar in own])
+    bars = raw(spark, [bar for own in series for bar in own])
     found = stored.enrich_newest(bars).select(*PROCESSED_BAR.names)
     assert_same_rows(found, serving.latest_prices(stored.enrich(bars)))
 
 
 def test_refreshed_rows_bring_a_processed_table_up_to_date(spark, either_scale, history_and_new):
     history, new = history_and_new
-    found = incremental.refreshed_rows(*(table(spark, "raw_bars", rows) for rows in history_and_new))
+    found = incremental.refreshed_rows(raw(spark, history), raw(spark, new))
     written = {row[:2]: row[2:] for row in tuples(found.select(*BAR_KEY, *STORED_INDICATORS.names))}
     updated, expected = indicators_by_key(history) | written, indicators_by_key(history + new)
     assert_close([updated[key] for key in expected], list(expected.values()))
@@ -120,13 +128,13 @@ def test_stale_rows_are_exactly_those_that_change(spark, either_scale, history_a
     history, new = history_and_new
     before, after = indicators_by_key(history), indicators_by_key(history + new)
     changed = [(*key, *after[key], old[-1]) for key, old in before.items() if old != after[key]]
-    found = incremental.stale_rows(*(table(spark, "raw_bars", rows) for rows in history_and_new))
+    found = incremental.stale_rows(raw(spark, history), raw(spark, new))
     assert_close(tuples(found), sorted(changed))
 
 
 def test_new_bars_are_enriched_at_their_place_in_time(spark, either_scale, history_and_new):
     history, new = history_and_new
     expected = indicators_by_key(history + new)
-    found = incremental.enrich_new(*(table(spark, "raw_bars", rows) for rows in history_and_new))
+    found = incremental.enrich_new(raw(spark, history), raw(spark, new))
     keys = sorted((bar["ticker"], bar["date_time"]) for bar in new)
     assert_close(in_order(found, BAR_KEY, STORED_INDICATORS.names), [expected[key] for key in keys])

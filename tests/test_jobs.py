@@ -3,27 +3,37 @@
 import csv
 import datetime as dt
 import logging
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from candlewick.cli import main
-from candlewick.jobs import dashboard, load
+from candlewick.jobs import load
 from candlewick.jobs.report import GrowingReport
 from candlewick.operators import daily, merge, stored
 from candlewick.plans.catalog import all_queries
 from candlewick.schemas import BAR_KEY, POINT_KEY, PRICE_POINT, RAW_BAR
 from candlewick.sources.batches import BatchTable, KeyedTable
-from candlewick.sources.store import BarStore
 from candlewick.sources.topics import FolderTopic
 from candlewick.streaming.consumer import MessageLander
 from tests.brute_force import daily_bars, stored_bars
-from tests.support import arrow_table, assert_same_rows, price, table, tuples, utc, write_dataset
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    in_order,
+    price,
+    table,
+    tuples,
+    utc,
+    write_dataset,
+)
 
 
 def run(command: str, **options: object) -> None:
-    main([*command.split(), *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    main([*command.split(), *flags])
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -31,6 +41,10 @@ def csv_rows(folder: Path) -> list[dict]:
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
+def panel(output: Path, name: str, refresh: int = 1):
+    return pq.read_table(output / f"refresh={refresh}" / name, partitioning=None)
+
+
 def landed(spark, *bars: tuple[int, float | None]):
     rows = [
         {"ticker": "A", "date_time": utc(f"2023-01-0{day}"), "close": close}
@@ -42,7 +56,7 @@ def landed(spark, *bars: tuple[int, float | None]):
 
 @pytest.fixture
 def vendor_dir(tmp_path) -> str:
-    """Ticker 007 has five recent days in feed 2, received newest first, and an old one in feed 1."""
+    """Ticker 007 has five recent days in feed 2, newest first, and an old one in feed 1."""
     bars = [
         {"ticker": ticker, "feed_rank": 2, "bar_time": f"2024-12-0{day}", "close": float(day)}
         | {"volume": 1000.0 if day == 3 else 10.5}
@@ -73,8 +87,15 @@ def test_the_report_is_written_replaced_and_served_offline(spark, tmp_path, vend
 
     panels = tmp_path / "panels"
     run("dashboard", store=tmp_path / "absent", report_csv=output / "enriched_csv", output=panels)
-    assert tuples(pq.read_table(panels / "overview")) == [(8, 2, dates[0], dates[-1], "csv")]
-    assert tuples(pq.read_table(panels / "tickers")) == [("007", 1, "csv"), ("A=F", 2, "csv")]
+    assert tuples(panel(panels, "overview")) == [(8, 2, dates[0], dates[-1], "csv")]
+    assert tuples(panel(panels, "tickers")) == [("007", 1, "csv"), ("A=F", 2, "csv")]
+
+
+def test_the_report_leaves_a_folder_of_other_files_alone(spark, tmp_path, vendor_dir):
+    (tmp_path / "summary").write_text("not a report")
+    with pytest.raises(FileExistsError):
+        run("report", data_dir=vendor_dir, output=tmp_path)
+    assert (tmp_path / "summary").read_text() == "not a report"
 
 
 def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir, capsys):
@@ -84,16 +105,19 @@ def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir, capsys)
     run("land", topic=topic, folder=tmp_path / "landing")
     assert MessageLander(spark, str(tmp_path / "landing")).result().count() == 3
 
+    run("dashboard", store=store, report_csv=tmp_path / "absent", output=panels)
     run("ingest", topic=topic, store=store, seed_from=vendor_dir)
     run("dashboard", store=store, report_csv=tmp_path / "absent", output=panels)
-    [snapshot] = pq.read_table(panels / "snapshot").to_pylist()
-    assert (snapshot["close"], snapshot["daily_return_pct"], snapshot["data_source"]) == (5, 25, "live")
-    assert pq.read_table(panels / "recent_trends").num_rows == 3
+    assert tuples(panel(panels, "overview")) == [(0, 0, None, None, "none")]
+    [snapshot] = panel(panels, "snapshot", refresh=2).to_pylist()
+    assert snapshot.items() >= {"close": 5, "daily_return_pct": 25, "data_source": "live"}.items()
+    assert panel(panels, "recent_trends", refresh=2).num_rows == 3
 
 
 def test_ticks_follow_a_folder(spark, tmp_path):
     (tmp_path / "minutes").mkdir()
-    bar = {"symbol": "A", "bar_time": utc("2024-12-02"), "polled_at": utc("2024-12-02"), "close": 1.5}
+    now = utc("2024-12-02")
+    bar = {"symbol": "A", "bar_time": now, "polled_at": now, "close": 1.5}
     pq.write_table(arrow_table("minute_bars", [bar]), tmp_path / "minutes" / "first.parquet")
     run("ticks", minutes=tmp_path / "minutes", topic=tmp_path / "topic", folder=tmp_path / "state")
     sent = FolderTopic(spark, str(tmp_path / "topic")).read()
@@ -104,13 +128,8 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, vendor_dir, capsys)
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     run("query watchlist_coverage", data_dir=vendor_dir, output=tmp_path / "result")
-    assert tuples(pq.read_table(tmp_path / "result")) == [("007", 1, 6, 5, 5), ("SILENT", 1, 0, 0, 0)]
-
-
-def test_without_any_source_the_dashboard_has_no_rows(spark, tmp_path):
-    live = BarStore(spark, str(tmp_path)).processed.read()
-    rows, source = dashboard.load_rows(live, str(tmp_path / "absent"))
-    assert source == "none" and rows.isEmpty()
+    found = tuples(pq.read_table(tmp_path / "result"))
+    assert found == [("007", 1, 6, 5, 5), ("SILENT", 1, 0, 0, 0)]
 
 
 def test_a_growing_report_equals_one_made_in_one_go(spark, tmp_path, either_scale):
@@ -141,7 +160,8 @@ def test_the_last_price_wins_even_if_null_and_the_first_time_stays(spark, tmp_pa
     points.seed(table(spark, "price_points", [point]))
     for batch_id in (0, 1):
         load.upsert_points(landed(spark, (1, 5.0), (2, 2.0), (1, None), (2, 3.0)), points, batch_id)
-    assert tuples(points.read().select("price", "created_at")) == [(None, first), (3, utc("2024-12-02"))]
+    found = tuples(points.read().select("price", "created_at"))
+    assert found == [(None, first), (3, utc("2024-12-02"))]
     assert tuples(points.read_with_actions(0).select("action")) == [("inserted",), ("updated",)]
 
 
@@ -150,9 +170,5 @@ def test_a_return_too_large_for_the_table_leaves_its_row_as_it_was(spark, tmp_pa
     processed = KeyedTable(spark, str(tmp_path), load.DECIMAL_PROCESSED_BAR, BAR_KEY)
     processed.seed(merge.with_decimal_fractions(stored.enrich(raw)))
     load.upsert_processed(landed(spark, (1, 9.0), (2, 0.0001), (3, 5.0)), raw, processed, 0)
-    found = tuples(processed.read_with_actions(0).select("date_time", "daily_return", "action"))
-    assert [(change if change is None else float(change), action) for _, change, action in found] == [
-        (None, "updated"),
-        (-0.99998, "inserted"),
-        (0.0, "kept"),
-    ]
+    found = in_order(processed.read_with_actions(0), ["date_time"], ["daily_return", "action"])
+    assert found == [(None, "updated"), (Decimal("-0.99998"), "inserted"), (0, "kept")]

@@ -29,12 +29,14 @@ from tests.support import (
 )
 
 AS_OF = dt.date(2024, 12, 31)
+DAY = dt.timedelta(days=1)
+IN_BLOCKS = {**AS_IF_HUGE, tuning.BLOCK_ROWS.name: "500"}
 
 
 def returns_table(spark, series: dict[str, list[float]]):
     """Each series of returns on consecutive days that end before ``AS_OF``."""
     rows = [
-        (ticker, AS_OF - dt.timedelta(days=back), AS_OF - dt.timedelta(days=back + 1), float(change))
+        (ticker, AS_OF - back * DAY, AS_OF - (back + 1) * DAY, float(change))
         for ticker, changes in series.items()
         for back, change in enumerate(changes, 1)
     ]
@@ -79,7 +81,8 @@ def assert_quantiles_are_near(found, series: dict[str, list[float]]) -> None:
         ordered = sorted(series[row["ticker"]])
         assert row["return_count"] == len(ordered)
         for name, level in RETURN_QUANTILES.items():
-            first, last = bisect.bisect_left(ordered, row[name]) + 1, bisect.bisect(ordered, row[name])
+            first = bisect.bisect_left(ordered, row[name]) + 1
+            last = bisect.bisect_right(ordered, row[name])
             slack = 0.001 * len(ordered) + 1
             assert first <= last and first - slack <= level * len(ordered) <= last + slack
 
@@ -101,10 +104,11 @@ def peer_recall(found, vectors: dict[str, np.ndarray]) -> float:
     return float(np.mean((given >= best - 0.05)[best >= 0.7]))
 
 
-@pytest.mark.parametrize("scale", [{}, {**AS_IF_HUGE, tuning.BLOCK_ROWS.name: "700"}], ids=["whole", "cut"])
+@pytest.mark.parametrize("scale", [{}, IN_BLOCKS], ids=["whole", "cut"])
 def test_exponential_averages_follow_their_recurrence(spark, scale):
     crash = [price("99999999.9999")] + [price("0.0001")] * 2500
-    bars = stored_bars("LONG", [None, *awkward_closes(4, 5000)], hours=1) + stored_bars("CRASH", crash)
+    bars = stored_bars("LONG", [None, *awkward_closes(4, 5000)], hours=1)
+    bars += stored_bars("CRASH", crash)
     bars += stored_bars("FLAT", [price("10.1")] * 300) + stored_bars("NONE", [None] * 3)
     with settings(spark, scale):
         closes = table(spark, "raw_bars", bars).select("ticker", "date_time", "close")
@@ -133,16 +137,19 @@ def test_clipping_goes_on_for_as_long_as_it_discards(spark):
 def test_clipped_volatility_of_the_daily_bars(spark):
     series = by_ticker(records(run_sql(market_sql.CLEAN_RETURNS, dataset("sf0.01"))), "change")
     expected = [(ticker, *plain_clipping(own)) for ticker, own in series.items() if len(own) > 1]
-    assert_close(tuples(market_plans.clipped_volatility(spark, dataset("sf0.01"))), sorted(expected))
+    found = market_plans.clipped_volatility(spark, dataset("sf0.01"))
+    assert_close(tuples(found), sorted(expected))
 
 
 @pytest.mark.parametrize("accuracy", [10, 2000])
 def test_the_daily_median_is_exact_however_coarse_its_sketch(spark, accuracy):
     chance = random.Random(6)
     groups = [[chance.random() for _ in range(size)] for size in (*range(1, 40), 1000, 5001)]
-    groups += [[chance.choice([0.0, 0.0, chance.gauss(0, 1)]) for _ in range(400)], [0.0, 1.0] * 300]
+    groups += [[chance.choice([0.0, 0.0, chance.gauss(0, 1)]) for _ in range(400)]]
+    groups += [[0.0, 1.0] * 300]
     dated = {AS_OF + dt.timedelta(days=n): values for n, values in enumerate(groups)}
-    rows = frame(spark, "date DATE, x DOUBLE", [(day, x) for day, own in dated.items() for x in own])
+    pairs = [(day, x) for day, own in dated.items() for x in own]
+    rows = frame(spark, "date DATE, x DOUBLE", pairs)
     found = quantiles.daily_median(rows.repartition(7), "x", accuracy)
     assert tuples(found) == [(day, statistics.median(own)) for day, own in dated.items()]
 
@@ -160,7 +167,7 @@ def test_a_long_list_is_paired_tile_by_tile_without_losing_a_pair(spark, monkeyp
     monkeypatch.setattr(correlation, "TILE_ENTRIES", 4)
     lists = [list("qwertyuiopa"), list("qwertyuiopa"), list("azq"), ["x"], [], None]
     found = correlation.list_neighbours(frame(spark, "entries ARRAY<STRING>", zip(lists)))
-    expected = {(a, b) for entries in filter(None, lists) for a in entries for b in entries if a < b}
+    expected = {(a, b) for own in filter(None, lists) for a in own for b in own if a < b}
     assert tuples(found) == sorted(expected)
 
 

@@ -34,8 +34,9 @@ def test_next_trend_beats_its_baselines_on_later_days(spark):
     known = backtest.predictions.drop("predicted_label")
     assert_same_rows(known, run_sql(learning_sql.NEXT_LABELS, dataset("sf0.1")))
     hits = [row["predicted_label"] == row["next_label"] for row in records(backtest.predictions)]
-    assert backtest.scores["model"] == pytest.approx(statistics.mean(hits))
-    assert backtest.scores["model"] > backtest.scores["same_label"] > backtest.scores["commonest_label"]
+    scores = backtest.scores
+    assert scores["model"] == pytest.approx(statistics.mean(hits))
+    assert scores["model"] > scores["same_label"] > scores["commonest_label"]
 
 
 def test_the_volatility_forecast_beats_repeating_the_last_value(spark):
@@ -55,14 +56,16 @@ def test_forecasts_depend_neither_on_later_bars_nor_on_how_series_are_cut(spark,
 
     bars = read_table(spark, dataset("sf0.001"), "daily_bars")
     expected = first_days(bars)
-    shaken = bars.withColumn("close", F.expr("close * if(date < '2024-11-05', 1, 2 + day(date) % 3)"))
+    later_shocks = F.expr("if(date < '2024-11-05', 1, 2 + day(date) % 3)")
+    shaken = bars.withColumn("close", F.col("close") * later_shocks)
     with settings(spark, AS_IF_HUGE):
         assert expected and first_days(shaken) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("test_from", [dt.date(2020, 1, 1), dt.date(2024, 8, 1)], ids=["none", "flat"])
+@pytest.mark.parametrize("test_from", [dt.date(2020, 1, 1), dt.date(2024, 8, 1)], ids=str)
 def test_forecasts_with_nothing_to_learn_from(spark, test_from):
-    bars = table(spark, "daily_bars", daily_bars("FLAT", [5.0] * 40) + daily_bars("ZERO", [0.0] * 40))
+    rows = daily_bars("FLAT", [5.0] * 40) + daily_bars("ZERO", [0.0] * 40)
+    bars = table(spark, "daily_bars", rows)
     assert forecasts.next_trend(bars, test_from).scores["model"] == 1
     assert forecasts.future_volatility(bars, test_from).scores["model"] == pytest.approx(0)
 
@@ -77,7 +80,7 @@ def test_risk_clusters_are_tight_and_ordered_by_volatility(spark):
     centres = np.array([positions[labels == label].mean(axis=0) for label in range(4)])
     distances = ((positions[:, None, :] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
-    assert distances[np.arange(len(labels)), labels].sum() < positions.var(axis=0).sum() * len(rows) / 2
+    assert distances[np.arange(len(labels)), labels].mean() < positions.var(axis=0).sum() / 2
     assert list(centres[:, 2]) == sorted(centres[:, 2])
 
 

@@ -1,7 +1,12 @@
-"""Every ready-made query against the SQL that states its result, and on tables without rows."""
+"""Every ready-made query against the SQL that states its result, on usual, odd and no rows."""
 
 import json
+import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from candlewick.plans import (
@@ -20,10 +25,12 @@ from candlewick.plans import (
     streams,
     streams_sql,
 )
-from candlewick.plans.catalog import all_queries
+from candlewick.plans.catalog import Query, all_queries
+from tests.odd_tables import odd_tables
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
+    columns,
     dataset,
     physical_plan,
     records,
@@ -71,7 +78,10 @@ STATED_IN_SQL = {
     feeds.time_normalize: feeds_sql.NORMALIZED_TIMES,
     feeds.source_priority: feeds_sql.PREFERRED_FEED_BARS,
     feeds.feed_disagreement: feeds_sql.FEED_DISAGREEMENT,
+    feeds.bars_load: report_sql.REPORT_INPUT_BARS,
+    feeds.latest_ticks: streams_sql.LATEST_TICKS,
     feeds.watchlist_coverage: feeds_sql.WATCHLIST_COVERAGE,
+    ingest.json_decode: streams_sql.DECODED_MESSAGES,
     ingest.validate_messages: ingest_sql.MESSAGE_VERDICTS,
     ingest.enriched_ingest: ingest_sql.PROCESSED_BARS,
     ingest.table_conform: ingest_sql.CONFORMED_BARS,
@@ -96,8 +106,11 @@ STATED_IN_SQL = {
     streams.stream_volume_alerts: streams_sql.VOLUME_ALERTS,
     streams.stream_daily_candles: streams_sql.DAILY_CANDLES,
     health.ingestion_error_rates: health_sql.ERROR_RATES,
+    health.ingestion_outages: health_sql.OUTAGES,
+    health.store_freshness: health_sql.FRESHNESS,
     health.bar_quality_profile: health_sql.BAR_FAULTS,
     health.missing_trading_days: health_sql.MISSING_TRADING_DAYS,
+    health.refetch_sources: health_sql.REFETCH_SOURCES,
     health.price_point_reconcile: health_sql.POINT_FAULTS,
     health.report_store_reconcile: health_sql.REPORT_AGAINST_STORE,
     health.approx_busiest_tickers: health_sql.BUSIEST_TICKERS,
@@ -136,32 +149,97 @@ SORTED_BY = {
 }
 
 
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+class Runs:
+    """Runs the queries of all selected tests that use a fixture, a few at a time.
+
+    On small tables a query is mostly planning, which keeps only one core busy.
+    """
+
+    def __init__(self, request: pytest.FixtureRequest, data_dir: str, extra: dict | None = None):
+        self.data_dir = data_dir
+        spark = request.getfixturevalue("spark")
+        worker = threading.local()
+
+        def start_session() -> None:
+            worker.spark = spark.newSession()
+
+        def run(query: Query) -> Outcome:
+            with settings(worker.spark, extra or {}):
+                found = query(worker.spark, data_dir)
+                return Outcome(found.toArrow(), physical_plan(found))
+
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+        with ThreadPoolExecutor(4, initializer=start_session) as pool:
+            self._outcomes = {query: pool.submit(run, query) for query in queries}
+
+    def __getitem__(self, query: Query) -> Outcome:
+        return self._outcomes[query].result()
+
+    def assert_equals_sql(self, query: Query) -> None:
+        assert_same_rows(self[query].rows, run_sql(STATED_IN_SQL[query], self.data_dir))
+
+
+@pytest.fixture(scope="module")
+def usual(request) -> Runs:
+    return Runs(request, dataset("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def odd(request, tmp_path_factory) -> Runs:
+    return Runs(request, write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)))
+
+
+@pytest.fixture(scope="module")
+def as_if_huge(request, tmp_path_factory) -> Runs:
+    data_dir = write_dataset(tmp_path_factory.mktemp("huge"), **odd_tables(seed=2))
+    return Runs(request, data_dir, AS_IF_HUGE)
+
+
+@pytest.fixture(scope="module")
+def empty(request, tmp_path_factory) -> Runs:
+    return Runs(request, write_dataset(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_equals_its_sql(usual, query):
+    assert usual[query].rows.num_rows > 0
+    usual.assert_equals_sql(query)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, query):
-    found = query(spark, dataset("sf0.01"))
-    plan = physical_plan(found)
-    assert not any(node in plan for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
-    expected = run_sql(STATED_IN_SQL[query], dataset("sf0.01"))
-    assert expected.num_rows > 0
-    assert_same_rows(found, expected)
+def test_query_equals_its_sql_on_odd_rows(odd, query):
+    odd.assert_equals_sql(query)
 
 
 @pytest.mark.parametrize("query", PLANNED_BY_SIZE)
-def test_query_equals_its_sql_when_planned_for_huge_tables(spark, query):
-    with settings(spark, AS_IF_HUGE):
-        found = query(spark, dataset("sf0.001"))
-        assert_same_rows(found, run_sql(STATED_IN_SQL[query], dataset("sf0.001")))
+def test_query_equals_its_sql_when_planned_for_huge_tables(as_if_huge, query):
+    as_if_huge.assert_equals_sql(query)
+
+
+@pytest.mark.parametrize("query", all_queries().values())
+def test_query_runs_on_tables_without_rows(empty, query):
+    assert empty[query].rows.num_rows == (2 if query is serving.dataset_overview else 0)
+
+
+@pytest.mark.parametrize("query", all_queries().values())
+def test_query_has_the_same_columns_whatever_its_rows(usual, odd, empty, query):
+    assert columns(odd[query].rows) == columns(empty[query].rows) == columns(usual[query].rows)
 
 
 @pytest.mark.parametrize("query", all_queries().values())
-def test_query_runs_on_tables_without_rows(spark, tmp_path, query):
-    found = records(query(spark, write_dataset(tmp_path)))
-    assert len(found) == (2 if query is serving.dataset_overview else 0)
+def test_query_needs_no_cross_join_and_no_python_per_row(usual, query):
+    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", usual[query].plan)
 
 
 @pytest.mark.parametrize("query", SORTED_BY)
-def test_query_comes_sorted(spark, query):
-    keys = [SORTED_BY[query](row) for row in records(query(spark, dataset("sf0.001")))]
+def test_query_comes_sorted(usual, query):
+    keys = [SORTED_BY[query](row) for row in records(usual[query].rows)]
     assert len(keys) > 1 and keys == sorted(keys)
 
 
@@ -173,14 +251,16 @@ def test_query_comes_sorted(spark, query):
     ],
     ids=["bars", "ticks"],
 )
-def test_published_payloads_hold_the_expected_values(spark, query, sql, not_sent):
-    found = query(spark, dataset("sf0.01"))
-    assert_same_rows(found.drop("payload"), run_sql(sql, dataset("sf0.01")))
+def test_published_payloads_hold_the_expected_values(usual, query, sql, not_sent):
+    found = usual[query].rows
+    assert_same_rows(found.drop_columns("payload"), run_sql(sql, usual.data_dir))
     for row in records(found):
         assert json.loads(row["payload"]) == {k: v for k, v in row.items() if k not in not_sent}
 
 
-def test_audit_names_the_stage_of_every_message_and_gives_a_reason(spark):
-    found = streams.ingestion_audit(spark, dataset("sf0.01"))
-    assert_same_rows(found.drop("message"), run_sql(streams_sql.AUDIT_STAGES, dataset("sf0.01")))
-    assert found.where("message IS NULL").isEmpty()
+@pytest.mark.parametrize("query", [streams.ingestion_audit])
+def test_audit_names_the_stage_of_every_message_and_gives_a_reason(usual, odd, query):
+    for runs in (usual, odd):
+        expected = run_sql(streams_sql.AUDIT_STAGES, runs.data_dir)
+        assert_same_rows(runs[query].rows.drop_columns("message"), expected)
+        assert runs[query].rows["message"].null_count == 0

@@ -20,7 +20,7 @@ def with_volumes(spark, **volumes):
     return table(spark, "daily_bars", rows)
 
 
-def test_a_spike_is_judged_by_its_rounded_ratio(spark):
+def test_a_spike_goes_by_its_rounded_ratio(spark):
     bars = with_volumes(spark, UNDER=[2004, 498, 498], TIE=[2005, 498, 497], OVER=[2006, 497, 497])
     found = reports.volume_spikes(bars).select("place", "ticker", "volume_ratio")
     assert tuples(found) == [(1, "OVER", 2.01), (2, "TIE", 2.01)]
@@ -29,7 +29,8 @@ def test_a_spike_is_judged_by_its_rounded_ratio(spark):
 def test_volume_ratios_of_odd_volumes(spark):
     most = 2**63 - 1
     bars = with_volumes(spark, HUGE=[most, most], NONE=[None], ZERO=[5, -5], MINUS=[-1, -2, None])
-    assert in_order(reports.with_volume_ratio(bars), ["bar_id"], ["avg_volume", "volume_ratio"]) == [
+    found = in_order(reports.with_volume_ratio(bars), ["bar_id"], ["avg_volume", "volume_ratio"])
+    assert found == [
         *[(most, 1.0)] * 2,
         (None, None),
         *[(0, None)] * 2,
@@ -66,7 +67,9 @@ def test_history_ends_at_midnight_while_a_slice_takes_the_whole_day(spark):
     assert serving.calendar_slice(serving.present(processed), day, day).count() == 2
 
 
-@pytest.mark.parametrize("query", [report.enriched_report, report.trend_share, ingest.enriched_ingest])
+@pytest.mark.parametrize(
+    "query", [report.enriched_report, report.trend_share, ingest.enriched_ingest]
+)
 def test_indicators_take_a_single_shuffle(spark, query):
     assert physical_plan(query(spark, dataset("sf0.001"))).count("Exchange") == 1
 

@@ -1,5 +1,6 @@
 """Cutting a series into blocks spreads the work and never changes a result."""
 
+import datetime as dt
 import random
 from itertools import groupby
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick import tuning
 from candlewick.operators.frames import all_so_far, last_rows
-from candlewick.operators.lookup import look_up
+from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.ranking import numbered
 from candlewick.operators.series import Series
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     physical_plan,
     settings,
     tuples,
+    utc,
 )
 
 SCHEMA = "key STRING, day INT, id INT, value INT, label STRING"
@@ -118,6 +120,22 @@ def test_facts_are_broadcast_only_below_the_limit(spark, rows, limit, is_broadca
         assert_same_rows(found, rows.join(facts, "key"))
 
 
+@pytest.mark.parametrize("wanted_days", [[], [-3], [day * day - 40 for day in range(25)]])
+def test_looking_up_scattered_keys_filters_the_scan_and_loses_none(spark, tmp_path, wanted_days):
+    def bars(days, hours):
+        times = [utc("1970-01-01") + dt.timedelta(days=d, hours=h) for d in days for h in hours]
+        return frame(spark, "name STRING, time TIMESTAMP", [("A", time) for time in times])
+
+    bars(range(-50, 600), [0, 23]).write.parquet(str(tmp_path / "bars"))
+    stored, keys = spark.read.parquet(str(tmp_path / "bars")), bars(wanted_days, [23])
+    with settings(spark, {tuning.SMALL_INPUT_BYTES.name: "0"}):
+        exact = having_keys(stored, keys, ["name", "time"])
+        same_day = having_keys(stored, keys, ["name", "time"], slot_seconds=86_400)
+    assert_same_rows(exact, keys)
+    assert_same_rows(same_day, bars(wanted_days, [0, 23]))
+    assert ("GreaterThanOrEqual(time" in physical_plan(same_day)) == bool(wanted_days)
+
+
 def test_numbering_runs_through_all_ranges_in_code_point_order(spark):
     names = [f"T{n}" for n in range(300)] + ["", " A", "a", "^X", "007", "Ö", "￿", "😀"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -14,6 +14,7 @@ from candlewick.sources import batches, topics
 from candlewick.sources.batches import BatchTable, KeyedTable
 from candlewick.sources.csv_files import read_csv, write_csv
 from candlewick.sources.database import Database
+from candlewick.sources.folders import Folder, TemporaryFolder
 from tests.brute_force import stored_bars
 from tests.support import assert_same_rows, frame, physical_plan, price, table, tuples, utc
 
@@ -70,7 +71,8 @@ def test_a_keyed_table_behaves_like_a_dict_through_folding(spark, tmp_path, monk
 
 
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["007", "1e3", " padded ", "", None, 'a,"b"', "two\nlines", "cr\r\nlf", "#x", "Ö😀\\", "NaN"]
+    texts = ["007", "1e3", " padded ", "", None, 'a,"b"']
+    texts += ["two\nlines", "cr\r\nlf", "#x", "Ö😀\\", "NaN"]
     numbers = [0.1 + 0.2, 1e-300, math.inf, -math.inf, None, 16777217.0]
     rows = [
         (text, number, dt.date(1, 1, 1), utc("2024-03-10T02:30:00.000001"))
@@ -107,7 +109,8 @@ def test_the_database_filters_a_history_exactly(spark):
     for ticker in tickers:
         history = database.ticker_history("bars", ticker)
         assert "*EqualTo(ticker" in physical_plan(history)
-        assert tuples(history.select("ticker", "close")) == [(ticker, None), (ticker, price("1.0001"))]
+        found = tuples(history.select("ticker", "close"))
+        assert found == [(ticker, None), (ticker, price("1.0001"))]
     assert database.ticker_history("bars", "unknown").isEmpty()
 
 
@@ -123,7 +126,8 @@ def test_messages_map_to_kafka_records_and_back(spark):
     # The brokers are made up; nothing connects to them.
     topic = topics.open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/bars")
     assert (topic.servers, topic.name) == ("one.invalid:9092,two.invalid:9092", "bars")
-    sent = frame(spark, "key STRING, msg_id LONG, payload STRING", [("A", 9, '"Ö"'), ("A", 2, "{}")])
+    outgoing = [("A", 9, '"Ö"'), ("A", 2, "{}")]
+    sent = frame(spark, "key STRING, msg_id LONG, payload STRING", outgoing)
     delivered = topics.to_kafka_records(sent).selectExpr(
         "*", "3 AS partition", "monotonically_increasing_id() AS offset", "now() AS timestamp"
     )
@@ -147,3 +151,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     written = workspace.materialize(pairs(spark, a=1), "test")
     assert tuples(written) == [("a", 1)]
     assert all(workspace.shared_folder(spark) in path for path in written.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return Folder(spark, workspace.scratch_folder(spark, "test"))
+
+    before = new_folder()
+    with workspace.scratch_scope():
+        inside = [new_folder(), *workspace.run_together(spark, new_folder, new_folder)]
+        assert all(folder.exists() for folder in inside)
+    assert before.exists() and not any(folder.exists() for folder in inside)
+
+
+def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        TemporaryFolder(spark, str(tmp_path))

@@ -15,7 +15,17 @@ from candlewick.sources.database import Database
 from candlewick.sources.topics import FolderTopic
 from candlewick.streaming import consumer, minutes, monitors, watchers
 from tests.brute_force import stored_bars
-from tests.support import assert_same_rows, dataset, price, run_sql, table, tuples, utc
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    dataset,
+    price,
+    run_sql,
+    settings,
+    table,
+    tuples,
+    utc,
+)
 
 
 class Feed:
@@ -97,6 +107,19 @@ def test_late_bars_refresh_rows_but_not_their_creation_time(spark, tmp_path):
     assert_same_rows(job.result(), stored.enrich(job.store.raw.read()).select(*PROCESSED_BAR.names))
 
 
+def test_a_history_that_outgrows_one_task_is_indexed_from_then_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.BarConsumer)
+    feed.deliver(*[message(number, 2 * number, 1.0 + number % 9) for number in range(200)])
+    with settings(spark, AS_IF_HUGE):
+        feed.deliver(*[message(number, number, 2.0 + number % 5) for number in range(700, 740)])
+        feed.forget_commit(1)
+        job = feed.deliver(message(800, 101, 50.0), message(801, 900, 3.0))
+    raw = job.store.raw.read()
+    assert raw.count() == 242
+    assert_same_rows(job.result(), stored.enrich(raw).select(*PROCESSED_BAR.names))
+    assert job.store.processed.batch(2).count() == 31
+
+
 @pytest.mark.parametrize(
     ("query", "sql", "deliveries"),
     [
@@ -163,7 +186,8 @@ def test_a_late_row_joins_two_bursts_and_a_pause_of_a_minute_is_none(spark, tmp_
         return landed(0, 0, created_at=day(0) + dt.timedelta(seconds=seconds))
 
     feed = Feed(spark, tmp_path, "landed_bars", monitors.PublishBursts)
-    assert feed.deliver(at(30), at(150), at(210.000001), {"created_at": day(0)}).result().count() == 3
+    apart = feed.deliver(at(30), at(150), at(210.000001), {"created_at": day(0)})
+    assert apart.result().count() == 3
     assert tuples(feed.deliver(at(90), at(30)).result().select("messages")) == [(1,), (4,)]
 
 
@@ -171,21 +195,19 @@ def test_a_running_job_picks_up_messages_as_they_come(spark, tmp_path):
     feed = Feed(spark, tmp_path, "bar_messages", consumer.MessageLander)
     feed.publish(message(0, 0, 1.0))
     job = feed.new_job()
-    query = job.start(feed.topic.subscribe_from_end(job.folder), every="100 milliseconds")
-    try:
-        for msg_id in (1, 2):
-            feed.publish(message(msg_id, 0, 1.0))
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with job.running(feed.topic.subscribe_from_end(job.folder)):
+        feed.publish(message(1, 0, 1.0))
+        feed.publish(message(2, 0, 1.0))
     assert tuples(job.result().select("msg_id")) == [(1,), (2,)]
 
 
 def test_a_repeated_batch_lands_in_the_database_once(spark, tmp_path):
     database = Database.embedded(spark)
-    feed = Feed(
-        spark, tmp_path, "bar_messages", lambda _, at: consumer.DatabaseLander(at, database, "landed")
-    )
+
+    def lander(_, folder):
+        return consumer.DatabaseLander(folder, database, "landed")
+
+    feed = Feed(spark, tmp_path, "bar_messages", lander)
     feed.deliver(message(0, 0, math.nan), {"msg_id": 1})
     feed.forget_commit(0)
     found = feed.deliver(message(2, 0, 2.0)).result().select("msg_id", "ticker", "close")

@@ -27,7 +27,8 @@ def files(spark):
 
 
 def test_files_are_checked_for_lines_first_and_columns_second(spark):
-    found = in_order(vendor.check_files(files(spark)), ["file_id"], ["status", "missing", "data_lines"])
+    checked = vendor.check_files(files(spark))
+    found = in_order(checked, ["file_id"], ["status", "missing", "data_lines"])
     usable = [("OK", None, 4), ("OK", None, 2)]
     assert found == [*usable, ("MISSING_COLUMNS", "high,low,volume", 1), *[("EMPTY", None, 0)] * 4]
 
@@ -56,7 +57,8 @@ def test_any_row_makes_a_feed_count(spark, either_scale):
 
 def test_published_records_are_in_utc_and_rounded_half_to_even(spark):
     values = {"open": 0.03125, "high": math.inf, "low": 0.09375, "close": math.nan, "volume": 1e19}
-    rows = [{"ticker": "A", "bar_time": time, **values} for time in ("2024-01-02 00:00:00+09:00", "NaT")]
+    times = ("2024-01-02 00:00:00+09:00", "NaT")
+    rows = [{"ticker": "A", "bar_time": time, **values} for time in times]
     assert tuples(vendor.bar_records(table(spark, "vendor_bars", rows))) == [
         (0, "A", "2024-01-01T15:00:00+00:00", 0.0312, None, 0.0938, None, None, "vendor")
     ]
