@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import daily, reports, vendor
 from candlewick.operators.lookup import look_up
 from candlewick.operators.views import register_views
-from candlewick.planning import is_small
+from candlewick.planning import is_small, task_count
 from candlewick.schemas import DAILY_BAR, LONG, REPORT_ROW, layout
 from candlewick.sources.batches import BatchTable
 from candlewick.sources.csv_files import write_csv
 from candlewick.sources.folders import Folder
-from candlewick.tuning import SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
@@ -43,16 +42,23 @@ def run_report(
     enriched = materialize(daily.enrich(bars, sequence="row_id"), "report-rows")
     register_views(enriched)
     tables = {
-        "summary": reports.summary_stats(enriched),
-        "trend_share": reports.trend_share(enriched).orderBy("ticker", "trend_label"),
-        "volume_spikes": reports.volume_spikes(enriched, sequence="row_id"),
-        "return_vs_volatility": reports.return_vs_volatility(enriched),
-        ENRICHED_CSV: enriched.select(*REPORT_ROW.names),
+        "summary": reports.summary_stats,
+        "trend_share": lambda rows: reports.trend_share(rows).orderBy("ticker", "trend_label"),
+        "volume_spikes": lambda rows: reports.volume_spikes(rows, sequence="row_id"),
+        "return_vs_volatility": reports.return_vs_volatility,
+        ENRICHED_CSV: lambda rows: rows.select(*REPORT_ROW.names),
     }
+
+    def export(name: str) -> None:
+        write_csv(tables[name](enriched), f"{output}/{name}", mode="overwrite")
+
     dataset = f"{output}/{ENRICHED_PARQUET}"
-    exports = [partial(write_csv, t, f"{output}/{name}", "overwrite") for name, t in tables.items()]
-    by_ticker = partial(_write_by_ticker, enriched, dataset)
-    run_together(spark, by_ticker, partial(_log_extremes, enriched), *exports)
+    run_together(
+        spark,
+        partial(_write_by_ticker, enriched, dataset),
+        partial(_log_extremes, enriched),
+        *[partial(export, name) for name in tables],
+    )
     return spark.read.schema(enriched.schema).parquet(dataset).select(*enriched.columns)
 
 
@@ -94,12 +100,11 @@ def _claim(spark: SparkSession, output: str) -> None:
 def _write_by_ticker(enriched: DataFrame, path: str) -> None:
     """One file per ticker; in a large report, a long series fills several, one after the other."""
     order = ("ticker", "date", "row_id")
+    tasks = task_count(enriched)
     if is_small(enriched):
-        # Every ticker costs a file, so even few rows are worth all cores.
-        cores = enriched.sparkSession.sparkContext.defaultParallelism
-        divided = enriched.repartition(cores, "ticker")
+        divided = enriched.repartition(tasks, "ticker")
     else:
-        divided = enriched.repartitionByRange(SHUFFLE_PARTITIONS.of(enriched), *order)
+        divided = enriched.repartitionByRange(tasks, *order)
     divided.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 

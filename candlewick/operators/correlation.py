@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.graph import connected_components
 from candlewick.operators.lookup import look_up, look_up_written
 from candlewick.operators.market import MIN_RETURNS
-from candlewick.tuning import SHUFFLE_PARTITIONS
+from candlewick.planning import task_count
 from candlewick.workspace import materialize
 
 LINK_CORRELATION = 0.5
@@ -29,7 +29,7 @@ def list_neighbours(lists: DataFrame) -> DataFrame:
         .selectExpr(f"slice(entries, i, {size}) AS lows", f"slice(entries, j, {size}) AS highs")
     )
     # Tiles are small but stand for much work, so their partitions must not be merged by size.
-    tasks = SHUFFLE_PARTITIONS.of(lists)
+    tasks = task_count(lists)
     return (
         tiles.repartition(tasks, "lows", "highs")
         .distinct()

@@ -29,9 +29,9 @@ def look_up(
     rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with ``facts``, which has one row per ``key`` and is computed only once."""
-    if not is_small(rows):
-        facts = materialize(facts, "facts")
-    return look_up_written(rows, facts, key, spread_by, how)
+    if is_small(rows):
+        return rows.join(facts, key, how)
+    return look_up_written(rows, materialize(facts, "facts"), key, spread_by, how)
 
 
 def look_up_written(
@@ -41,8 +41,6 @@ def look_up_written(
 
     If it comes to a shuffle, the rows of a hot key are divided by ranges of ``spread_by``.
     """
-    if is_small(rows):
-        return rows.join(facts, key, how)
     if facts.agg(_memory_needed(facts)).first()[0] <= BROADCAST_BYTES.of(facts):
         return rows.join(F.broadcast(facts), key, how)
     return Series.of(rows, key, [spread_by]).join(rows, facts, how)

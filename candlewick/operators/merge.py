@@ -40,17 +40,20 @@ def new_bars(bars: DataFrame, stored: DataFrame, *arrival: str) -> DataFrame:
     return absent(first_arrivals(bars, *arrival), stored)
 
 
-def upserts(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def upserts(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], changes_only: bool = False
+) -> DataFrame:
     """What the last-write-wins rule writes, with ``action`` ``inserted`` or ``updated``.
 
     ``incoming`` has one row per key. Its values replace the stored ones, nulls too, except that a
-    stored row keeps its ``created_at``.
+    stored row keeps its ``created_at``. With ``changes_only``, updates to no effect are left out.
     """
-    return (
-        with_stored(incoming, stored, key, ["created_at"])
-        .withColumn("created_at", F.expr("if(is_stored, stored_created_at, created_at)"))
-        .selectExpr(*incoming.columns, "if(is_stored, 'updated', 'inserted') AS action")
-    )
+    values = [name for name in incoming.columns if name not in key]
+    rows = with_stored(incoming, stored, key, values)
+    rows = rows.withColumn("created_at", F.expr("if(is_stored, stored_created_at, created_at)"))
+    if changes_only:
+        rows = rows.where(" OR ".join(f"NOT {name} <=> stored_{name}" for name in values))
+    return rows.selectExpr(*incoming.columns, "if(is_stored, 'updated', 'inserted') AS action")
 
 
 def price_points(bars: DataFrame, arrival: str) -> DataFrame:

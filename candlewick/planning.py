@@ -3,7 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from candlewick.tuning import NARROWING_RATIO, SMALL_INPUT_BYTES
+from candlewick.tuning import NARROWING_RATIO, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
 
 PARSE_BYTES_PER_TASK = 192 << 10
 
@@ -27,6 +27,12 @@ def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     return input_bytes(table) >= NARROWING_RATIO.of(table) * batch_bytes
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give work that weighs much more than the bytes of ``rows`` suggest."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if is_small(rows) else max(cores, SHUFFLE_PARTITIONS.of(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Divide a small input among the cores ahead of costly parsing; large ones already are."""
     if rows.isStreaming or not is_small(rows):

@@ -52,6 +52,7 @@ class Database:
     def append(self, rows: DataFrame, table: str, text_keys: Sequence[str] = ()) -> None:
         """Append ``rows`` in bulk, creating the table if it is absent.
 
+        Each task commits its rows in one transaction, so a task that fails leaves none behind.
         ``text_keys`` are never-null text columns that will be filtered on; they get a bounded type
         because not every database can compare its unbounded one.
         """
