@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from candlewick.jobs import dashboard
 from candlewick.jobs.publish import PUBLISHED_FEED, publish_cycle
 from candlewick.jobs.report import run_report
-from candlewick.operators import vendor
+from candlewick.operators import daily, vendor
+from candlewick.operators.views import VIEW_INDICATORS, register_views
 from candlewick.plans.catalog import all_queries
 from candlewick.schemas import MINUTE_BAR
 from candlewick.session import create_session
+from candlewick.sources.csv_files import write_csv
 from candlewick.sources.database import Database
 from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_table
@@ -24,6 +26,10 @@ from candlewick.streaming.consumer import BarConsumer, DatabaseLander, MessageLa
 from candlewick.streaming.job import StreamJob
 from candlewick.streaming.minutes import TickFeed
 
+_DATA_HELP = "the folder of input tables"
+_TOPIC_HELP = "a folder, or kafka://host:port/name"
+_EVERY_HELP = "keep running at an interval like '60 seconds' (default: stop when caught up)"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -40,12 +46,18 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    rows = all_queries()[options.name](create_session(), options.data_dir)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
+    """Run a ready-made query."""
+    _deliver(all_queries()[options.name](create_session(), options.data_dir), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL over a store's tables and over the report's views of the daily bars."""
+    spark = create_session()
+    if options.store:
+        BarStore(spark, options.store).register_views()
+    if options.data_dir:
+        register_views(daily.enrich(read_table(spark, options.data_dir, "daily_bars")))
+    _deliver(spark.sql(options.text), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -97,6 +109,15 @@ def _dashboard(options: argparse.Namespace) -> None:
     dashboard.refresh(processed, options.report_csv, options.output)["overview"].show()
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output is None:
+        rows.show(truncate=False)
+    elif options.format == "csv":
+        write_csv(rows, options.output)
+    else:
+        rows.write.parquet(options.output)
+
+
 def _vendor_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if options.tickers is None:
         watchlists = read_table(spark, options.data_dir, "watchlists")
@@ -114,62 +135,72 @@ def _consume(job: StreamJob, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("candlewick", description="Price bar analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    topic_help = "a folder, or kafka://host:port/name"
-    every_help = "keep running at an interval like '60 seconds' (default: stop when caught up)"
 
-    def command(run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    def on_tables(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--data-dir", required=True, help="the folder of input tables")
-        return added
-
-    def on_vendor_bars(added: argparse.ArgumentParser, days: int) -> argparse.ArgumentParser:
-        today = dt.datetime.now(dt.UTC).date()
-        added.add_argument("--tickers", help="comma-separated (default: those of all watchlists)")
-        added.add_argument("--lookback-days", type=int, default=days)
-        added.add_argument("--as-of", type=dt.date.fromisoformat, default=today)
-        return on_tables(added)
-
-    def on_topic(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--topic", required=True, help=topic_help)
-        added.add_argument("--from-latest", action="store_true", help="skip the backlog at first")
-        added.add_argument("--every", help=every_help)
-        return added
+    command("list", _list)
 
-    command(_list)
-
-    query = on_tables(command(_query))
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="a new folder for the result")
-
-    report = on_vendor_bars(command(_report), vendor.REPORT_LOOKBACK_DAYS)
-    report.add_argument("--output", required=True)
-
-    publish = on_vendor_bars(command(_publish), vendor.PUBLISH_LOOKBACK_DAYS)
-    publish.add_argument("--topic", required=True, help=topic_help)
+    query.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    _add_result_options(query)
+
+    sql = command("sql", _sql)
+    sql.add_argument("text")
+    sql.add_argument("--store", help="gives the views raw, processed, points and audit")
+    sql.add_argument("--data-dir", help=f"gives the views {', '.join(VIEW_INDICATORS)}")
+    _add_result_options(sql)
+
+    report = command("report", _report)
+    _add_vendor_options(report, vendor.REPORT_LOOKBACK_DAYS)
+    report.add_argument("--output", required=True, help="a new folder or an earlier report")
+
+    publish = command("publish", _publish)
+    _add_vendor_options(publish, vendor.PUBLISH_LOOKBACK_DAYS)
+    publish.add_argument("--topic", required=True, help=_TOPIC_HELP)
     publish.add_argument("--feed", type=int, default=PUBLISHED_FEED, help="the feed rank to send")
 
-    ingest = on_topic(command(_ingest))
+    ingest = command("ingest", _ingest)
+    _add_consumer_options(ingest)
     ingest.add_argument("--store", required=True, help="the folder of the tables and checkpoint")
     ingest.add_argument("--seed-from", help="a folder of input tables to start a new store from")
 
-    land = on_topic(command(_land))
+    land = command("land", _land)
+    _add_consumer_options(land)
     land.add_argument("--folder", required=True, help="the folder of the table and checkpoint")
     land.add_argument("--jdbc-url", help="land in this database instead")
     land.add_argument("--table", default="landed_messages", help="the table in that database")
 
-    ticks = command(_ticks)
+    ticks = command("ticks", _ticks)
     ticks.add_argument("--minutes", required=True, help="the folder that Parquet files arrive in")
-    ticks.add_argument("--topic", required=True, help=topic_help)
+    ticks.add_argument("--topic", required=True, help=_TOPIC_HELP)
     ticks.add_argument("--folder", required=True, help="the folder of the state and checkpoint")
-    ticks.add_argument("--every", help=every_help)
+    ticks.add_argument("--every", help=_EVERY_HELP)
 
-    board = command(_dashboard)
-    board.add_argument("--store", required=True)
+    board = command("dashboard", _dashboard)
+    board.add_argument("--store", required=True, help="the folder that ingest writes")
     board.add_argument("--report-csv", required=True, help="the report's enriched CSV export")
-    board.add_argument("--output", required=True)
+    board.add_argument("--output", required=True, help="the folder of the numbered refreshes")
     return parser
+
+
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for all rows (default: show the first)")
+    command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+
+def _add_vendor_options(command: argparse.ArgumentParser, lookback_days: int) -> None:
+    today = dt.datetime.now(dt.UTC).date()
+    command.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    command.add_argument("--tickers", help="comma-separated (default: those of all watchlists)")
+    command.add_argument("--lookback-days", type=int, default=lookback_days)
+    command.add_argument("--as-of", type=dt.date.fromisoformat, default=today, help="yyyy-mm-dd")
+
+
+def _add_consumer_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    command.add_argument("--from-latest", action="store_true", help="skip the backlog at first")
+    command.add_argument("--every", help=_EVERY_HELP)

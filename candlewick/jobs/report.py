@@ -91,10 +91,10 @@ class GrowingReport:
 
 
 def _claim(spark: SparkSession, output: str) -> None:
-    names = Folder(spark, output).names()
-    if names and _REPORT_MARK not in names:
+    folder = Folder(spark, output)
+    if folder.names() and not folder.holds(_REPORT_MARK):
         raise FileExistsError(f"{output} is neither empty nor an earlier report")
-    Folder(spark, f"{output}/{_REPORT_MARK}").create()
+    folder.mark(_REPORT_MARK)
 
 
 def _write_by_ticker(enriched: DataFrame, path: str) -> None:

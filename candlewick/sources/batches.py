@@ -34,7 +34,7 @@ class _Part(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table. It need not exist before its first batch."""
+    """An append-only table with a single writer. It need not exist before its first batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark

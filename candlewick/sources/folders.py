@@ -30,6 +30,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def mark(self, name: str) -> None:
+        """Leave an empty entry, whose name is all that it says."""
+        self._files.mkdirs(self._child(name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry. An existing entry is never replaced."""
         if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):

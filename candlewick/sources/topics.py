@@ -32,7 +32,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder with one numbered segment of Parquet files per call of :meth:`publish`.
 
-    It carries messages by default, or decoded rows of any other ``schema``.
+    It has one publisher, and carries messages or decoded rows of any other ``schema``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
@@ -68,7 +68,7 @@ class FolderTopic:
         """
         state = Folder(self.spark, state_folder)
         if not state.numbers("first_segment="):
-            Folder(self.spark, f"{state_folder}/first_segment={self.end()}").create()
+            state.mark(f"first_segment={self.end()}")
         return self.subscribe().where(f"segment >= {min(state.numbers('first_segment='))}")
 
 

@@ -113,6 +113,10 @@ def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir, capsys)
     assert snapshot.items() >= {"close": 5, "daily_return_pct": 25, "data_source": "live"}.items()
     assert panel(panels, "recent_trends", refresh=2).num_rows == 3
 
+    question = "SELECT ticker, status, count(*) AS n FROM audit GROUP BY ticker, status"
+    main(["sql", question, f"--store={store}", f"--output={tmp_path / 'answer'}", "--format=csv"])
+    assert csv_rows(tmp_path / "answer") == [{"ticker": "007", "status": "SUCCESS", "n": "3"}]
+
 
 def test_ticks_follow_a_folder(spark, tmp_path):
     (tmp_path / "minutes").mkdir()

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -201,6 +202,14 @@ def test_a_running_job_picks_up_messages_as_they_come(spark, tmp_path):
     assert tuples(job.result().select("msg_id")) == [(1,), (2,)]
 
 
+def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.MessageLander)
+    feed.deliver(message(0, 0, 1.0))
+    shutil.rmtree(feed.checkpoint)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        feed.deliver(message(1, 0, 1.0))
+
+
 def test_a_repeated_batch_lands_in_the_database_once(spark, tmp_path):
     database = Database.embedded(spark)
 
