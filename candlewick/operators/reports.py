@@ -119,8 +119,9 @@ def recent_returns(enriched: DataFrame, count: int = 10) -> DataFrame:
 
 
 def volume_totals(bars: DataFrame) -> DataFrame:
-    """Per ticker, the exact ``volume_sum`` and the ``volume_count`` of its known volumes."""
-    return bars.groupBy("ticker").agg(*_volume_totals())
+    """Per ticker, the exact ``volume_sum`` and ``volume_count``, and their ``volume_mean``."""
+    totals = bars.groupBy("ticker").agg(*_volume_totals())
+    return totals.withColumn("volume_mean", F.expr("try_divide(double(volume_sum), volume_count)"))
 
 
 def ratio_to_mean_volume() -> Column:
@@ -128,7 +129,7 @@ def ratio_to_mean_volume() -> Column:
 
     Doubles settle all rows but those next to a tie, which take the slow decimal route.
     """
-    hundredths = F.expr("try_divide(100D * volume * volume_count, CAST(volume_sum AS DOUBLE))")
+    hundredths = F.expr("try_divide(100D * volume, volume_mean)")
     nearest = F.rint(hundredths)
     is_clear = F.abs(hundredths - nearest) < 0.5 - F.abs(hundredths) * 1e-14
     exact = divide_half_away(

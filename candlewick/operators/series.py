@@ -125,9 +125,8 @@ class Series:
         """Join ``rows`` with ``facts``, one row per key, each block meeting a copy of its own."""
         if self.cuts is None:
             return rows.join(facts, self.key, how)
-        numbers = F.expr("if(_cuts IS NULL, array(0), sequence(1, size(_cuts) + 1))")
-        copies = facts.join(F.broadcast(self.cuts), self.key, "left")
-        copies = copies.withColumn(_BLOCK, F.explode(numbers)).drop("_cuts")
+        copies = facts.join(F.broadcast(self._numbered_blocks()), self.key, "left")
+        copies = copies.fillna(0, [_BLOCK])
         joined = self._with_blocks(rows).join(copies, [self.key, _BLOCK], how)
         return joined.drop(_BLOCK, _LAST_BLOCK)
 
@@ -145,6 +144,10 @@ class Series:
         padded = blocks.withColumn("_lead_in", F.lit(False)).unionByName(lead_in)
         return compute(padded, self.window()).where("NOT _lead_in").drop("_lead_in")
 
+    def _numbered_blocks(self) -> DataFrame:
+        """One row per block of every cut series."""
+        return self.cuts.selectExpr(self.key, f"explode(sequence(1, size(_cuts) + 1)) AS {_BLOCK}")
+
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Find each row's block by a binary search of its key's cuts, one projection per step."""
         found = rows.join(F.broadcast(self.cuts), self.key, "left").withColumns(
@@ -155,11 +158,14 @@ class Series:
             found = found.withColumn(
                 "_passed", F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _passed)")
             )
-        return found.select(
+        placed = found.select(
             *rows.columns,
             F.expr(f"if(_cuts IS NULL, 0, _passed + 1) AS {_BLOCK}"),
             F.expr(f"array_size(_cuts) + 1 AS {_LAST_BLOCK}"),
         )
+        # The optimizer traces a join key back by expanding it, which would triple the expression at
+        # every step of the search. It does not look through a generator.
+        return placed.withColumn(_BLOCK, F.explode_outer(F.array(_BLOCK)))
 
     def _lead_in(self, blocks: DataFrame, reach: int, kinds: Sequence[Column]) -> DataFrame:
         """Copies of each block's last rows, one for every later block that looks back on them."""
@@ -169,6 +175,7 @@ class Series:
             [F.desc(column) for column in self.order],
             reach,
         )
+        # A row is looked back on up to the block that holds the row ``reach`` places after it.
         along_tails = Window.partitionBy(self.key, *kinds).orderBy(*self.order)
         needed_until = F.coalesce(F.lead(_BLOCK, reach).over(along_tails), _LAST_BLOCK)
         return (
@@ -190,11 +197,15 @@ class Series:
         if self.cuts is None:
             return rows.withColumn(name, so_far)
         blocks = self._with_blocks(rows)
-        earlier = all_before(Window.partitionBy(self.key).orderBy(_BLOCK))
-        carried = (
-            blocks.where(f"{_LAST_BLOCK} IS NOT NULL")
+        totals = (
+            blocks.where(F.isnotnull(_LAST_BLOCK) & F.isnotnull(value))
             .groupBy(self.key, _BLOCK)
             .agg(aggregate(value).alias("_total"))
+        )
+        earlier = all_before(Window.partitionBy(self.key).orderBy(_BLOCK))
+        carried = (
+            self._numbered_blocks()
+            .join(totals, [self.key, _BLOCK], "left")
             .select(self.key, _BLOCK, aggregate("_total").over(earlier).alias("_carried"))
         )
         return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from candlewick.tuning import NARROWING_RATIO, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
 
 PARSE_BYTES_PER_TASK = 192 << 10
+STORED_BYTES_PER_ROW = 24
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -23,8 +24,11 @@ def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     """Whether ``table`` is so much larger than ``batch`` that it pays to cut it down first."""
     if is_small(table):
         return False
-    batch_bytes = _estimated_bytes(_optimized_plan(batch))
-    return input_bytes(table) >= NARROWING_RATIO.of(table) * batch_bytes
+    table_bytes, batch_bytes = input_bytes(table), _estimated_bytes(_optimized_plan(batch))
+    if batch_bytes > table_bytes:
+        # Of a source that tells no size, such as Kafka, the optimizer assumes the worst.
+        batch_bytes = batch.count() * STORED_BYTES_PER_ROW
+    return table_bytes >= NARROWING_RATIO.of(table) * batch_bytes
 
 
 def task_count(rows: DataFrame) -> int:

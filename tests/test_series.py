@@ -12,6 +12,7 @@ from candlewick.operators.frames import all_so_far, last_rows
 from candlewick.operators.lookup import having_keys, look_up
 from candlewick.operators.ranking import numbered
 from candlewick.operators.series import Series
+from candlewick.planning import dwarfs
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
@@ -107,6 +108,16 @@ def test_no_window_holds_much_more_than_a_block(spark, rows):
     assert [key for key, _ in tuples(series.cuts)] == ["hot"]
 
 
+def test_joins_are_planned_promptly_with_as_many_cuts_as_a_huge_table_has(spark):
+    rows = spark.range(90_000).selectExpr("string(id div 89000) AS key", "id")
+    with settings(spark, {**AS_IF_HUGE, tuning.BLOCK_ROWS.name: "1"}):
+        series = Series.of(rows, "key", ["id"])
+        joined = series.join(rows, rows.groupBy("key").count())
+        counted = series.running_sum(joined, "place", F.lit(1))
+        assert series.most_cuts == 89_000
+        assert tuples(counted.where("place = count").select("id")) == [(88_999,), (89_999,)]
+
+
 def test_small_inputs_are_not_cut(rows):
     assert Series.of(rows, "key", ["day", "id"]).cuts is None
 
@@ -136,6 +147,16 @@ def test_looking_up_scattered_keys_filters_the_scan_and_loses_none(spark, tmp_pa
     assert ("GreaterThanOrEqual(time" in physical_plan(same_day)) == bool(wanted_days)
 
 
+def test_a_batch_of_unknown_size_is_counted_before_a_table_is_cut_down_to_it(spark):
+    def of_unknown_size(count):
+        return spark.createDataFrame(spark.range(count).rdd, "id LONG")
+
+    with settings(spark, {tuning.SMALL_INPUT_BYTES.name: "0"}):
+        assert dwarfs(spark.range(10_000), of_unknown_size(10))
+        assert not dwarfs(spark.range(10_000), of_unknown_size(5_000))
+    assert not dwarfs(spark.range(10_000), spark.range(1))
+
+
 def test_numbering_runs_through_all_ranges_in_code_point_order(spark):
     names = [f"T{n}" for n in range(300)] + ["", " A", "a", "^X", "007", "Ö", "￿", "😀"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
