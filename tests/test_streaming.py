@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from candlewick.operators import stored
 from candlewick.plans import streams, streams_sql
 from candlewick.schemas import INPUT_TABLES, PROCESSED_BAR
+from candlewick.sources import batches
 from candlewick.sources.database import Database
 from candlewick.sources.topics import FolderTopic
 from candlewick.streaming import consumer, minutes, monitors, watchers
@@ -132,7 +133,8 @@ def test_a_history_that_outgrows_one_task_is_indexed_from_then_on(spark, tmp_pat
     ],
     ids=["ingest-1", "ingest-4", "late-4", "trends-4", "health-3"],
 )
-def test_batch_sizes_change_nothing(spark, query, sql, deliveries):
+def test_batch_sizes_and_folding_change_nothing(spark, monkeypatch, query, sql, deliveries):
+    monkeypatch.setattr(batches, "FOLD_WIDTH", 2)
     assert_same_rows(query(spark, dataset("sf0.001"), deliveries), run_sql(sql, dataset("sf0.001")))
 
 
