@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookup import salted_join
 from candlewick.workspace import materialize
 
 
@@ -12,26 +13,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of nodes. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). It contracts every component to a star
     in a polylogarithmic number of passes, however long its chains are, and never adds to the number
-    of edges. A hub's neighbours are reduced by partial aggregation, not gathered. Each pass is
-    written to the shared folder.
+    of edges. A hub's links are reduced by partial aggregation and salted in joins, so no task
+    holds them all. Each pass is written to the shared folder.
     """
     pairs = edges.toDF("a", "b").where("a != b")
     links = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"), "links")
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        for step in (_small_star, _large_star):
+            links = materialize(step(links), "links")
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its smaller end."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    moved = salted_join(links, least, "root", spread_by="node", how="left")
+    return moved.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = links.join(least, "node")
+    moved = salted_join(links, least, "node", spread_by="root")
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from candlewick.functions.times import SECONDS_PER_DAY, time_slot
 from candlewick.operators.series import Series
 from candlewick.planning import is_small
-from candlewick.tuning import BROADCAST_BYTES
+from candlewick.tuning import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize
 
 # What a row takes in a hash table beside its text: for itself, and for each number.
@@ -23,6 +23,9 @@ _ROW_BYTES = 32
 _COLUMN_BYTES = 16
 # A filter of more ranges than this would cost more per row than the skipping saves.
 _MAX_RANGES = 16
+# How many keys per shuffle partition may be salted, and the fewest rows worth a salt of their own.
+_HOT_KEYS = 4
+_ROWS_PER_SALT = 64
 
 
 def look_up(
@@ -41,11 +44,51 @@ def look_up_written(
 
     If it comes to a shuffle, the rows of a hot key are divided by ranges of ``spread_by``.
     """
-    if facts.agg(_memory_needed(facts)).first()[0] <= BROADCAST_BYTES.of(facts):
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
     return Series.of(rows, key, [spread_by]).join(rows, facts, how)
 
 
+def look_up_salted(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`look_up_written`, for rows without an order: hot keys are divided by hash."""
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), key, how)
+    return salted_join(rows, facts, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle-join ``rows`` with ``facts``, dividing hot keys by the hash of ``spread_by``.
+
+    Only the commonest keys, a few per shuffle partition, are broadcast and salted. Any other key
+    has fewer rows than they have, and so a fraction of one partition. ``sizes`` may give the keys
+    and their numbers of rows, to save counting them.
+    """
+    partitions = SHUFFLE_PARTITIONS.of(rows)
+    counted = (rows.groupBy(key).count() if sizes is None else sizes).toDF(key, "_rows")
+    hot = counted.where(F.col("_rows") > _ROWS_PER_SALT).orderBy(F.desc("_rows"), key)
+    salts = F.least(F.ceil(F.col("_rows") / _ROWS_PER_SALT), F.lit(_HOT_KEYS * partitions))
+    hot = F.broadcast(hot.limit(_HOT_KEYS * partitions).select(key, salts.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    facts = facts.join(hot, key, "left").withColumn("_salt", every_salt)
+    return rows.drop("_salts").join(facts.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows``, which should be written or cached, may be broadcast."""
+    return rows.agg(_memory_needed(rows)).first()[0] <= BROADCAST_BYTES.of(rows)
+
+
 def having_keys(
     rows: DataFrame, keys: DataFrame, key: Sequence[str], slot_seconds: int | None = None
 ) -> DataFrame:

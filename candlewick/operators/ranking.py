@@ -34,15 +34,17 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> D
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """All rows, numbered from 1 in ``place``. ``order`` must leave no ties.
+    """All rows, numbered from 1 in ``place``. Ties in ``order`` fall as they may.
 
     Rows are split into sorted ranges; a row's place is its place within its range plus the sizes
     of the ranges before it. The ranges are written down first because Spark draws them at random.
     """
-    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a partition.
+    within = F.monotonically_increasing_id() % (1 << 33) + 1
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "place": within})
     ranges = materialize(ranges, "ranges")
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{rows_before}L' for rows_before in starts)})[_range]")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.withColumn("place", start + within).drop("_range")
+    return ranges.withColumn("place", start + F.col("place")).drop("_range")

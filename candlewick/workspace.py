@@ -66,6 +66,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` a small result of large shuffles, and have Spark free their files.
+
+    They would otherwise hold on to the executors' disks until some later garbage collection.
+    """
+    release = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    settings = rows.sparkSession.conf
+    before = settings.get(release)
+    settings.set(release, "true")
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(release, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block that reads them several times."""
