@@ -5,7 +5,7 @@ from itertools import batched
 
 import numpy as np
 
-from candlewick.llm.arrays import changes, eight_bytes, equal_runs
+from candlewick.llm.arrays import changes, eight_bytes
 
 # So many bytes of a suffix and its position fit into one 64-bit sort key.
 _FIRST_BYTES = 5
@@ -21,7 +21,9 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     size = len(data)
     prefixes = eight_bytes(data)[:size].byteswap() >> (64 - 8 * _FIRST_BYTES)
-    keys, order = _sorted(prefixes)
+    # The length tells the end of the data from zero bytes.
+    lengths = np.minimum(np.arange(size, 0, -1, dtype=np.uint64), _FIRST_BYTES)
+    keys, order = _sorted(prefixes << 3 | lengths)
     # Ranks past the end are lower than all others and fall, so a shorter suffix comes first.
     ranks = np.concatenate([np.empty(size, np.uint32), np.arange(depth, dtype=np.uint32)[::-1]])
     places, suffixes, done = np.arange(size), order, _FIRST_BYTES
