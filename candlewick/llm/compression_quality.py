@@ -1,4 +1,9 @@
-"""A quality classifier that asks which of two Zstandard dictionaries compresses a text better."""
+"""A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
+
+The log odds of good text are a weighted difference of its two compressed sizes per byte. The
+weights are calibrated separately, because a text that only repeats itself shrinks to almost nothing
+under either dictionary, and its plain difference would say nothing.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.sampling import sample_per_label
-from candlewick.llm.texts import Texts, per_text
+from candlewick.llm.texts import Texts, per_text, whole_row
 from candlewick.workspace import materialize
 
 # Texts are compressed in passages of this size. In a longer one, the text's own earlier part would
@@ -18,17 +23,20 @@ from candlewick.workspace import materialize
 PASSAGE_SIZE = 1024
 FOLDS = 3
 _LEVEL = 3
-_MIN_PASSAGES_TO_TRAIN = 16
+# What a frame takes beside its content, which would otherwise dominate a very short text.
+_FRAME_BYTES = 9
+_MIN_TRAINING_BYTES = 1 << 16
 
 # The dictionary of bad text and that of good text.
 Dictionaries = tuple[bytes, bytes]
 
 
 class QualityModel(NamedTuple):
-    """Two dictionaries, and the logistic curve that turns their contrast into a probability."""
+    """Two dictionaries, and the logistic curve that turns their sizes into a probability."""
 
     dictionaries: Dictionaries
-    slope: float
+    bad_weight: float
+    good_weight: float
     intercept: float
 
 
@@ -70,26 +78,30 @@ def fit(
     scored = []
     for fold in range(FOLDS):
         unseen = examples.where(F.col("fold") == fold)
-        scored += unseen.select(contrast(dictionaries(fold)), "quality", "population").collect()
-    return QualityModel(dictionaries(None), *_calibrate(*np.reshape(sorted(scored), (-1, 3)).T))
+        sized = unseen.select(_ratios(dictionaries(fold)), "quality", "population")
+        scored += sized.select("ratios.*", "quality", "population").collect()
+    return QualityModel(dictionaries(None), *_calibrate(*np.reshape(sorted(scored), (-1, 4)).T))
 
 
 def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that each row's whole text is good.
 
-    Only the text counts, so repeated rows score alike. A null or empty text favours neither
-    dictionary and gets the score of a contrast of 0.
+    Only the text counts, so repeated rows score alike. A null or empty text counts as one that
+    compresses to nothing.
     """
-    log_odds = contrast(model.dictionaries) * model.slope + model.intercept
-    return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    bad, good = F.col("ratios.bad"), F.col("ratios.good")
+    log_odds = model.bad_weight * bad - model.good_weight * good + model.intercept
+    sized = docs.drop("score").select(whole_row(), _ratios(model.dictionaries))
+    return sized.select("row.*", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
-def contrast(dictionaries: Dictionaries) -> Column:
-    """(bad - good) / (bad + good) of the sizes to which the two dictionaries compress ``text``."""
-    return per_text(partial(_contrasts, dictionaries=dictionaries), "contrast DOUBLE")["contrast"]
+def _ratios(dictionaries: Dictionaries) -> Column:
+    """The compressed bytes per byte of ``text`` under the ``bad`` and the ``good`` dictionary."""
+    compress = partial(_compress, dictionaries=dictionaries)
+    return per_text(compress, "bad DOUBLE, good DOUBLE").alias("ratios")
 
 
-def _contrasts(texts: Texts, dictionaries: Dictionaries) -> dict[str, np.ndarray]:
+def _compress(texts: Texts, dictionaries: Dictionaries) -> dict[str, np.ndarray]:
     view = memoryview(texts.data)
     bounds = list(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()))
 
@@ -100,39 +112,39 @@ def _contrasts(texts: Texts, dictionaries: Dictionaries) -> dict[str, np.ndarray
         for number, (start, end) in enumerate(bounds):
             cuts = range(start, end, PASSAGE_SIZE)
             totals[number] = sum(len(compress(view[a : min(a + PASSAGE_SIZE, end)])) for a in cuts)
-        return totals
+        return totals - _FRAME_BYTES * np.ceil(texts.lengths / PASSAGE_SIZE)
 
-    bad, good = map(sizes, dictionaries)
-    return {"contrast": (bad - good) / np.maximum(bad + good, 1)}
+    bad, good = (sizes(dictionary) / np.maximum(texts.lengths, 1) for dictionary in dictionaries)
+    return {"bad": bad, "good": good}
 
 
 def _dictionary(passages: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the passages themselves if they are too few to train on."""
-    if sum(map(len, passages)) < _MIN_PASSAGES_TO_TRAIN * 4 * PASSAGE_SIZE:
+    if sum(map(len, passages)) < _MIN_TRAINING_BYTES:
         return b"".join(passages)[:size]
     return zstandard.train_dictionary(size, passages, k=64, d=6, level=_LEVEL).as_bytes()
 
 
 def _calibrate(
-    contrasts: np.ndarray, labels: np.ndarray, populations: np.ndarray
-) -> tuple[float, float]:
-    """The slope and intercept of Platt's scaling, whose softened targets keep the slope finite."""
+    bad_ratios: np.ndarray, good_ratios: np.ndarray, labels: np.ndarray, populations: np.ndarray
+) -> list[float]:
+    """The weights and intercept by Platt's scaling, whose softened targets keep them finite."""
     good = labels == 1
     class_sizes = np.where(good, good.sum(), (~good).sum())
     if good.all() or not good.any():
-        return 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
+        return [0.0, 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1)))]
     targets = np.where(good, class_sizes + 1, 1) / (class_sizes + 2)
     weights = populations / class_sizes
-    inputs = np.column_stack([contrasts, np.ones(len(labels))])
+    inputs = np.column_stack([bad_ratios, -good_ratios, np.ones(len(labels))])
 
     def loss(curve: np.ndarray) -> float:
         log_odds = inputs @ curve
         return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
 
-    curve = np.zeros(2)
+    curve = np.zeros(3)
     for _ in range(50):
         chances = (1 + np.tanh(inputs @ curve / 2)) / 2
         curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs
         step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - chances))
         curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1])
+    return curve.tolist()
