@@ -18,6 +18,8 @@ from candlewick.llm.texts import whole_row
 from candlewick.operators.ranking import numbered
 from candlewick.workspace import materialize
 
+Pattern = tuple[list[int], int]
+
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and the ``offset`` within that sequence to every piece.
@@ -68,24 +70,28 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
+def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Lists of lengths that share a sequence, each with the number of such sequences.
 
     The longest piece left opens a sequence. If one, two or three pieces in stock fill its gap
     exactly, they close it. Otherwise the piece that fits best goes in, and the rest of the gap is
     looked up again. A pattern is repeated until it runs short of some length, so there are only a
     few patterns per length.
+
+    Where short pieces are scarce, it pays not to spend several on a gap that one piece nearly
+    fills. So the plan is made with and without that thrift, and the shorter one is taken.
     """
+    plans = [list(_patterns(histogram, capacity, slack)) for slack in (0, capacity // 300)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _patterns(histogram: Mapping[int, int], capacity: int, slack: int) -> Iterator[Pattern]:
     stock = _Stock(histogram, capacity)
     while longest := stock.best_fit(capacity, []):
         pattern = [longest]
-        while gap := capacity - sum(pattern):
-            if complement := stock.complement(gap, pattern):
-                pattern += complement
-            elif best := stock.best_fit(gap, pattern):
-                pattern.append(best)
-            else:
-                break
+        while best := stock.best_fit(gap := capacity - sum(pattern), pattern):
+            complement = stock.complement(gap, pattern) if gap - best > slack else None
+            pattern += complement or [best]
         yield pattern, stock.consume(pattern)
 
 
