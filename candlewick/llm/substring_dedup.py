@@ -213,7 +213,8 @@ def _search_shard(passages: pa.Table, job: _Job) -> pa.Table:
     starts = order[unsettled]
     windows = np.lib.stride_tricks.sliding_window_view(texts.data, job.length)[starts]
     by_content = mix(windows @ mix(np.arange(job.length)))
-    windows = pa.Array.from_buffers(pa.binary(job.length), len(starts), [None, pa.py_buffer(windows)])
+    buffers = [None, pa.py_buffer(windows)]
+    windows = pa.Array.from_buffers(pa.binary(job.length), len(starts), buffers)
     runs = Spans(owners[unsettled], starts, starts + 1)
     return pa.concat_tables(
         [findings(anywhere, None, removed), findings(by_content, windows.cast(pa.binary()), runs)]
@@ -250,6 +251,7 @@ def _cut_out(home: pa.Table, removed: pa.Table) -> pa.Table:
     covered = np.cumsum(depth[:-1], dtype=np.int32) > 0
     spans = texts.runs(covered)
     shift = texts.offsets[spans.text]
+    bounds = as_structs(start=spans.start - shift, end=spans.end - shift)
     counts = texts.tally(spans.text)
     offsets = texts.offsets - offsets_of(spans.end - spans.start)[offsets_of(counts)]
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[~covered])]
@@ -258,7 +260,7 @@ def _cut_out(home: pa.Table, removed: pa.Table) -> pa.Table:
         {
             "doc_id": home["doc_id"],
             "n_bytes": texts.lengths,
-            "removed": as_lists(as_structs(start=spans.start - shift, end=spans.end - shift), counts),
+            "removed": as_lists(bounds, counts),
             "kept": kept.cast(pa.binary()),
         }
     )
