@@ -1,6 +1,5 @@
 """Patterns that depend on a ticker's whole history: runs, crossings, drawdowns and smoothing."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import to_ticks
 from candlewick.operators import daily, stored
-from candlewick.operators.frames import all_so_far
 from candlewick.operators.lookup import look_up_written
+from candlewick.operators.recurrence import Step
 from candlewick.workspace import materialize
 
 EMA_SPANS = (7, 30)
-# With this weight, the highest storable close adds less to the lowest than a double can register.
-_VANISHING_WEIGHT = 1e-28
+STRENGTH_ROWS = 14
 
 
 def trend_streaks(bars: DataFrame) -> DataFrame:
@@ -90,38 +88,48 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """Add ``ema_<span>``, which gives each new close the weight ``2 / (span + 1)``; spans exceed 1.
 
-    An average starts at the ticker's first close, and a bar without a close repeats it. With decay
-    ``d``, the recurrence unrolls to ``d**n`` times a running sum of ``weight * close / d**i``.
-    To keep those powers within a double, the sum starts anew after each *stretch* of closes and
-    takes over the value at which the stretch before ended. A stretch is so long that whatever
-    precedes it has decayed beyond the precision of a double.
+    An average starts at the ticker's first close, and a bar without a close repeats it.
     """
     series = stored.stored_series(bars)
-    decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    stretches = {name: math.ceil(math.log(_VANISHING_WEIGHT, d)) for name, d in decays.items()}
-
-    def smooth(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        so_far, in_stretch = all_so_far(window), all_so_far(series.window("_stretch"))
-        sums = rows.withColumn("_value", F.col("close").cast("double")).withColumns(
-            {
-                "_index": F.count("_value").over(so_far) - 1,
-                "_least": F.min("_value").over(so_far),
-                "_most": F.max("_value").over(so_far),
-            }
-        )
-        for name, decay in decays.items():
-            length = stretches[name]
-            power = F.expr(f"pow({decay}D, _index % {length} + 1)")
-            term = F.expr(f"if(_index = 0, 1, {1 - decay}D) * _value") / power
-            at_end = F.expr(f"if(_index % {length} = {length - 1}, {name}, NULL)")
-            taken_over = F.coalesce(F.last(at_end, ignorenulls=True).over(so_far), F.lit(0.0))
-            sums = (
-                sums.withColumn("_stretch", F.expr(f"_index div {length}"))
-                .withColumn(name, F.sum(term).over(in_stretch) * power)
-                .withColumn(name, F.col(name) + taken_over * power)
-                # Rounding must not carry an average beyond the closes that it is made of.
-                .withColumn(name, F.least(F.greatest(name, "_least"), "_most"))
-            )
-        return sums.select(*rows.columns, *decays)
-
-    return series.rolling(bars, smooth, max(stretches.values()), [stored.has_close()])
+    close = F.col("close").cast("double")
+    counted = series.running(
+        bars,
+        sums={"_closes": stored.has_close().cast("int")},
+        maxima={"_most": close, "_negated_least": -close},
+    )
+    steps = {}
+    for span in spans:
+        weight = F.when(close.isNull(), 0).when(F.col("_closes") == 1, 1).otherwise(2 / (span + 1))
+        steps[f"ema_{span}"] = Step(1 - weight, weight * F.zeroifnull(close))
+    # Rounding must not carry an average beyond the closes that it is made of.
+    bounded = {name: F.least(F.greatest(name, -F.col("_negated_least")), "_most") for name in steps}
+    shown = [F.when(F.col("_closes") > 0, value).alias(name) for name, value in bounded.items()]
+    return series.recurrences(counted, steps).select(*bars.columns, *shown)
+
+
+def strength_and_range(bars: DataFrame, rows: int = STRENGTH_ROWS) -> DataFrame:
+    """The relative strength index and average true range of each bar with high, low and close.
+
+    Gain, loss and true range against the previous close are smoothed as Wilder does: by the mean of
+    the first ``rows`` values, to which each later one adds with the weight ``1 / rows``.
+    """
+    whole = bars.select("ticker", "date_time", "high", "low", "close").dropna()
+    series = stored.stored_series(whole)
+    paired = series.rolling(
+        whole, lambda own, window: own.withColumn("_last", F.lag("close").over(window)), reach=1
+    )
+    counted = series.running_sum(paired, "_moves", F.isnotnull("_last").cast("int"))
+    measures = {
+        "_gain": "greatest(close - _last, 0)",
+        "_loss": "greatest(_last - close, 0)",
+        "_range": "if(_last IS NULL, 0, greatest(high, low, _last) - least(high, low, _last))",
+    }
+    decay = F.when(F.col("_moves") > rows, (rows - 1) / rows).otherwise(1)
+    steps = {name: Step(decay, F.expr(f"double({size})") / rows) for name, size in measures.items()}
+    return series.recurrences(counted, steps).selectExpr(
+        "ticker",
+        "date_time",
+        "close",
+        f"if(_moves < {rows:d}, NULL, 100 * try_divide(_gain, _gain + _loss)) AS rsi_{rows:d}",
+        f"if(_moves < {rows:d}, NULL, _range) AS atr_{rows:d}",
+    )

@@ -10,7 +10,7 @@ window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.frames import all_before, all_so_far
 from candlewick.operators.ranking import top_per_group
+from candlewick.operators.recurrence import Step, scan
 from candlewick.planning import is_small
 from candlewick.tuning import BLOCK_ROWS, SHUFFLE_PARTITIONS
 
@@ -115,11 +116,69 @@ class Series:
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the greatest non-null ``value`` up to and including each row."""
-        return self._running(rows, name, F.max, value, F.greatest)
+        return self.running(rows, sums={}, maxima={name: value})
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the sum of ``value`` up to and including each row."""
-        return self._running(rows, name, F.sum, value, lambda a, b: F.coalesce(a + b, a, b))
+        return self.running(rows, sums={name: value}, maxima={})
+
+    def running(
+        self, rows: DataFrame, sums: Mapping[str, Column], maxima: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add several running sums and maxima in one pass."""
+        values = {**sums, **maxima}
+
+        def total(name: str, value: Column | str) -> Column:
+            return F.sum(value) if name in sums else F.max(value)
+
+        def combined(name: str) -> Column:
+            own, earlier = F.col(name), F.col(f"_carried_{name}")
+            both = own + earlier if name in sums else F.greatest(own, earlier)
+            return F.coalesce(both, own, earlier).alias(name)
+
+        frame = all_so_far(self.window())
+        so_far = {name: total(name, value).over(frame) for name, value in values.items()}
+        if self.cuts is None:
+            return rows.withColumns(so_far)
+        blocks = self._with_blocks(rows)
+        totals = (
+            blocks.where(F.isnotnull(_LAST_BLOCK))
+            .groupBy(*self._groups)
+            .agg(*[total(name, value).alias(name) for name, value in values.items()])
+        )
+        before = all_before(Window.partitionBy(self.key).orderBy(_BLOCK))
+        carried = [total(name, name).over(before).alias(f"_carried_{name}") for name in values]
+        return (
+            blocks.withColumns(so_far)
+            .join(F.broadcast(totals.select(*self._groups, *carried)), self._groups, "left")
+            .select(*rows.columns, *map(combined, values))
+        )
+
+    def recurrences(self, rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+        """Add a column per linear recurrence, run through each whole series from 0.
+
+        A block as a whole is one step again. Running the recurrence over those steps gives every
+        block the value that it starts from.
+        """
+        if self.cuts is None:
+            return scan(rows, self._groups, self.order, steps)
+        blocks = self._with_blocks(rows)
+        from_zero = scan(blocks.where(F.isnotnull(_LAST_BLOCK)), self._groups, self.order, steps)
+        wholes = from_zero.groupBy(*self._groups).agg(
+            *[F.product(step.factor).alias(f"_decay_{name}") for name, step in steps.items()],
+            *[F.max_by(name, F.struct(*self.order)).alias(f"_gain_{name}") for name in steps],
+        )
+        leaps = {name: Step(F.col(f"_decay_{name}"), F.col(f"_gain_{name}")) for name in steps}
+        by_block = Window.partitionBy(self.key).orderBy(_BLOCK)
+        entries = [F.lag(name, 1, 0.0).over(by_block).alias(f"_entry_{name}") for name in steps]
+        starts = scan(wholes, [self.key], [_BLOCK], leaps).select(*self._groups, *entries)
+        is_first = F.row_number().over(self.window()) == 1
+        entered = {}
+        for name, (factor, term) in steps.items():
+            entry = F.zeroifnull(F.when(is_first, F.col(f"_entry_{name}")))
+            entered[name] = Step(factor, factor * entry + term)
+        started = blocks.join(F.broadcast(starts), self._groups, "left")
+        return scan(started, self._groups, self.order, entered).select(*rows.columns, *steps)
 
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with ``facts``, one row per key, each block meeting a copy of its own."""
@@ -185,35 +244,6 @@ class Series:
             .drop("_until")
         )
 
-    def _running(
-        self,
-        rows: DataFrame,
-        name: str,
-        aggregate: Callable[[Column | str], Column],
-        value: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        so_far = aggregate(value).over(all_so_far(self.window()))
-        if self.cuts is None:
-            return rows.withColumn(name, so_far)
-        blocks = self._with_blocks(rows)
-        totals = (
-            blocks.where(F.isnotnull(_LAST_BLOCK) & F.isnotnull(value))
-            .groupBy(self.key, _BLOCK)
-            .agg(aggregate(value).alias("_total"))
-        )
-        earlier = all_before(Window.partitionBy(self.key).orderBy(_BLOCK))
-        carried = (
-            self._numbered_blocks()
-            .join(totals, [self.key, _BLOCK], "left")
-            .select(self.key, _BLOCK, aggregate("_total").over(earlier).alias("_carried"))
-        )
-        return (
-            blocks.withColumn(name, so_far)
-            .join(F.broadcast(carried), [self.key, _BLOCK], "left")
-            .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
-        )
-
 
 def _merge_runs(
     pieces: DataFrame, groups: Sequence[str], window: WindowSpec, label: str, shown: Sequence[str]
