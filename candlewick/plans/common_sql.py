@@ -146,7 +146,8 @@ CHECKED_MESSAGES = f"""
     decoded AS (
         SELECT *, body ->> 'ticker' AS ticker, body ->> 'date_time' AS time_text,
                {each_price(f"CASE WHEN {_IS_NUMBER} THEN (body ->> '@')::DOUBLE END AS @")},
-               CASE WHEN json_type(body, '$.volume') IN ('UBIGINT', 'BIGINT')
+               CASE WHEN json_type(body, '$.volume') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                     AND try_cast(body ->> 'volume' AS DOUBLE) % 1 = 0
                     THEN try_cast(body ->> 'volume' AS BIGINT) END AS volume,
                body ->> 'source' AS source
         FROM (
