@@ -6,12 +6,13 @@ so one model serves the whole market. A bar's features use nothing later than th
 
 import datetime as dt
 import logging
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ BAD_PRINT_PCT = 40.0
 MOVE_FRAMES = (VOLATILITY_ROWS, 20, 60)
 # Added to moves before taking logarithms or dividing, since some tickers never move.
 _LEAST_MOVE_PCT = 0.01
+# The error in the logarithm of a volatility beyond which the loss grows only linearly.
+_HUBER_RESIDUAL = 0.5
+_REWEIGHTINGS = 2
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,8 @@ def future_volatility(bars: DataFrame, test_from: dt.date) -> Backtest:
     """Forecast each ticker's volatility seven bars on; the scores are median absolute errors.
 
     Its logarithm is regressed on those of the ticker's usual moves over a short, a medium and a
-    long frame. Weeks that hold a bad print are not learned from.
+    long frame. Every earlier row is learned from, under Huber's loss, so that a week with a bad
+    print weighs little.
     """
 
     def with_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -106,12 +111,11 @@ def future_volatility(bars: DataFrame, test_from: dt.date) -> Backtest:
     train, test = _examples(
         bars, with_features, "volatility_7d", "future_volatility", VOLATILITY_ROWS, test_from
     )
-    train = train.where(F.col("future_volatility") < BAD_PRINT_PCT / 2)
     if train.isEmpty():
         test = test.withColumn("predicted_volatility", F.col("volatility_7d"))
     else:
-        train = train.withColumn("label", F.log(F.col("future_volatility") + _LEAST_MOVE_PCT))
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(train)
+        finite = F.least("future_volatility", F.lit(sys.float_info.max))
+        model = _huber_regression(train.withColumn("label", F.log(finite + _LEAST_MOVE_PCT)))
         forecast = F.greatest(F.exp("prediction") - _LEAST_MOVE_PCT, F.lit(0.0))
         test = model.transform(test).withColumn("predicted_volatility", forecast)
 
@@ -128,6 +132,17 @@ def future_volatility(bars: DataFrame, test_from: dt.date) -> Backtest:
     )
 
 
+def _huber_regression(train: DataFrame) -> LinearRegressionModel:
+    """Least squares, reweighted so that a large residual counts by its size, not by its square."""
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    model = regression.fit(train.withColumn("weight", F.lit(1.0)))
+    residual = F.greatest(F.expr("abs(label - prediction)"), F.lit(_HUBER_RESIDUAL))
+    for _ in range(_REWEIGHTINGS):
+        weighted = model.transform(train).withColumn("weight", _HUBER_RESIDUAL / residual)
+        model = regression.fit(weighted.drop("prediction"))
+    return model
+
+
 def _usual_move(window: WindowSpec, rows: int) -> Column:
     """The mean size, in percent, of the plausible returns among the last ``rows``; never 0."""
     size = F.abs("daily_return_pct")
