@@ -68,24 +68,31 @@ class GrowingReport:
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, layout(layout(bar_id=LONG), REPORT_ROW))
 
-    def extend(self, bars: DataFrame) -> None:
+    def extend(self, bars: DataFrame) -> DataFrame:
         """Add those of ``bars`` that come after their ticker's last written row.
 
         Their frames reach back into the last written rows, so the outcome equals a report made in
-        one go, and bars that are offered again add nothing.
+        one go, and bars that are offered again add nothing. A new bar that belongs among the
+        written rows would change them. Such bars are left out, warned of and returned.
         """
         offered = daily.usable_bars(bars.select("bar_id", *DAILY_BAR.names))
-        tails = daily.newest(self.table.read().select(*offered.columns), daily.REACH, "place")
+        written = self.table.read().select(*offered.columns)
+        tails = daily.newest(written, daily.REACH, "place")
         if not is_small(tails):
             tails = materialize(tails, "report-tails")
         ends = tails.where("place = 1").selectExpr("ticker", "struct(date, bar_id) AS last_written")
-        newer = look_up(offered, ends, "ticker", spread_by="bar_id", how="left").where(
-            "last_written IS NULL OR struct(date, bar_id) > last_written"
-        )
+        placed = look_up(offered, ends, "ticker", spread_by="bar_id", how="left")
+        newer = placed.where("last_written IS NULL OR struct(date, bar_id) > last_written")
         both = newer.drop("last_written").unionByName(tails, allowMissingColumns=True)
         enriched = daily.daily_series(offered).rolling(both, daily.with_indicators, daily.REACH)
         self.table.write(enriched.where("place IS NULL"), self.table.next_batch_id())
 
+        older = placed.where("struct(date, bar_id) <= last_written").select(*offered.columns)
+        too_late = older.join(written, "bar_id", "left_anti")
+        if not older.isEmpty() and (count := too_late.count()):
+            logger.warning("%d bars came too late for %s; rebuild it", count, self.table.path)
+        return too_late
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -98,16 +105,12 @@ def _claim(spark: SparkSession, output: str) -> None:
 
 
 def _write_by_ticker(enriched: DataFrame, path: str) -> None:
-    """One file per ticker; in a large report, a long series fills several, one after the other."""
+    """A folder per ticker. A series may fill several files, which follow each other by name."""
     order = ("ticker", "date", "row_id")
-    tasks = task_count(enriched)
-    if is_small(enriched):
-        divided = enriched.repartition(tasks, "ticker")
-    else:
-        divided = enriched.repartitionByRange(tasks, *order)
+    divided = enriched.repartitionByRange(task_count(enriched), *order)
     divided.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 
 def _log_extremes(enriched: DataFrame) -> None:
-    for day in reports.best_and_worst_days(enriched, sequence="row_id").collect():
+    for day in sorted(reports.best_and_worst_days(enriched, sequence="row_id").collect()):
         logger.info("%s day %d: %s on %s closed at %.2f, %+.4f%%", *day)
