@@ -66,6 +66,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The calendar month of ``instant`` in UTC, as the number ``yyyymm``."""
+    return F.year(utc_date(instant)) * 100 + F.month(utc_date(instant))
+
+
 def utc_midnight(day: dt.date) -> Column:
     """The instant at which ``day`` starts in UTC, as a literal that scans can filter on."""
     return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY))

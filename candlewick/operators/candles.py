@@ -47,21 +47,46 @@ def latest_ticks(minutes: DataFrame) -> DataFrame:
     return newest.select("symbol", "newest.bar_time", price.alias("price"))
 
 
+def intraday_vwap(minutes: DataFrame) -> DataFrame:
+    """Each final minute with its symbol's volume so far that UTC day, and the mean price paid.
+
+    A minute counts with the mean of its high, low and close if these are finite and it has volume.
+    """
+    day = F.struct("symbol", utc_date("bar_time").alias("date"))
+    counts = is_finite("high") & is_finite("low") & is_finite("close") & (F.col("volume") > 0)
+    sums = {
+        "_volume": F.when(counts, F.col("volume")).otherwise(0).cast("decimal(26,0)"),
+        "_paid": F.when(counts, F.expr("(high + low + close) / 3 * volume")),
+    }
+    series = Series.of(minutes.withColumn("_day", day), "_day", ["bar_time"])
+    return series.running(final_minutes(minutes).withColumn("_day", day), sums, maxima={}).select(
+        "symbol",
+        "bar_time",
+        finite_or_null(F.col("close")).alias("close"),
+        F.col("_volume").try_cast("bigint").alias("day_volume"),
+        F.try_divide("_paid", "_volume").alias("vwap"),
+    )
+
+
 def intraday_change(minutes: DataFrame, stored: DataFrame) -> DataFrame:
     """Every final one-minute close against the newest close that the store held at that moment.
 
     This is an as-of join done without pairs: bars enter a timeline when they become known, minutes
-    when they start, and a running maximum carries the newest known bar forward.
+    when they start, and a running maximum carries the newest known bar forward. All bars known
+    before the first minute are reduced to one per symbol before anything is shuffled.
     """
 
     def quotes(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("symbol", "bar_time AS _at", "true AS _is_quote", "close AS price")
 
-    known = stored.where("close IS NOT NULL").selectExpr(
-        "ticker AS symbol",
-        "greatest(date_time, created_at) AS _at",
-        "false AS _is_quote",
-        "struct(date_time, close) AS _bar",
+    span = minutes.agg(F.unix_micros(F.min("bar_time")), F.unix_micros(F.max("bar_time"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    known_at = F.greatest("date_time", "created_at", first)
+    known = (
+        stored.where(F.isnotnull("close") & (F.col("date_time") <= last) & (known_at <= last))
+        .groupBy(F.col("ticker").alias("symbol"), known_at.alias("_at"))
+        .agg(F.max(F.struct("date_time", "close")).alias("_bar"))
+        .withColumn("_is_quote", F.lit(False))
     )
     final = quotes(final_minutes(minutes).where(is_finite("close")))
     series = Series.of(known.unionByName(quotes(minutes), True), "symbol", ["_at", "_is_quote"])
@@ -86,5 +111,5 @@ def _candle(time: str) -> list[Column]:
         F.expr("max(high) AS high"),
         F.expr("min(low) AS low"),
         F.expr(f"max_by(close, if(close IS NULL, NULL, {time})) AS close"),
-        F.expr("try_sum(volume) AS volume"),
+        F.expr("try_cast(sum(CAST(volume AS DECIMAL(26,0))) AS BIGINT) AS volume"),
     ]

@@ -4,17 +4,20 @@ The smaller side is measured first. If it turns out to have few rows it is broad
 table is not shuffled at all; otherwise both are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import nlargest
 from itertools import batched, chain, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from candlewick.functions.times import SECONDS_PER_DAY, time_slot
+from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import Series
 from candlewick.planning import is_small
+from candlewick.schemas import MONTH
 from candlewick.tuning import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize
 
@@ -23,6 +26,7 @@ _ROW_BYTES = 32
 _COLUMN_BYTES = 16
 # A filter of more ranges than this would cost more per row than the skipping saves.
 _MAX_RANGES = 16
+_MAX_NAMES = 256
 # How many keys per shuffle partition may be salted, and the fewest rows worth a salt of their own.
 _HOT_KEYS = 4
 _ROWS_PER_SALT = 64
@@ -89,14 +93,48 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(_memory_needed(rows)).first()[0] <= BROADCAST_BYTES.of(rows)
 
 
+def having_names(rows: DataFrame, named: DataFrame, name: str, spread_by: str) -> DataFrame:
+    """The ``rows`` whose ``name`` occurs in ``named``. A few names become a filter on the scan."""
+    names = named.select(name).distinct()
+    few = [row[name] for row in names.limit(_MAX_NAMES + 1).collect()]
+    if len(few) <= _MAX_NAMES:
+        return rows.where(F.col(name).isin(few))
+    return look_up_salted(rows, materialize(names, "names"), name, spread_by, "left_semi")
+
+
+def since_newest(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    mark: Column,
+    count: int,
+    reach: int,
+    kinds: Sequence[Column] = (),
+) -> DataFrame:
+    """At least each key's rows since its ``count`` newest that have the ``mark``.
+
+    The ``reach`` rows of each kind before them are there too, for frames to look back on. The rest
+    of a large table is dropped without being shuffled.
+    """
+    if is_small(rows):
+        return rows
+    newest_first, position = [F.desc(column) for column in order], F.struct(*order)
+    marks = top_per_group(rows.where(mark), [key], newest_first, count, "_place")
+    starts = marks.where(F.col("_place") == count).select(key, position.alias("_start"))
+    placed = look_up(rows, starts, key, spread_by=order[0], how="left")
+    is_older = F.coalesce(position < F.col("_start"), F.lit(False))
+    lead_in = top_per_group(placed.where(is_older), [key, *kinds], newest_first, reach)
+    return materialize(placed.where(~is_older).unionByName(lead_in).drop("_start"), "newest")
+
+
 def having_keys(
     rows: DataFrame, keys: DataFrame, key: Sequence[str], slot_seconds: int | None = None
 ) -> DataFrame:
     """The ``rows`` whose ``key``, a name and an instant, occurs in ``keys``.
 
     With ``slot_seconds``, an instant matches all others in its slot of that length. The stretches
-    of time that hold any key become a filter, so a scan skips what lies outside them. ``keys`` is
-    read twice and should be cached or written.
+    of time that hold any key become a filter, so a scan skips what lies outside them; if ``rows``
+    has a table's month column, whole folders. ``keys`` is read twice and should be written.
     """
     name, time = key
     position = time_slot(time, slot_seconds) if slot_seconds else F.col(time)
@@ -109,6 +147,8 @@ def having_keys(
         # One row per slot of the calendar.
         sizes = dict(wanted.groupBy(slot).agg(_memory_needed(wanted)).collect())
         rows = rows.where(_within_slots(F.col(time), sorted(sizes), step))
+        if MONTH in rows.columns:
+            rows = rows.where(F.col(MONTH).isin(_months(sizes, step)))
         if sum(sizes.values()) <= BROADCAST_BYTES.of(keys):
             wanted = F.broadcast(wanted)
     placed = rows.withColumn("_position", position)
@@ -127,6 +167,13 @@ def _within_slots(instant: Column, slots: Sequence[int], seconds: int) -> Column
     return inside
 
 
+def _months(slots: Iterable[int], seconds: int) -> list[int]:
+    """The months, written as ``yyyymm``, that slots of up to a month touch."""
+    edges = [slot * seconds + offset for slot in slots for offset in (0, seconds - 1)]
+    since_epoch = np.unique(np.array(edges, "datetime64[s]").astype("datetime64[M]").astype(int))
+    return ((1970 + since_epoch // 12) * 100 + since_epoch % 12 + 1).tolist()
+
+
 def _memory_needed(rows: DataFrame) -> Column:
     """An aggregate of the bytes that ``rows`` take once they are broadcast."""
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookup import salted_join
 from candlewick.operators.series import Series
 
 
@@ -41,8 +42,11 @@ def with_shares_below(rows: DataFrame, key: str, measures: Sequence[str]) -> Dat
     stacked = rows.unpivot(key, list(measures), "measure", "value")
     series = Series.of(stacked, "measure", ["value"])
     counts = stacked.groupBy("measure", "value").count()
+    cell = F.struct("measure", "value").alias("cell")
     shares = series.running_sum(counts, "through", F.col("count")).select(
-        "measure", "value", F.try_divide(F.expr("through - count"), F.lit(total)).alias("share")
+        cell, F.try_divide(F.expr("through - count"), F.lit(total)).alias("share")
     )
+    sizes = counts.select(cell, "count")
+    placed = salted_join(stacked.select(key, "measure", cell), shares, "cell", key, sizes=sizes)
     picks = [F.expr(f"max(if(measure = '{m}', share, NULL)) AS {m}_share") for m in measures]
-    return rows.join(stacked.join(shares, ["measure", "value"]).groupBy(key).agg(*picks), key)
+    return rows.join(placed.groupBy(key).agg(*picks), key)

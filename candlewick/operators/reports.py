@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import divide_half_away, round_half_away
 from candlewick.operators import daily
-from candlewick.operators.lookup import look_up
+from candlewick.operators.lookup import look_up, since_newest
 from candlewick.operators.ranking import top_overall, top_per_group
 
 MILLION = 1_000_000
@@ -42,20 +42,25 @@ def return_vs_volatility(enriched: DataFrame) -> DataFrame:
     """Per ticker: mean return, peak volatility and mean absolute move; the best mean comes first.
 
     The rounded returns are summed as decimals, so the means do not depend on the order of rows.
+    Returns too large for a decimal are summed as doubles and added in.
     """
     scale = 10**daily.PLACES
     moves = enriched.where("daily_return_pct IS NOT NULL").withColumn(
         "_move", F.rint(F.col("daily_return_pct") * scale).try_cast("decimal(27,0)")
     )
+    huge = F.expr("if(_move IS NULL, daily_return_pct, 0)")
     totals = moves.groupBy("ticker").agg(
         F.sum("_move").alias("_net"),
         F.sum(F.abs("_move")).alias("_gross"),
+        F.avg(huge).alias("_net_of_huge"),
+        F.avg(F.abs(huge)).alias("_gross_of_huge"),
         F.count("*").alias("_days"),
         F.max("volatility_7d").alias("max_volatility_7d"),
     )
 
     def mean(total: str) -> Column:
-        return divide_half_away(F.col(total), F.col("_days")).cast("double") / scale
+        exact = divide_half_away(F.zeroifnull(total), F.col("_days"))
+        return exact.cast("double") / scale + F.col(f"{total}_of_huge")
 
     return totals.select(
         "ticker",
@@ -67,35 +72,14 @@ def return_vs_volatility(enriched: DataFrame) -> DataFrame:
 
 def best_and_worst_days(enriched: DataFrame, count: int = 5, sequence: str = "bar_id") -> DataFrame:
     """The highest and the lowest single-day returns across all tickers."""
-    moves = enriched.where("daily_return_pct IS NOT NULL")
-
-    def side(name: str, first: Column) -> DataFrame:
-        return top_overall(moves, [first, "ticker", "date", sequence], count).select(
-            F.lit(name).alias("side"),
-            "place",
-            "ticker",
-            "date",
-            F.round("close", 2).alias("close"),
-            F.col("daily_return_pct").alias("return_pct"),
-        )
-
-    best = side("best", F.desc("daily_return_pct"))
-    return best.unionByName(side("worst", F.asc("daily_return_pct")))
+    top = _extremes(enriched, [], ["ticker", "date", sequence], count)
+    close = F.round("close", 2).alias("close")
+    return top.select("side", "place", "ticker", "date", close, "return_pct")
 
 
 def daily_top_movers(enriched: DataFrame, count: int = 5) -> DataFrame:
     """The highest and the lowest returns of every date."""
-    sided = enriched.where("daily_return_pct IS NOT NULL").selectExpr(
-        "date",
-        "explode(array('best', 'worst')) AS side",
-        "ticker",
-        "bar_id",
-        "daily_return_pct AS return_pct",
-    )
-    extreme_first = F.expr("if(side = 'best', -return_pct, return_pct)")
-    top = top_per_group(
-        sided, ["date", "side"], [extreme_first, "ticker", "bar_id"], count, "place"
-    )
+    top = _extremes(enriched, ["date"], ["ticker", "bar_id"], count)
     return top.select("date", "side", "place", "ticker", "bar_id", "return_pct")
 
 
@@ -106,8 +90,12 @@ def recent_averages(bars: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def recent_returns(enriched: DataFrame, count: int = 10) -> DataFrame:
+def recent_returns(bars: DataFrame, count: int = 10) -> DataFrame:
     """Each ticker's newest returns with their volatility; bars without a return are passed over."""
+    # A bar has a return if the one before it has a close other than 0.
+    usable, order = daily.usable_bars(bars), ["date", "bar_id"]
+    needed = since_newest(usable, "ticker", order, F.col("close") != 0, count + 1, daily.REACH)
+    enriched = daily.enrich(needed)
     return daily.newest(enriched.where("daily_return_pct IS NOT NULL"), count, "place").select(
         "ticker",
         "place",
@@ -162,6 +150,15 @@ def volume_spikes(
     )
 
 
+def _extremes(enriched: DataFrame, groups: list[str], ties: list[str], count: int) -> DataFrame:
+    """The ``best`` and the ``worst`` returns of each group, from one pass over the bars."""
+    sided = enriched.where("daily_return_pct IS NOT NULL").selectExpr(
+        "*", "explode(array('best', 'worst')) AS side", "daily_return_pct AS return_pct"
+    )
+    extreme_first = F.expr("if(side = 'best', -return_pct, return_pct)")
+    return top_per_group(sided, [*groups, "side"], [extreme_first, *ties], count, "place")
+
+
 def _volume_totals() -> list[Column]:
     # The volumes of a busy ticker add up to more than a long can hold.
     return [

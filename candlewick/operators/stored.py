@@ -23,6 +23,7 @@ from candlewick.operators.frames import (
     trend_label,
     whole_number_mean,
 )
+from candlewick.operators.lookup import since_newest
 from candlewick.operators.ranking import top_per_group
 from candlewick.operators.series import Series
 from candlewick.schemas import FRACTION
@@ -92,17 +93,37 @@ def enrich_newest(bars: DataFrame, count: int = 1, last: dt.date | None = None)
     return top_per_group(enriched, ["ticker"], [F.desc("date_time")], count)
 
 
+def enrich_last_known(bars: DataFrame) -> DataFrame:
+    """Enough of each ticker's newest bars, with indicators, to hold every last non-null value.
+
+    Those lie no further back than the second newest close other than 0, after which comes a return.
+    """
+    mark = F.col("close") != 0
+    return enrich(since_newest(bars, "ticker", ["date_time"], mark, 2, REACH, [has_close()]))
+
+
+def label_of_closes(closes: Column) -> Column:
+    """The trend of a bar from an array of the closes in its short frame, its own first."""
+    ticks = F.transform(F.array_compact(closes), lambda close: to_ticks(close))
+    total = F.aggregate(ticks, F.lit(0).cast("long"), lambda so_far, own: so_far + own)
+    return _label(to_ticks(F.get(closes, 0)), total, F.size(ticks))
+
+
+def _label(ticks: Column, short_sum: Column, short_count: Column) -> Column:
+    gap = F.try_divide(ticks * short_count - short_sum, short_sum)
+    return trend_label(gap > float(TREND_BAND), gap < -float(TREND_BAND))
+
+
 @cache
 def _finished_indicators() -> tuple[Column, ...]:
     scale = 10**FRACTION.scale
-    gap = F.expr("try_divide(_ticks * _short_count - _short_sum, _short_sum)")
     scaled_return = divide_half_even(F.col("_move") * scale, F.col("_previous"))
     return (
         (scaled_return / scale).alias("daily_return"),
         from_ticks(F.rint(F.try_divide("_short_sum", "_short_count"))).alias("ma_7"),
         from_ticks(F.rint("_long_mean")).alias("ma_30"),
         round_half_even(F.col("_spread"), FRACTION.scale).alias("volatility"),
-        trend_label(gap > float(TREND_BAND), gap < -float(TREND_BAND)).alias("trend_label"),
+        _label(*map(F.col, ("_ticks", "_short_sum", "_short_count"))).alias("trend_label"),
     )
 
 

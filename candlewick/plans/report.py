@@ -82,7 +82,7 @@ def recent_averages(spark: SparkSession, data_dir: str, count: int = 10) -> Data
 
 def recent_returns(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each ticker's newest returns with their volatility."""
-    return reports.recent_returns(enriched_report(spark, data_dir), count)
+    return reports.recent_returns(read_table(spark, data_dir, "daily_bars"), count)
 
 
 def sql_views(

@@ -26,6 +26,8 @@ PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 BAR_KEY = ("ticker", "date_time")
 POINT_KEY = ("symbol", "price_time")
+# The column by which stored tables are partitioned: the UTC month, as the number ``yyyymm``.
+MONTH = "utc_month"
 
 # Column rules of the stored bars.
 MAX_TICKER_LENGTH = 10
