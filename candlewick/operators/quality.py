@@ -1,10 +1,18 @@
 """Checks of the data itself: faults, gaps, and tables that ought to agree."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import TICKS_PER_UNIT, is_finite, nan_to_null
-from candlewick.functions.times import SECONDS_PER_HOUR, time_slot, utc_date, written_date
+from candlewick.functions.times import (
+    SECONDS_PER_HOUR,
+    time_slot,
+    utc_date,
+    within_dates,
+    written_date,
+)
 from candlewick.schemas import BAR_KEY, PRICES
 
 # Closes that are no further apart than one stored tick agree.
@@ -60,15 +68,17 @@ def outages(logs: DataFrame) -> DataFrame:
     )
 
 
-def freshness(tickers: DataFrame, raw: DataFrame, stale_after_days: int) -> DataFrame:
-    """How far each of the distinct ``tickers`` lags behind the newest close in the whole store.
+def freshness(
+    tickers: DataFrame, raw: DataFrame, as_of: dt.date, stale_after_days: int
+) -> DataFrame:
+    """How many days before ``as_of`` each of the distinct ``tickers`` had its last close.
 
     ``status`` is ``NO_CLOSE`` without any, ``STALE`` beyond ``stale_after_days``, else ``FRESH``.
+    Bars dated after ``as_of`` are not believed.
     """
-    closes = raw.where("close IS NOT NULL")
+    closes = raw.where(F.isnotnull("close") & within_dates(F.col("date_time"), None, as_of))
     own = closes.groupBy("ticker").agg(F.max("date_time").alias("last_close_at"))
-    newest = closes.agg(utc_date(F.max("date_time"))).scalar()
-    behind = F.datediff(newest, utc_date("last_close_at")).alias("days_behind")
+    behind = F.datediff(F.lit(as_of), utc_date("last_close_at")).alias("days_behind")
     status = f"""CASE WHEN days_behind IS NULL THEN 'NO_CLOSE'
         WHEN days_behind > {stale_after_days:d} THEN 'STALE' ELSE 'FRESH' END"""
     lags = tickers.join(own, "ticker", "left").select("ticker", "last_close_at", behind)
@@ -108,11 +118,11 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
 
 
 def refetch_sources(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
-    """Each missing trading day, with the most preferred feed that has its close; else nulls."""
+    """Each missing trading day, with the most preferred feed that has a close above 0 for it."""
     gaps = missing_trading_days(bars)
     days = gaps.select("ticker", F.explode(F.sequence("gap_start", "gap_end")).alias("date"))
     missed = days.join(_trading_calendar(bars), "date", "left_semi")
-    offers = _feed_closes(vendor_bars).groupBy("ticker", "date")
+    offers = _feed_closes(vendor_bars.where("close > 0")).groupBy("ticker", "date")
     best = offers.agg(
         F.min("feed_rank").alias("feed_rank"), F.min_by("close", "feed_rank").alias("close")
     )

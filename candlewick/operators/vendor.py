@@ -84,10 +84,10 @@ def normalize_times(bars: DataFrame) -> DataFrame:
     )
 
 
-def preferred_feed(bars: DataFrame) -> DataFrame:
+def preferred_feed(bars: DataFrame, spread_by: str = "row_id") -> DataFrame:
     """Each ticker's bars from the lowest ``feed_rank`` that has any. Feeds are never mixed."""
     best = bars.groupBy("ticker").agg(F.min("feed_rank").alias("_best_rank"))
-    chosen = look_up(bars, best, "ticker", spread_by="row_id").where("feed_rank = _best_rank")
+    chosen = look_up(bars, best, "ticker", spread_by).where("feed_rank = _best_rank")
     return chosen.select(*bars.columns)
 
 
@@ -97,12 +97,12 @@ def without_nan(bars: DataFrame) -> DataFrame:
 
 
 def parse_watchlists(watchlists: DataFrame) -> DataFrame:
-    """Each setting ``tickers`` as its distinct ``entries``: trimmed, in upper case, none blank."""
+    """Add the distinct ``entries`` of each setting ``tickers``: trimmed, upper case, none blank."""
     entries = F.transform(
         F.split("tickers", ","),
         lambda entry: F.upper(F.regexp_replace(entry, r"(?U)\A\s+|\s+\z", "")),
     )
-    return watchlists.select(F.array_distinct(F.array_remove(entries, "")).alias("entries"))
+    return watchlists.withColumn("entries", F.array_distinct(F.array_remove(entries, "")))
 
 
 def watched_tickers(watchlists: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def bar_records(bars: DataFrame) -> DataFrame:
 
     Bars with an unreadable time are left out; bars without a close are not.
     """
-    timed = bars.withColumn("_instant", parse_instant(F.col("bar_time")))
+    timed = bars.withColumn("_instant", parse_instant(F.col("bar_time"), short_forms=True))
     return timed.where("_instant IS NOT NULL").select(
         "row_id",
         "ticker",

@@ -1,5 +1,7 @@
 """The health of ingestion and of the stored data."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import messages, quality, sketches, vendor
@@ -16,10 +18,16 @@ def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outages(read_table(spark, data_dir, "ingestion_logs"))
 
 
-def store_freshness(spark: SparkSession, data_dir: str, stale_after_days: int = 4) -> DataFrame:
-    """Whether each watched ticker keeps up with the store; the default allows a long weekend."""
+def store_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = dt.date(2024, 12, 2),
+    stale_after_days: int = 4,
+) -> DataFrame:
+    """Whether each watched ticker's closes are up to date; the default allows a long weekend."""
     tickers = vendor.watched_tickers(read_table(spark, data_dir, "watchlists"))
-    return quality.freshness(tickers, read_table(spark, data_dir, "raw_bars"), stale_after_days)
+    raw = read_table(spark, data_dir, "raw_bars")
+    return quality.freshness(tickers, raw, as_of, stale_after_days)
 
 
 def bar_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

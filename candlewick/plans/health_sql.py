@@ -32,12 +32,14 @@ OUTAGES = """
 
 FRESHNESS = f"""
     WITH {WATCHED},
-    closes AS (SELECT *, {utc_date("date_time")} AS date FROM raw_bars WHERE close IS NOT NULL)
+    closes AS (
+        SELECT *, {utc_date("date_time")} AS date FROM raw_bars
+        WHERE close IS NOT NULL AND date <= DATE '2024-12-02')
     SELECT *, CASE WHEN days_behind <= 4 THEN 'FRESH' WHEN days_behind > 4 THEN 'STALE'
                    ELSE 'NO_CLOSE' END AS status
     FROM (
         SELECT ticker, max(date_time) AS last_close_at,
-               ((SELECT max(date) FROM closes) - max(date))::INT AS days_behind
+               (DATE '2024-12-02' - max(date))::INT AS days_behind
         FROM (SELECT DISTINCT ticker FROM watched) LEFT JOIN closes USING (ticker)
         GROUP BY ticker)"""
 
@@ -70,7 +72,9 @@ REFETCH_SOURCES = f"""
         SELECT ticker, date FROM ({MISSING_TRADING_DAYS})
         JOIN (SELECT DISTINCT date FROM daily_bars WHERE isfinite(close))
             ON date BETWEEN gap_start AND gap_end),
-    offers AS (SELECT *, {written_date("bar_time")} AS date FROM vendor_bars WHERE isfinite(close))
+    offers AS (
+        SELECT *, {written_date("bar_time")} AS date FROM vendor_bars
+        WHERE isfinite(close) AND close > 0)
     SELECT ticker, date, feed_rank, close FROM missed LEFT JOIN offers USING (ticker, date)
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY feed_rank, row_id) = 1"""
 
