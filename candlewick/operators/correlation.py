@@ -1,76 +1,47 @@
 """How the tickers that share a watchlist move together."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.graph import connected_components
-from candlewick.operators.lookup import look_up, look_up_written
+from candlewick.operators.lookup import look_up, look_up_salted
 from candlewick.operators.market import MIN_RETURNS
 from candlewick.planning import task_count
 from candlewick.workspace import materialize
 
+# Executors run the Arrow helper below without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINK_CORRELATION = 0.5
 # A list is paired in tiles of at most this many entries on each side.
 TILE_ENTRIES = 256
 
 
-def list_neighbours(lists: DataFrame) -> DataFrame:
-    """Each ``ticker_a < ticker_b`` that occur together in an array ``entries``, once.
-
-    These pairs are what is asked for, so they cannot be thinned out. A long list is cut into tiles
-    that go to different tasks, and copies of a list are paired only once.
-    """
-    size = TILE_ENTRIES
-    tiles = (
-        lists.where("size(entries) > 1")
-        .select(F.sort_array("entries").alias("entries"))
-        .selectExpr("entries", f"explode(sequence(1, size(entries), {size})) AS i")
-        .selectExpr("entries", "i", f"explode(sequence(i, size(entries), {size})) AS j")
-        .selectExpr(f"slice(entries, i, {size}) AS lows", f"slice(entries, j, {size}) AS highs")
-    )
-    # Tiles are small but stand for much work, so their partitions must not be merged by size.
-    tasks = task_count(lists)
-    return (
-        tiles.repartition(tasks, "lows", "highs")
-        .distinct()
-        .selectExpr("explode(lows) AS ticker_a", "highs")
-        .selectExpr("ticker_a", "explode(highs) AS ticker_b")
-        .where("ticker_a < ticker_b")
-        .repartition(tasks, "ticker_a", "ticker_b")
-        .distinct()
-    )
-
-
-def pair_correlations(
-    pairs: DataFrame, returns: DataFrame, min_days: int = MIN_RETURNS
+def list_correlations(
+    lists: DataFrame, returns: DataFrame, min_days: int = MIN_RETURNS
 ) -> DataFrame:
-    """The Pearson ``correlation`` of each pair's returns over their common ``days``.
+    """The Pearson ``correlation`` of two tickers' returns over their common ``days``.
 
-    Each ticker's returns travel as one array indexed by day. A pair's days are matched and reduced
-    in the task that joined the two arrays, so they are never shuffled one by one.
+    There is one row for each ``ticker_a < ticker_b`` that share an array ``entries``. These pairs
+    are what is asked for, so they cannot be thinned out. A ticker's returns travel once to each
+    tile that names it, and pairs arise only there. Tickers with too few returns reach no tile.
     """
-    series = materialize(_return_arrays(returns, min_days), "return-arrays")
-    side_a, side_b = (
-        series.toDF(*[f"{name}_{side}" for name in series.columns]) for side in ("a", "b")
-    )
-    with_a = look_up_written(pairs, side_a, "ticker_a", spread_by="ticker_b")
-    matched = (
-        look_up_written(with_a, side_b, "ticker_b", spread_by="ticker_a")
-        .selectExpr("*", "explode(days_a) AS day")
-        .selectExpr(
-            "ticker_a",
-            "ticker_b",
-            "get(by_day_a, day - origin_a) AS x",
-            "get(by_day_b, day - origin_b) AS y",
-        )
-        .where("y IS NOT NULL")
-    )
-    correlation = """if(min(x) < max(x) AND min(y) < max(y),
-        try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS correlation"""
-    totals = matched.groupBy("ticker_a", "ticker_b").agg(
-        F.count("*").alias("days"), F.expr(correlation)
+    moves = F.collect_list(F.struct(F.unix_date("date").alias("day"), "change")).alias("moves")
+    series = returns.groupBy("ticker").agg(moves).where(F.size("moves") >= min_days)
+    series = materialize(series.select("ticker", "moves.day", "moves.change"), "return-arrays")
+    seated = look_up_salted(_seats(lists), series, "ticker", spread_by="tile")
+    # Tiles stand for much more work than their size suggests, so their tasks must not be merged.
+    tiles = seated.repartition(task_count(returns), "tile").groupBy("tile")
+    schema = "ticker_a STRING, ticker_b STRING, days BIGINT, correlation DOUBLE"
+    pairs = tiles.applyInArrow(lambda tile: _correlate(tile, min_days), schema)
+    return pairs.groupBy("ticker_a", "ticker_b").agg(
+        F.max("days").alias("days"), F.max("correlation").alias("correlation")
     )
-    return totals.where(F.col("days") >= min_days)
 
 
 def comovement_groups(
@@ -87,14 +58,52 @@ def comovement_groups(
     )
 
 
-def _return_arrays(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per ticker: its ``days`` with a return, and the returns ``by_day`` from day ``origin``."""
-    step = "struct(unix_date(date) AS day, datediff(date, previous_date) AS gap, change)"
-    steps = returns.groupBy("ticker").agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
-    after_gap = "array_append(array_repeat(double(NULL), step.gap - 1), step.change)"
-    return steps.where(F.size("steps") >= min_days).selectExpr(
-        "ticker",
-        "steps.day AS days",
-        "steps[0].day - steps[0].gap + 1 AS origin",
-        f"flatten(transform(steps, step -> {after_gap})) AS by_day",
+def _seats(lists: DataFrame) -> DataFrame:
+    """Each ``tile`` with its tickers and their sides. Copies of a list have their tiles once."""
+    size = TILE_ENTRIES
+    return (
+        lists.where("size(entries) > 1")
+        .select(F.sort_array("entries").alias("entries"))
+        .selectExpr("entries", f"explode(sequence(1, size(entries), {size})) AS i")
+        .selectExpr("entries", "i", f"explode(sequence(i, size(entries), {size})) AS j")
+        .selectExpr(f"slice(entries, i, {size}) AS lows", f"slice(entries, j, {size}) AS highs")
+        .distinct()
+        .selectExpr("*", "unhex(md5(to_json(array(lows, highs)))) AS tile")
+        .selectExpr("*", "explode(array_union(lows, highs)) AS ticker")
+        .selectExpr(
+            "tile", "ticker", "ticker <= element_at(lows, -1) AS low", "ticker >= highs[0] AS high"
+        )
+    )
+
+
+def _correlate(tile: pa.Table, min_days: int) -> pa.Table:
+    [seats] = tile.sort_by("ticker").combine_chunks().to_batches()
+    days, columns = np.unique(seats["day"].flatten(), return_inverse=True)
+    rows = np.repeat(np.arange(len(seats)), seats["day"].value_lengths())
+    changes, present = np.zeros((len(seats), len(days))), np.zeros((len(seats), len(days)), bool)
+    changes[rows, columns], present[rows, columns] = seats["change"].flatten(), True
+    common_days = (present @ present.T.astype(float)).astype(np.int64)
+    paired = np.triu(np.outer(seats["low"], seats["high"]), 1) & (common_days >= min_days)
+
+    def centred(values: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Measured from one of its own values first, a constant series becomes exactly 0."""
+        first = np.take_along_axis(values, common.argmax(axis=1, keepdims=True), axis=1)
+        shifted = np.where(common, values - first, 0)
+        return (shifted - shifted.mean(axis=1, where=common, keepdims=True)) * common
+
+    correlations = np.full(paired.shape, np.nan)
+    for low, highs in enumerate(paired):
+        common = present[low] & present[highs]
+        x, y = centred(changes[[low]], common), centred(changes[highs], common)
+        with np.errstate(all="ignore"):
+            spreads = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+            correlations[low, highs] = (x * y).sum(axis=1) / spreads
+    lows, highs = np.nonzero(paired)
+    return pa.table(
+        {
+            "ticker_a": seats["ticker"].take(lows),
+            "ticker_b": seats["ticker"].take(highs),
+            "days": common_days[paired],
+            "correlation": pa.array(correlations[paired].clip(-1, 1), from_pandas=True),
+        }
     )

@@ -5,6 +5,9 @@ first bits (Charikar, "Similarity Estimation Techniques from Rounding Algorithms
 signature they lie close together, so each is compared only with its neighbours in that order, over
 several independent orders. There are no buckets to overflow: a crowd of near-copies is one long run
 of the order, which any number of tasks can share, and its members find one another.
+
+Only tickers and sketches of a few more such bits go through the orders. Vectors are joined in at
+the end, for the handful of candidates whose sketches agree best.
 """
 
 import datetime as dt
@@ -19,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import within_lookback
+from candlewick.operators.lookup import look_up_salted
 from candlewick.operators.market import MIN_RETURNS
+from candlewick.operators.ranking import top_per_group
 from candlewick.operators.vendor import REPORT_LOOKBACK_DAYS
 from candlewick.tuning import SHUFFLE_PARTITIONS
 from candlewick.workspace import materialize
@@ -31,6 +36,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RETURN_LIMIT = 0.1
 SIGNATURE_BITS = 62
 MIN_ORDERS = 2
+SKETCH_BITS = 1024
+# How many candidates a ticker takes from one stretch of an order, and how many in all.
+NEARBY_CANDIDATES = 3
+CANDIDATES = 6
 
 
 def closest_peers(
@@ -53,16 +62,25 @@ def closest_peers(
     tasks = min(SHUFFLE_PARTITIONS.of(vectors), tickers * orders // (8 * neighbours) + 1)
     signed = vectors.mapInArrow(
         lambda batches: _sign(batches, days, orders),
-        "ticker STRING, days ARRAY<INT>, weights ARRAY<DOUBLE>, signatures ARRAY<BIGINT>",
+        "ticker STRING, sketch BINARY, signatures ARRAY<BIGINT>",
     )
-    placed = signed.selectExpr("ticker", "days", "weights", "posexplode(signatures) AS (n, bits)")
+    signed = materialize(signed, "signatures")
+    placed = signed.selectExpr("ticker", "sketch", "posexplode(signatures) AS (n, bits)")
     order = ("n", "bits", "ticker")
     in_order = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     found = in_order.mapInArrow(
-        lambda batches: _best_nearby(batches, days, neighbours),
-        "ticker STRING, peer STRING, similarity DOUBLE",
+        lambda batches: _best_nearby(batches, neighbours),
+        "ticker STRING, peer STRING, agreement FLOAT",
     )
-    best = found.groupBy("ticker").agg(F.max(F.struct("similarity", "peer")).alias("best"))
+    found = top_per_group(found.distinct(), ["ticker"], [F.desc("agreement"), "peer"], CANDIDATES)
+    others = vectors.toDF("peer", "peer_days", "peer_weights")
+    paired = look_up_salted(materialize(found, "candidates"), others, "peer", spread_by="ticker")
+    cosine = """aggregate(
+        map_values(map_zip_with(map_from_arrays(days, weights),
+            map_from_arrays(peer_days, peer_weights), (day, x, y) -> coalesce(x * y, 0D))),
+        0D, (total, product) -> total + product, total -> least(greatest(total, -1D), 1D))"""
+    scored = vectors.join(paired, "ticker", "left").withColumn("similarity", F.expr(cosine))
+    best = scored.groupBy("ticker").agg(F.max(F.struct("similarity", "peer")).alias("best"))
     return best.select("ticker", "best.peer", "best.similarity")
 
 
@@ -100,39 +118,47 @@ def _dense(batch: pa.RecordBatch, days: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], days: int, orders: int) -> Iterator[pa.RecordBatch]:
-    """Append one signature per order. The seed is fixed, so all tasks draw the same planes."""
-    planes = np.random.default_rng(0).standard_normal((orders, days, SIGNATURE_BITS))
+    """Each ticker's sketch and its signature in each order. All tasks draw the same planes."""
+    random = np.random.default_rng(0)
+    planes = random.standard_normal((orders, days, SIGNATURE_BITS))
+    sketch_planes = random.standard_normal((days, SKETCH_BITS))
     bit_values = 1 << np.arange(SIGNATURE_BITS, dtype=np.int64)
     for batch in batches:
         matrix = _dense(batch, days)
+        sketches = np.packbits(matrix @ sketch_planes > 0, axis=1)
         signatures = np.stack([(matrix @ normals > 0) @ bit_values for normals in planes], axis=1)
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * orders
-        lists = pa.ListArray.from_arrays(offsets, signatures.ravel())
-        yield batch.append_column("signatures", lists)
+        yield pa.record_batch(
+            {
+                "ticker": batch["ticker"],
+                "sketch": pa.array(map(bytes, sketches), pa.binary()),
+                "signatures": pa.ListArray.from_arrays(offsets, signatures.ravel()),
+            }
+        )
 
 
-def _best_nearby(
-    batches: Iterator[pa.RecordBatch], days: int, neighbours: int
-) -> Iterator[pa.RecordBatch]:
-    """Slide along a sorted partition and name, for each vector in view, the best other one."""
-    names, matrix = np.empty(0, dtype=object), np.empty((0, days))
+def _best_nearby(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
+    """Slide along a sorted partition and name, for each sketch in view, those most like it."""
+    names, signs = np.empty(0, dtype=object), np.empty((0, SKETCH_BITS), np.float32)
     for batch in batches:
         for start in range(0, batch.num_rows, neighbours):
             chunk = batch.slice(start, neighbours)
             tickers = chunk["ticker"].to_numpy(zero_copy_only=False)
+            bits = np.unpackbits(np.frombuffer(b"".join(chunk["sketch"].to_pylist()), np.uint8))
             names = np.concatenate([names[-neighbours:], tickers])
-            matrix = np.vstack([matrix[-neighbours:], _dense(chunk, days)])
-            scores = matrix @ matrix.T
+            signs = np.vstack([signs[-neighbours:], bits.reshape(len(chunk), -1) - np.float32(0.5)])
+            scores = signs @ signs.T
             # Where one order ends and the next begins, a ticker can be in view twice.
             codes = np.unique(names, return_inverse=True)[1]
             scores[codes[:, None] == codes] = -np.inf
-            best = scores.argmax(axis=1)
-            similarity = scores[np.arange(len(names)), best]
-            alone = np.isinf(similarity)
-            yield pa.record_batch(
-                {
-                    "ticker": pa.array(names, pa.string()),
-                    "peer": pa.array(names[best], pa.string(), mask=alone),
-                    "similarity": pa.array(similarity.clip(-1, 1), mask=alone),
-                }
-            )
+            for _ in range(NEARBY_CANDIDATES):
+                asking = np.flatnonzero(scores.max(axis=1) > -np.inf)
+                best = scores.argmax(axis=1)[asking]
+                yield pa.record_batch(
+                    {
+                        "ticker": pa.array(names[asking], pa.string()),
+                        "peer": pa.array(names[best], pa.string()),
+                        "agreement": scores[asking, best],
+                    }
+                )
+                scores[asking, best] = -np.inf

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.numeric import is_finite
+from candlewick.jobs.backtest import run_backtest
 from candlewick.operators import (
     clipping,
     correlation,
@@ -12,12 +13,14 @@ from candlewick.operators import (
     market,
     patterns,
     peers,
+    portfolios,
     sketches,
     stored,
     vendor,
 )
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources.tables import read_table
+from candlewick.workspace import scratch_folder
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,23 @@ def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.exponential_averages(_stored_closes(spark, data_dir))
 
 
+def strength_and_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored bar's relative strength index and average true range."""
+    return patterns.strength_and_range(read_table(spark, data_dir, "raw_bars"))
+
+
+def trend_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each ticker on its trend or its crossovers would have made, against holding."""
+    bars = read_table(spark, data_dir, "daily_bars")
+    return run_backtest(bars, scratch_folder(spark, "backtest"))
+
+
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watchlist as an equally weighted portfolio: its daily growth, index and best member."""
+    lists = vendor.parse_watchlists(read_table(spark, data_dir, "watchlists"))
+    return portfolios.watchlist_performance(lists, read_table(spark, data_dir, "daily_bars"))
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's approximate tail and median returns, as a quick view of its risk."""
     return sketches.return_quantiles(stored.enrich(_stored_closes(spark, data_dir)))
@@ -68,8 +88,7 @@ def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily returns between the tickers that share a watchlist."""
     lists = vendor.parse_watchlists(read_table(spark, data_dir, "watchlists"))
-    pairs = correlation.list_neighbours(lists)
-    return correlation.pair_correlations(pairs, _returns(spark, data_dir))
+    return correlation.list_correlations(lists, _returns(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`candlewick.plans.market` in DuckDB SQL, where SQL can state them."""
 
-from candlewick.plans.common_sql import PROCESSED, REPORT, RETURNS, WATCHED
+from candlewick.plans.common_sql import PROCESSED, REPORT, RETURNS, WATCHED, daily_indicators
 
 _BY_DATE = "WINDOW w AS (PARTITION BY ticker ORDER BY date, bar_id)"
 
@@ -98,3 +98,39 @@ COMOVEMENT_GROUPS = f"""
         UNION SELECT ticker, there FROM reach JOIN links ON here = other)
     SELECT *, count(*) OVER (PARTITION BY group_ticker) AS group_size
     FROM (SELECT ticker, min(other) AS group_ticker FROM reach GROUP BY ticker)"""
+
+_POSITIVE_DAYS = """(
+    SELECT * FROM daily_bars WHERE isfinite(close) AND close > 0
+    QUALIFY bar_id = min(bar_id) OVER (PARTITION BY ticker, date))"""
+
+STRATEGY_SUMMARY = f"""
+    WITH signals AS (
+        SELECT ticker, date, close, unnest(['trend', 'crossover', 'hold']) AS strategy,
+               unnest([trend_label = 'UP', ma_7 > ma_30, true]) AS holds
+        FROM ({daily_indicators(_POSITIVE_DAYS, "bar_id")})),
+    steps AS (
+        SELECT *, lag(holds, 1, false) OVER w AS held, lag(close) OVER w AS previous
+        FROM signals WINDOW w AS (PARTITION BY ticker, strategy ORDER BY date)),
+    curves AS (
+        SELECT *, product(if(held, close / previous, 1)) OVER w AS equity,
+               count(*) FILTER (NOT held) OVER w AS run
+        FROM steps WINDOW w AS (PARTITION BY ticker, strategy ORDER BY date)),
+    judged AS (
+        SELECT *, 1 - equity / max(equity) OVER (PARTITION BY ticker, strategy ORDER BY date) fall,
+               arg_max(close, date) OVER r > arg_min(close, date) OVER r AS wins
+        FROM curves WINDOW r AS (PARTITION BY ticker, strategy, run))
+    SELECT ticker, strategy, count(*) FILTER (held) AS held_steps,
+           count(DISTINCT run) FILTER (held) AS trades,
+           count(DISTINCT run) FILTER (wins) AS winning_trades,
+           arg_max(equity, date) AS final_equity, max(fall) AS max_drawdown
+    FROM judged GROUP BY ticker, strategy"""
+
+WATCHLIST_PERFORMANCE = f"""
+    WITH {RETURNS}, {WATCHED},
+    ratios AS (
+        SELECT *, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) AS ratio
+        FROM closes QUALIFY ratio IS NOT NULL)
+    SELECT list_id, date, count(*) AS members, avg(ratio) AS growth,
+           100 * product(avg(ratio)) OVER (PARTITION BY list_id ORDER BY date) AS index_level,
+           first(ticker ORDER BY ratio DESC, ticker) AS leader
+    FROM watched JOIN ratios USING (ticker) GROUP BY list_id, date"""

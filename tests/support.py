@@ -3,15 +3,17 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -123,6 +125,34 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every DataFrame that any thread is about to write during a block."""
+    write = ClassicDataFrame.write
+
+    def watched(rows: DataFrame) -> DataFrameWriter:
+        watch(rows)
+        return write.fget(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(watched)):
+        yield
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and tell how many rows all the shuffles of their plan have moved."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
     found, wanted = _collected(actual), _collected(expected)

@@ -5,25 +5,31 @@ import datetime as dt
 import random
 import statistics
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick import tuning
 from candlewick.operators import clipping, correlation, graph, market, patterns, peers, quantiles
+from candlewick.operators.lookup import salted_join
 from candlewick.operators.sketches import RETURN_QUANTILES, return_quantiles
 from candlewick.plans import health, health_sql, ingest_sql, market_sql
 from candlewick.plans import market as market_plans
+from candlewick.schemas import PRICES
 from tests.brute_force import awkward_closes, stored_bars
 from tests.support import (
     AS_IF_HUGE,
     assert_close,
+    assert_same_rows,
     dataset,
     frame,
     price,
     records,
     run_sql,
     settings,
+    shuffled_rows,
     table,
     tuples,
 )
@@ -59,7 +65,7 @@ def assert_follows_the_recurrence(found) -> None:
                 before = state.get((ticker, weight), float(close))
                 state[ticker, weight] = weight * float(close) + (1 - weight) * before
             if (ticker, weight) in state:
-                assert average == pytest.approx(state[ticker, weight], rel=1e-11, abs=1e-14)
+                assert average == pytest.approx(state[ticker, weight], rel=1e-11, abs=0)
             else:
                 assert average is None
 
@@ -108,7 +114,7 @@ def peer_recall(found, vectors: dict[str, np.ndarray]) -> float:
 def test_exponential_averages_follow_their_recurrence(spark, scale):
     crash = [price("99999999.9999")] + [price("0.0001")] * 2500
     bars = stored_bars("LONG", [None, *awkward_closes(4, 5000)], hours=1)
-    bars += stored_bars("CRASH", crash)
+    bars += stored_bars("CRASH", crash) + stored_bars("FADE", [price(100)] + [price(0)] * 1500)
     bars += stored_bars("FLAT", [price("10.1")] * 300) + stored_bars("NONE", [None] * 3)
     with settings(spark, scale):
         closes = table(spark, "raw_bars", bars).select("ticker", "date_time", "close")
@@ -122,6 +128,33 @@ def test_exponential_averages_of_the_stored_bars(spark):
     assert_follows_the_recurrence(market_plans.exponential_averages(spark, dataset("sf0.01")))
 
 
+@pytest.mark.parametrize("scale", [{}, AS_IF_HUGE], ids=["whole", "cut"])
+def test_strength_and_range_follow_wilders_smoothing(spark, scale):
+    closes = awkward_closes(5, 600)
+    bars = [
+        bar | {"high": closes[n - 3], "low": closes[n - 50]}
+        for n, bar in enumerate(stored_bars("A", closes))
+    ]
+    bars += [bar | {"high": price(2), "low": price(2)} for bar in stored_bars("B", [price(2)] * 16)]
+    expected = []
+    for ticker in "AB":
+        own = [b for b in bars if b["ticker"] == ticker and None not in map(b.get, PRICES[1:])]
+        expected.append((ticker, own[0]["date_time"], own[0]["close"], None, None))
+        smoothed = np.zeros(3)
+        for moves, (before, bar) in enumerate(pairwise(own), 1):
+            change = bar["close"] - before["close"]
+            span = np.ptp([bar["high"], bar["low"], before["close"]])
+            measures = np.array([max(change, 0), max(-change, 0), span], float)
+            smoothed = (smoothed * (14 if moves <= 14 else 13) + measures) / 14
+            gain, loss, true_range = smoothed.tolist()
+            figures = (100 * gain / (gain + loss) if gain + loss else None, true_range)
+            expected.append((ticker, bar["date_time"], bar["close"], *figures))
+            if moves < 14:
+                expected[-1] = (*expected[-1][:3], None, None)
+    with settings(spark, scale | {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_close(tuples(patterns.strength_and_range(table(spark, "raw_bars", bars))), expected)
+
+
 def test_clipping_goes_on_for_as_long_as_it_discards(spark):
     series = {
         "FLAT": [0.1] * 40,
@@ -163,12 +196,38 @@ def test_beta_of_constant_returns(spark):
     assert {row[2:] for row in tuples(market.beta(still))} == {(None, None, None)}
 
 
-def test_a_long_list_is_paired_tile_by_tile_without_losing_a_pair(spark, monkeypatch):
+def test_a_long_list_is_paired_tile_by_tile_without_losing_a_pair(spark, monkeypatch, either_scale):
     monkeypatch.setattr(correlation, "TILE_ENTRIES", 4)
     lists = [list("qwertyuiopa"), list("qwertyuiopa"), list("azq"), ["x"], [], None]
-    found = correlation.list_neighbours(frame(spark, "entries ARRAY<STRING>", zip(lists)))
-    expected = {(a, b) for own in filter(None, lists) for a in own for b in own if a < b}
-    assert tuples(found) == sorted(expected)
+    normal = np.random.default_rng(3).normal
+    series = {name: normal(size=30 + ord(name) % 7) for name in "wertyuiazx"}
+    series |= {"o": [0.1] * 40, "p": normal(size=29), "q": -2 * series["a"]}
+    expected = []
+    for a, b in sorted({(a, b) for own in filter(None, lists) for a in own for b in own if a < b}):
+        if (days := min(len(series[a]), len(series[b]))) >= 30:
+            both = series[a][:days], series[b][:days]
+            expected.append((a, b, days, None if "o" in (a, b) else statistics.correlation(*both)))
+    entries = frame(spark, "entries ARRAY<STRING>", zip(lists))
+    found = correlation.list_correlations(entries, returns_table(spark, series))
+    assert_close(tuples(found), expected)
+
+
+def test_returns_travel_once_per_tile_and_not_once_per_pair(spark):
+    series = {f"T{n}": np.random.default_rng(n).normal(size=30) for n in range(200)}
+    entries = frame(spark, "entries ARRAY<STRING>", [(list(series),)])
+    with settings(spark, AS_IF_HUGE):
+        found = correlation.list_correlations(entries, returns_table(spark, series))
+        assert shuffled_rows(found) - 200 * 199 // 2 <= 5 * 200
+
+
+def test_no_task_holds_the_links_of_a_hub(spark):
+    links = spark.range(1, 9001).selectExpr("id AS node", "if(id % 3 = 0, id - 1, 0) AS root")
+    facts = links.groupBy("root").count()
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(links, facts, "root", spread_by="node")
+        assert_same_rows(joined, links.join(facts, "root"))
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert max(rows for _, rows in tuples(per_task)) < 9000 / 3
 
 
 def test_components_of_chains_hubs_and_tangles(spark):
