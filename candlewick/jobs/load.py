@@ -16,6 +16,7 @@ from candlewick.schemas import (
     layout,
 )
 from candlewick.sources.batches import BatchTable, KeyedTable
+from candlewick.sources.store import BarStore
 from candlewick.workspace import materialize, run_together, scratch_scope
 
 CONFORMED_BAR = layout(layout(landed_id=LONG), RAW_BAR)
@@ -44,14 +45,22 @@ def sort_out(landed: DataFrame, target: BatchTable, rejects: BatchTable, batch_i
 
 def insert_raw(landed: DataFrame, raw: BatchTable, batch_id: int) -> None:
     """Add the first accepted bar of every key that ``raw`` lacks; duplicates are skipped."""
-    stored = raw.read(before=batch_id)
-    raw.write(merge.new_bars(conform.accepted(landed), stored, "landed_id"), batch_id)
+    firsts = merge.first_arrivals(conform.accepted(landed), "landed_id")
+    raw.write(merge.absent(firsts, raw.read_by_month(before=batch_id)), batch_id)
+
+
+def ingest_landed(landed: DataFrame, store: BarStore) -> None:
+    """Add the landed bars that the store lacks to its raw and its processed table."""
+    with scratch_scope():
+        batch_id = store.begin_load()
+        insert_raw(landed, store.raw, batch_id)
+        store.process(batch_id)
 
 
 def upsert_points(landed: DataFrame, points: KeyedTable, batch_id: int) -> None:
     """Write the last accepted close of every key as its price point."""
     incoming = merge.price_points(conform.accepted(landed), "landed_id")
-    points.write(merge.upserts(incoming, points.read(before=batch_id), POINT_KEY), batch_id)
+    points.write(merge.upserts(incoming, points.read_by_month(batch_id), POINT_KEY), batch_id)
 
 
 def upsert_processed(landed: DataFrame, raw: DataFrame, table: KeyedTable, batch_id: int) -> None:
@@ -65,4 +74,4 @@ def upsert_processed(landed: DataFrame, raw: DataFrame, table: KeyedTable, batch
         new_bars = merge.absent(firsts, stored).select(*stored.columns)
         enriched = incremental.enrich_keys(stored, new_bars, firsts.select(*BAR_KEY, "created_at"))
         incoming = materialize(merge.with_decimal_fractions(enriched), "enriched")
-        table.write(merge.upserts(incoming, table.read(before=batch_id), BAR_KEY), batch_id)
+        table.write(merge.upserts(incoming, table.read_by_month(batch_id), BAR_KEY), batch_id)

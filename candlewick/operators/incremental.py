@@ -1,16 +1,19 @@
 """Indicators for a batch of new bars, at a cost that follows the batch and not the history.
 
 A new bar may be of any age. It needs the bars just before it, and it changes the indicators of
-those just after it; the rest of the history is neither shuffled nor written again.
+those just after it; the rest of its ticker's history, and all that is known of other tickers, is
+neither shuffled nor written again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import SECONDS_PER_DAY, slot_start
 from candlewick.operators import stored
-from candlewick.operators.frames import LONG_AVERAGE_ROWS, all_so_far, last_rows
-from candlewick.operators.lookup import having_keys, look_up
+from candlewick.operators.frames import LONG_AVERAGE_ROWS, SHORT_AVERAGE_ROWS, all_so_far, last_rows
+from candlewick.operators.lookup import having_keys, having_names, look_up
 from candlewick.operators.series import Series
 from candlewick.planning import dwarfs, is_small
 from candlewick.schemas import BAR_KEY, STORED_INDICATORS
@@ -117,6 +120,8 @@ def with_lateness(new_bars: DataFrame, totals: DataFrame, arrival: str) -> DataF
 
     The ticker was as far as the period ``totals`` of its history or an earlier arrival say.
     """
+    if not is_small(totals):
+        totals = having_names(totals, new_bars, "ticker", spread_by="period")
     reached = totals.groupBy("ticker").agg(F.max("newest").alias("_stored_until"))
     joined = look_up(new_bars, reached, "ticker", spread_by=arrival, how="left")
     series = Series.of(new_bars, "ticker", [arrival])
@@ -128,6 +133,53 @@ def with_lateness(new_bars: DataFrame, totals: DataFrame, arrival: str) -> DataF
     )
 
 
+def labels_on_arrival(
+    history: DataFrame, messages: DataFrame, arrival: Sequence[str], totals: DataFrame | None = None
+) -> DataFrame:
+    """The ``arrival`` columns of each message, with its bar's ``close`` and ``trend_label`` then.
+
+    ``messages`` is a written table of keys and closes, in which ``is_new`` marks those that add
+    their bar to ``history``. A message sees the history and the first n bars that its ticker has
+    been sent so far. As in a Fenwick tree, those are split into one *run* per binary digit of n.
+    Each run names its newest bars up to the message's instant, and the newest of all are the frame.
+    So the work grows with the logarithm of n, in whatever order the bars come.
+    """
+    sent = messages.select(*arrival, *BAR_KEY, "close", "is_new")
+    sent = Series.of(sent, "ticker", arrival).running_sum(sent, "n", F.col("is_new").cast("int"))
+    sent = materialize(sent, "arrivals")
+    new_bars = sent.where("is_new").selectExpr(*BAR_KEY, "close", "n - 1 AS n")
+    keys = materialize(sent.select(*BAR_KEY).distinct(), "keys")
+    bars, _ = _merged(history, new_bars, keys, totals)
+    digits = (sent.agg(F.max("n")).first()[0] or 0).bit_length()
+
+    def in_runs(rows: DataFrame, belongs: str, position: str) -> DataFrame:
+        """The history is the run of level -1."""
+        levels = rows.selectExpr("*", f"explode(sequence(-1, {digits - 1})) AS level")
+        chosen = levels.selectExpr("*", "shiftright(n, level) AS upper_digits").where(belongs)
+        run = f"struct(ticker, level, if(level < 0, 0, {position}) AS position)"
+        return chosen.withColumn("run", F.expr(run))
+
+    asks = in_runs(sent, "level < 0 OR upper_digits % 2 = 1", "upper_digits - 1")
+    asks = asks.selectExpr("run", "date_time", "true AS asks", *arrival)
+    members = in_runs(bars, "if(level < 0, NOT is_new, upper_digits % 2 = 0)", "upper_digits")
+    members = members.selectExpr("run", "date_time", "false AS asks", "close")
+
+    def with_frame(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        own_kind = last_rows(series.window("asks"), SHORT_AVERAGE_ROWS)
+        frame = F.collect_list(F.struct("date_time", "close")).over(own_kind)
+        framed = rows.withColumn("frame", F.when(~F.col("asks"), frame))
+        return framed.withColumn("frame", F.last("frame", True).over(all_so_far(window)))
+
+    timeline = members.unionByName(asks, allowMissingColumns=True)
+    series = Series.of(timeline, "run", ["date_time", "asks"])
+    answers = series.rolling(timeline, with_frame, SHORT_AVERAGE_ROWS, [F.col("asks")])
+    newest_first = F.sort_array(F.flatten(F.collect_list("frame")), asc=False)
+    closes = F.slice(newest_first, 1, SHORT_AVERAGE_ROWS)["close"].alias("closes")
+    frames = answers.where("asks").groupBy(*arrival).agg(closes)
+    label = stored.label_of_closes(F.col("closes")).alias("trend_label")
+    return frames.select(*arrival, F.get("closes", 0).alias("close"), label)
+
+
 def _period() -> Column:
     return slot_start("date_time", PERIOD_SECONDS).alias("period")
 
@@ -138,13 +190,18 @@ def _merged(
     keys: DataFrame | None = None,
     totals: DataFrame | None = None,
 ) -> tuple[DataFrame, Series]:
-    """Both inputs, told apart by ``is_new``; of a far larger history, only what lies near."""
-    if not is_small(new_bars):
+    """Both inputs, told apart by ``is_new``; of a large history, only what lies near."""
+    if not (is_small(new_bars) and is_small(history)):
         new_bars = materialize(new_bars, "new-bars")
     wanted = new_bars if keys is None else keys
-    if dwarfs(history, wanted):
-        totals = period_totals(history) if totals is None else totals
-        history = neighbourhood(history, totals, wanted)
+    if not is_small(history):
+        is_far_larger = dwarfs(history, wanted)
+        history = having_names(history, wanted, "ticker", spread_by="date_time")
+        if is_far_larger and totals is None:
+            history = neighbourhood(history, period_totals(history), wanted)
+        elif is_far_larger:
+            touched = having_names(totals, wanted, "ticker", spread_by="period")
+            history = neighbourhood(history, touched, wanted)
     bars = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )

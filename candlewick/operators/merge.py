@@ -24,7 +24,7 @@ def with_stored(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``is_stored`` and, as ``stored_<name>``, the given columns of the key's stored row."""
-    matches = _candidates(stored, incoming, key)
+    matches = candidates(stored, incoming, key)
     renamed = [f"{name} AS stored_{name}" for name in columns]
     joined = incoming.join(matches.selectExpr(*key, *renamed, "true is_stored"), list(key), "left")
     return joined.withColumn("is_stored", F.isnotnull("is_stored"))
@@ -32,7 +32,7 @@ def with_stored(
 
 def absent(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars whose key is not stored."""
-    return bars.join(_candidates(stored, bars, BAR_KEY), list(BAR_KEY), "left_anti")
+    return bars.join(candidates(stored, bars, BAR_KEY), list(BAR_KEY), "left_anti")
 
 
 def new_bars(bars: DataFrame, stored: DataFrame, *arrival: str) -> DataFrame:
@@ -97,6 +97,9 @@ def ignored_corrections(bars: DataFrame, stored: DataFrame, arrival: str) -> Dat
     )
 
 
-def _candidates(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Outer and anti-joins cannot broadcast the batch, so a large table is cut down to it first."""
+def candidates(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that can match ``incoming``, and of a small table all others too.
+
+    Outer and anti-joins cannot broadcast the batch, so a large table is cut down to it first.
+    """
     return having_keys(stored, incoming, key) if dwarfs(stored, incoming) else stored

@@ -9,6 +9,7 @@ from candlewick.plans.common_sql import (
     merged,
     stored_indicators,
 )
+from candlewick.plans.feeds_sql import VENDOR_FILE_BARS
 
 MERGED_LANDED = f"""{ACCEPTED_LANDED}, {merged("landed_id")},
     enriched AS ({stored_indicators("winners")})"""
@@ -89,3 +90,20 @@ INSERTABLE_BARS = f"""
 TICKER_HISTORY = """
     SELECT ticker, date_time, open, high, low, close, volume FROM raw_bars
     WHERE ticker = 'ZQVX' ORDER BY date_time"""
+
+BACKFILLED_BARS = f"""
+    WITH offered AS (
+        SELECT * FROM ({VENDOR_FILE_BARS})
+        QUALIFY feed_rank = min(feed_rank) OVER (PARTITION BY ticker)),
+    accepted AS (
+        SELECT ticker, date::TIMESTAMP AT TIME ZONE 'UTC' AS date_time, file_id, line_no,
+               fetched_at, {each_price(STORED_PRICE + " AS @")}, volume
+        FROM offered JOIN vendor_files USING (file_id, ticker)
+        WHERE length(ticker) <= 10
+          AND {each_price("coalesce(@ >= 0 AND @ < 99999999.99995, true)", " AND ")}),
+    winners AS (
+        SELECT * FROM (SELECT * FROM raw_bars UNION ALL BY NAME SELECT * FROM accepted)
+        QUALIFY row_number() OVER (
+            PARTITION BY ticker, date_time ORDER BY raw_id, fetched_at, file_id, line_no) = 1)
+    SELECT ticker, date_time, file_id, enriched.* EXCLUDE (ticker, date_time)
+    FROM ({stored_indicators("winners")}) enriched JOIN winners USING (ticker, date_time)"""

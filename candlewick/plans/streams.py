@@ -81,6 +81,13 @@ def ingestion_audit(spark: SparkSession, data_dir: str, deliveries: int = DELIVE
     return _replay(job, data_dir, "bar_messages", deliveries)
 
 
+def audit_trail_job(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Ingest the bar topic, logging each bar's trend on arrival and each rejected payload."""
+    job = consumer.TrendLoggingConsumer(spark, scratch_folder(spark, "audit-trail"))
+    job.store.seed(read_table(spark, data_dir, "raw_bars"))
+    return _replay(job, data_dir, "bar_messages", deliveries)
+
+
 def stream_replay_dedup(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -132,3 +132,24 @@ DAILY_CANDLES = f"""
            min(low) AS low, arg_max(close, bar_time) FILTER (close IS NOT NULL) AS close,
            sum(volume)::BIGINT AS volume, count(*) AS minutes
     FROM final GROUP BY symbol, date"""
+
+# The reason of a rejection is free text, so this states all other columns.
+AUDIT_TRAIL = f"""
+    WITH {_MERGED_MESSAGES},
+    bars AS (
+        SELECT ticker, date_time, close, NULL AS since FROM raw_bars
+        UNION ALL SELECT ticker, date_time, close, msg_id FROM added),
+    frames AS (
+        SELECT msg_id, list(b.close ORDER BY b.date_time DESC)[:7] AS closes
+        FROM accepted m JOIN bars b ON b.ticker = m.ticker AND b.date_time <= m.date_time
+        WHERE coalesce(since <= msg_id, true) GROUP BY msg_id),
+    labels AS (
+        SELECT msg_id, closes[1] AS stored_close, list_sum(closes) AS total,
+               sign(total) * 200 * (stored_close * list_count(closes) - total) AS gap,
+               CASE WHEN gap > abs(total) THEN 'UP' WHEN gap < -abs(total) THEN 'DOWN'
+                    ELSE 'NEUTRAL' END AS trend_label
+        FROM frames)
+    SELECT stages.*, if(stages.status = 'SUCCESS', date_time, NULL) AS date_time,
+           stored_close AS close, trend_label,
+           if(stages.status = 'SUCCESS', NULL, payload) AS rejected_payload
+    FROM ({AUDIT_STAGES}) stages JOIN checked USING (msg_id) LEFT JOIN labels USING (msg_id)"""

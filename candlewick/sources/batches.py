@@ -7,15 +7,16 @@ that repeats batch N can therefore read the table as it was before N and come to
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick.functions.times import utc_month
 from candlewick.operators.ranking import top_per_group
-from candlewick.schemas import LONG, TEXT, layout
+from candlewick.schemas import INSTANT, INT, LONG, MONTH, TEXT, layout
 from candlewick.sources.folders import Folder
 from candlewick.sources.tables import empty_table
 
@@ -26,6 +27,9 @@ FOLD_WIDTH = 16
 
 _PART_NAME = re.compile(r"batch_(-?\d+)_(-?\d+)_[0-9a-f]+")
 
+# Chooses stored rows by their key columns, and by their month if the table has one.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     first: int
@@ -34,12 +38,19 @@ class _Part(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table with a single writer. It need not exist before its first batch."""
+    """An append-only table with a single writer. It need not exist before its first batch.
+
+    With ``series``, a name and an instant, each batch has a folder per UTC month whose files are
+    sorted by both, so that a scan for some names and days skips the rest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, series: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._series = list(series)
         self._file_schema = schema
         self._folder = Folder(spark, path)
 
@@ -63,9 +74,18 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return max((part.last + 1 for part in self._parts()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the batch ``before``."""
-        return self._current(self._parts(before)).select(*self.schema.names)
+    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
+        """The table now, or as it was before the batch ``before``; ``only`` applies at the scan."""
+        return self._current(self._parts(before), only).select(*self.schema.names)
+
+    def read_by_month(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with any month column, a filter on which skips whole folders."""
+        names = [*self.schema.names, MONTH] if self._series else self.schema.names
+        return self._current(self._parts(before)).select(*names)
+
+    def verify(self) -> None:
+        """Read every stored value, so that a damaged file raises its error now."""
+        self._scan(self._parts()).write.format("noop").mode("overwrite").save()
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -88,14 +108,16 @@ class BatchTable:
         """What must be kept of ``parts`` when they are folded into one."""
         return self._scan(parts)
 
-    def _current(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._combined(parts)
+    def _current(self, parts: Sequence[_Part], only: Selection | None = None) -> DataFrame:
+        return only(self._scan(parts)) if only else self._scan(parts)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = layout(self._file_schema, **{MONTH: INT}) if self._series else self._file_schema
         if not parts:
-            return empty_table(self.spark, self._file_schema)
-        paths = [f"{self.path}/{part.name}" for part in parts]
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+            return empty_table(self.spark, schema)
+        # Spark would otherwise insist that all month folders have the same parent.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
 
     def _attempts(self) -> list[_Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
@@ -113,8 +135,15 @@ class BatchTable:
 
     def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
         typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._file_schema]
-        name = f"batch_{first}_{last}_{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*typed).write.parquet(f"{self.path}/{name}")
+        writer = self._writer(rows.selectExpr(*typed))
+        writer.parquet(f"{self.path}/batch_{first}_{last}_{uuid.uuid4().hex[:12]}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._series:
+            return rows.write
+        # Rebalancing divides a large month among many tasks, and gives small ones a file each.
+        months = rows.withColumn(MONTH, utc_month(self._series[-1])).hint("rebalance", MONTH)
+        return months.sortWithinPartitions(MONTH, *self._series).write.partitionBy(MONTH)
 
     def _fold_before(self, batch_id: int) -> None:
         """Keep the folders that a reader opens logarithmic in the number of batches."""
@@ -131,10 +160,11 @@ class KeyedTable(BatchTable):
 
     A batch holds only the rows that it changes, one per key, so an upsert costs what the batch
     does. An optional column ``action`` says what happened to each; ``deleted`` removes the key.
+    A key that ends in an instant is stored as a series.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, key if schema[key[-1]].dataType == INSTANT else ())
         self.key = list(key)
         self._file_schema = layout(schema, action=TEXT, batch_id=LONG)
 
@@ -157,5 +187,11 @@ class KeyedTable(BatchTable):
         newest = later if len(parts) == 2 else top_per_group(later, self.key, [F.desc("batch_id")])
         return oldest.join(later, self.key, "left_anti").unionByName(newest)
 
-    def _current(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._combined(parts).where("action != 'deleted'")
+    def _current(self, parts: Sequence[_Part], only: Selection | None = None) -> DataFrame:
+        if only is None:
+            rows = self._combined(parts)
+        else:
+            rows = only(self._scan(parts))
+            if len(parts) > 1:
+                rows = top_per_group(rows, self.key, [F.desc("batch_id")])
+        return rows.where("action != 'deleted'")

@@ -39,6 +39,16 @@ class Folder:
         if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
 
+    def last_modified(self) -> int:
+        """When the newest entry was changed, in milliseconds; 0 if there is none."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return max((entry.getModificationTime() for entry in entries), default=0)
+
+    def date_in_order(self, after: int) -> None:
+        """Give the entries times of change that rise with their names and lie beyond ``after``."""
+        for millis, name in enumerate(self.names(), max(after, self.last_modified()) + 1):
+            self._files.setTimes(self._child(name), millis, -1)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

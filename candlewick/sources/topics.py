@@ -32,13 +32,24 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder with one numbered segment of Parquet files per call of :meth:`publish`.
 
-    It has one publisher, and carries messages or decoded rows of any other ``schema``.
+    It has one publisher, and carries messages or decoded rows of any other ``schema``. A subscriber
+    takes at most ``batch_limit`` files per micro-batch. Spark takes the oldest first, so the files
+    of a segment are cut and dated along the ``order`` column, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = MESSAGE,
+        order: str | None = None,
+        batch_limit: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.order = order
+        self.batch_limit = batch_limit
         self._folder = Folder(spark, path)
         self._folder.create()
 
@@ -48,18 +59,25 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, segment: int | None = None) -> None:
         """Add a segment, all at once. One that is named and already there is not sent again."""
-        name = f"segment={self.end() if segment is None else segment}"
-        if not self._folder.holds(name):
-            hidden = f"_pending-{uuid.uuid4().hex}"
-            messages.select(*self.schema.names).write.parquet(f"{self.path}/{hidden}")
-            self._folder.rename(hidden, name)
+        segment = self.end() if segment is None else segment
+        if self._folder.holds(f"segment={segment}"):
+            return
+        hidden, rows = f"_pending-{uuid.uuid4().hex}", messages.select(*self.schema.names)
+        (rows.orderBy(self.order) if self.order else rows).write.parquet(f"{self.path}/{hidden}")
+        if self.order:
+            before = Folder(self.spark, f"{self.path}/segment={segment - 1}")
+            Folder(self.spark, f"{self.path}/{hidden}").date_in_order(before.last_modified())
+        self._folder.rename(hidden, f"segment={segment}")
 
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
         return self.spark.read.schema(layout(self.schema, segment=LONG)).parquet(self.path)
 
     def subscribe(self) -> DataFrame:
-        return self.spark.readStream.schema(layout(self.schema, segment=LONG)).parquet(self.path)
+        reader = self.spark.readStream.schema(layout(self.schema, segment=LONG))
+        if self.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        return reader.parquet(self.path)
 
     def subscribe_from_end(self, state_folder: str) -> DataFrame:
         """The first call notes the topic's end in ``state_folder``; later calls keep to that note.
@@ -74,11 +92,15 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
+    """A Kafka topic, of which a subscriber takes at most ``batch_limit`` messages per micro-batch.
+
+    Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    batch_limit: int | None = None
 
     def publish(self, messages: DataFrame, segment: int | None = None) -> None:
         """Send at least once; a retry may repeat messages, which consumers absorb."""
@@ -96,6 +118,8 @@ class KafkaTopic:
     def _stream(self, start: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka")
         reader = reader.option("kafka.bootstrap.servers", self.servers)
+        if self.batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return from_kafka_records(reader.options(subscribe=self.name, startingOffsets=start).load())
 
 
@@ -115,8 +139,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
     if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", address):
-        return KafkaTopic(spark, servers=kafka[1], name=kafka[2])
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, servers=kafka[1], name=kafka[2], batch_limit=batch_limit)
+    return FolderTopic(spark, address, order="msg_id", batch_limit=batch_limit)

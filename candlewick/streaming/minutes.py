@@ -11,6 +11,8 @@ from candlewick.sources.batches import BatchTable, KeyedTable
 from candlewick.sources.topics import Topic
 from candlewick.streaming.job import StreamJob
 
+_MINUTE_KEY = ("symbol", "bar_time")
+
 
 class TickFeed(StreamJob):
     """Publishes each symbol's newest close as a JSON tick whenever the symbol is heard from.
@@ -52,15 +54,15 @@ class DailyCandles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.minutes = BatchTable(spark, f"{folder}/minutes", MINUTE_BAR)
+        self.minutes = BatchTable(spark, f"{folder}/minutes", MINUTE_BAR, _MINUTE_KEY)
         prices = dict.fromkeys(PRICES, DOUBLE)
         schema = layout(symbol=TEXT, date=DATE, **prices, volume=LONG, minutes=LONG)
         self.candles = KeyedTable(spark, f"{folder}/candles", schema, ["symbol", "date"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes.write(batch, batch_id)
-        known, arrived = self.minutes.read(before=batch_id + 1), self.minutes.batch(batch_id)
-        touched = having_keys(known, arrived, ["symbol", "bar_time"], SECONDS_PER_DAY)
+        known = self.minutes.read_by_month(before=batch_id + 1)
+        touched = having_keys(known, self.minutes.batch(batch_id), _MINUTE_KEY, SECONDS_PER_DAY)
         self.candles.write(candles.daily_candles(touched), batch_id)
 
     def result(self) -> DataFrame:

@@ -18,7 +18,7 @@ from candlewick.schemas import (
     layout,
 )
 from candlewick.sources.batches import BatchTable, KeyedTable
-from candlewick.streaming.history import HistoryIndex
+from candlewick.sources.history import HistoryIndex
 from candlewick.streaming.job import StreamJob
 from candlewick.workspace import run_together
 

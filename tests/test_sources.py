@@ -9,14 +9,25 @@ import pytest
 from pyspark.sql.types import StructType
 
 from candlewick import workspace
-from candlewick.schemas import LANDED_BAR, STORED_BAR
+from candlewick.operators.lookup import having_keys
+from candlewick.schemas import BAR_KEY, LANDED_BAR, STORED_BAR
 from candlewick.sources import batches, topics
 from candlewick.sources.batches import BatchTable, KeyedTable
 from candlewick.sources.csv_files import read_csv, write_csv
 from candlewick.sources.database import Database
 from candlewick.sources.folders import Folder, TemporaryFolder
 from tests.brute_force import stored_bars
-from tests.support import assert_same_rows, frame, physical_plan, price, table, tuples, utc
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    price,
+    settings,
+    table,
+    tuples,
+    utc,
+)
 
 PAIR = "key STRING, value INT"
 
@@ -70,6 +81,23 @@ def test_a_keyed_table_behaves_like_a_dict_through_folding(spark, tmp_path, monk
     assert tuples(keyed.read()) == sorted(expected.items())
 
 
+def test_a_lookup_reads_only_its_month_before_and_after_a_fold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_WIDTH", 2)
+    bars = stored_bars("A", [price(n) for n in range(90)])
+    raw = BatchTable(spark, str(tmp_path), STORED_BAR, BAR_KEY)
+    # Spark's default encoding of instants has no statistics by which a scan could skip.
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.parquet.outputTimestampType": "INT96"}):
+        for batch_id in range(3):
+            raw.write(table(spark, "raw_bars", bars[batch_id::3]), batch_id)
+        assert len(raw.folded_folders()) == 2
+        for file in tmp_path.glob("*/utc_month=20230[13]/*.parquet"):
+            file.write_text("made-up damage, which no scan may meet")
+        for before in (1, None):
+            wanted = table(spark, "raw_bars", [bars[45]])
+            found = having_keys(raw.read_by_month(before), wanted, BAR_KEY)
+            assert tuples(found.select("close")) == [(45,)]
+
+
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     texts = ["007", "1e3", " padded ", "", None, 'a,"b"']
     texts += ["two\nlines", "cr\r\nlf", "#x", "Ö😀\\", "NaN"]

@@ -3,20 +3,24 @@
 import datetime as dt
 import json
 import math
+import random
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlewick import tuning
+from candlewick.jobs.backfill import backfill
 from candlewick.operators import stored
 from candlewick.plans import streams, streams_sql
-from candlewick.schemas import INPUT_TABLES, PROCESSED_BAR
+from candlewick.schemas import BAR_KEY, INPUT_TABLES, PRICE_POINT, PROCESSED_BAR
 from candlewick.sources import batches
 from candlewick.sources.database import Database
-from candlewick.sources.topics import FolderTopic
+from candlewick.sources.topics import FolderTopic, open_topic
 from candlewick.streaming import consumer, minutes, monitors, watchers
-from tests.brute_force import stored_bars
+from tests.brute_force import stored_bars, stored_indicators
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
@@ -24,9 +28,11 @@ from tests.support import (
     price,
     run_sql,
     settings,
+    shuffled_rows,
     table,
     tuples,
     utc,
+    watching_writes,
 )
 
 
@@ -85,6 +91,8 @@ def test_ingestion_is_whole_after_a_failed_write(spark, tmp_path, failing):
     getattr(broken.store, failing).write = fail
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         broken.catch_up(feed.topic.subscribe())
+    claimed = broken.store.audit.read().where("status = 'SUCCESS'")
+    assert claimed.join(broken.store.processed.read(), list(BAR_KEY), "left_anti").isEmpty()
 
     store = feed.deliver().store
     assert tuples(store.raw.read().select("close")) == [(1,), (2,)]
@@ -138,6 +146,78 @@ def test_batch_sizes_and_folding_change_nothing(spark, monkeypatch, query, sql,
     assert_same_rows(query(spark, dataset("sf0.001"), deliveries), run_sql(sql, dataset("sf0.001")))
 
 
+def test_untouched_tickers_add_nothing_to_what_a_batch_shuffles(spark, tmp_path):
+    def shuffled_with(others: int) -> int:
+        feed = Feed(spark, tmp_path / str(others), "bar_messages", consumer.BarConsumer)
+        series = [stored_bars(name, [price(1)] * 90) for name in ["A", *map(str, range(others))]]
+        raw = table(spark, "raw_bars", [bar for own in series for bar in own])
+        points = raw.select(*BAR_KEY, "close", "created_at").toDF(*PRICE_POINT.names)
+        feed.new_job().store.seed(raw, points)
+        counts, large = [], {tuning.SMALL_INPUT_BYTES.name: "0", tuning.NARROWING_RATIO.name: "0"}
+        with settings(spark, large):
+            feed.deliver(message(1, 95, 2.0))
+            with watching_writes(lambda rows: counts.append(shuffled_rows(rows))):
+                job = feed.deliver(message(2, 93, 3.0), message(3, 80, 3.0))
+        assert tuples(job.store.processed.batch(1).select("daily_return")) == [(-0.333333,), (2.0,)]
+        return sum(counts)
+
+    assert 0 < shuffled_with(200) <= 1.1 * shuffled_with(20)
+
+
+def test_a_backlog_drains_in_order_over_batches_of_bounded_size(spark, tmp_path):
+    sent = [message(number, number % 5, 1.0 + number) for number in range(20)]
+    topic = open_topic(spark, str(tmp_path / "topic"), batch_limit=1)
+    two_files = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, two_files):
+        for segment in (sent[:10], sent[10:]):
+            topic.publish(table(spark, "bar_messages", segment[::-1]))
+    job = consumer.ReplayFilter(spark, str(tmp_path / "job"))
+    job.catch_up(topic.subscribe())
+    assert job.raw.next_batch_id() == 4
+    assert tuples(job.result().select("msg_id")) == [(number,) for number in range(5)]
+
+
+def test_the_audit_has_each_trend_as_it_stood_and_each_rejected_payload(spark, tmp_path):
+    chance = random.Random(4)
+    closes = {number: chance.choice([None, 1, 2, 3]) for number in range(0, 90, 9)}
+    history = [bar for n, bar in enumerate(stored_bars("A", [None] * 90)) if n in closes]
+    history = [bar | {"close": price(close)} for bar, close in zip(history, closes.values())]
+    days = [*range(99, 59, -1), *chance.choices(range(100), k=160)]
+    sent, expected = [{"msg_id": -1, "payload": "{oops"}], [(-1, None, None, "{oops")]
+    for msg_id, number in enumerate(days):
+        sent.append(message(msg_id, number, close := chance.choice([None, 1, 2, 3])))
+        closes.setdefault(number, close)
+        so_far = [price(closes[n]) for n in sorted(closes) if n <= number][-7:]
+        expected.append((msg_id, so_far[-1], stored_indicators(so_far)[-1][-1], None))
+
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.TrendLoggingConsumer)
+    feed.new_job().store.seed(table(spark, "raw_bars", history))
+    feed.deliver(*sent[:150])
+    trail = feed.deliver(*sent[150:]).result()
+    assert tuples(trail.select("msg_id", "close", "trend_label", "rejected_payload")) == expected
+
+
+def test_a_stopped_backfill_between_two_runs_of_the_stream_loses_nothing(spark, tmp_path, caplog):
+    def file(rank: int, fetched: int, line: str) -> dict:
+        content = f"date,close,open,high,low,volume\n{line}"
+        return {"ticker": "A", "feed_rank": rank, "fetched_at": day(fetched), "content": content}
+
+    files = [file(1, 0, ""), file(2, 9, "2023-01-02,7"), file(2, 8, "2023-01-02,2\n2023-01-01,9")]
+    files = table(spark, "vendor_files", [*files, file(3, 0, "2023-01-05,5")])
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.BarConsumer)
+    broken = feed.deliver(message(0, 0, 1.0), message(1, 2, 4.0)).store
+    broken.processed.write = mock.Mock(side_effect=OSError("made-up outage"))
+    with pytest.raises(OSError, match="made-up outage"):
+        backfill(files, broken)
+    assert "1 files are empty or lack a required column" in caplog.messages
+
+    store = feed.deliver(message(2, 3, 8.0)).store
+    added, unusable = backfill(files, store)
+    assert added.isEmpty() and tuples(unusable.select("file_id", "status")) == [(0, "EMPTY")]
+    found = tuples(store.processed.read().select("close", "daily_return"))
+    assert found == [(1, None), (2, 1.0), (4, 1.0), (8, 1.0)]
+
+
 def test_a_late_bar_withdraws_a_trend_change(spark, tmp_path):
     history = table(spark, "raw_bars", stored_bars("A", [price(1)]))
     feed = Feed(spark, tmp_path, "landed_bars", lambda *at: watchers.TrendChanges(*at, history))
