@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs import dashboard
+from candlewick.jobs.backfill import backfill
+from candlewick.jobs.backtest import run_backtest
 from candlewick.jobs.publish import PUBLISHED_FEED, publish_cycle
 from candlewick.jobs.report import run_report
 from candlewick.operators import daily, vendor
@@ -22,11 +24,17 @@ from candlewick.sources.database import Database
 from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_table
 from candlewick.sources.topics import open_topic
-from candlewick.streaming.consumer import BarConsumer, DatabaseLander, MessageLander
+from candlewick.streaming.consumer import (
+    BarConsumer,
+    DatabaseLander,
+    MessageLander,
+    TrendLoggingConsumer,
+)
 from candlewick.streaming.job import StreamJob
 from candlewick.streaming.minutes import TickFeed
 
 _DATA_HELP = "the folder of input tables"
+_STORE_HELP = "the folder that ingest writes"
 _TOPIC_HELP = "a folder, or kafka://host:port/name"
 _EVERY_HELP = "keep running at an interval like '60 seconds' (default: stop when caught up)"
 
@@ -67,24 +75,37 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Publish one cycle of bar messages from the vendor bars."""
+    """Publish one cycle of bar messages from the vendor bars, and tell how many per ticker."""
     spark = create_session()
     bars, tickers = _vendor_inputs(spark, options)
     topic = open_topic(spark, options.topic)
     sent = publish_cycle(bars, tickers, options.as_of, topic, options.lookback_days, options.feed)
-    for ticker, messages in sent.orderBy("ticker").toLocalIterator():
-        print(f"{ticker}: {f'{messages} messages' if messages else 'no bars'}")
+    _deliver(sent.orderBy("messages", "ticker"), options)
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Ingest the bar topic into a store's raw, processed, price point and audit tables."""
     spark = create_session()
-    job = BarConsumer(spark, options.store)
+    job = (TrendLoggingConsumer if options.log_trends else BarConsumer)(spark, options.store)
     if options.seed_from:
         job.store.seed_from(options.seed_from)
     _consume(job, options)
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Add the bars that a store lacks from the vendor files, and list the unusable files."""
+    spark = create_session()
+    files = read_table(spark, options.data_dir, "vendor_files")
+    _, unusable = backfill(files, BarStore(spark, options.store))
+    _deliver(unusable, options)
+
+
+def _backtest(options: argparse.Namespace) -> None:
+    """Write the equity curves, trades and summary of trading the daily bars on their signals."""
+    bars = read_table(create_session(), options.data_dir, "daily_bars")
+    run_backtest(bars, options.output).show()
+
+
 def _land(options: argparse.Namespace) -> None:
     """Append every bar message, decoded but unchecked, to a Parquet or relational table."""
     spark = create_session()
@@ -104,18 +125,28 @@ def _ticks(options: argparse.Namespace) -> None:
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Refresh the dashboard's panels from a store, or from the report's CSV if that is empty."""
-    processed = BarStore(create_session(), options.store).processed.read()
+    """Refresh the dashboard's panels from a store, or failing that from the report's CSV."""
+    processed = BarStore(create_session(), options.store).processed
     dashboard.refresh(processed, options.report_csv, options.output)["overview"].show()
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _page(options: argparse.Namespace) -> None:
+    """Serve one ticker's history, key figures, trends and newest raw bars from a store."""
+    store = BarStore(create_session(), options.store)
+    panels = dashboard.ticker_page(store, options.ticker, options.start, options.end)
+    for name, panel in panels.items():
+        _deliver(panel, options, name)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace, name: str = "") -> None:
     if options.output is None:
+        if name:
+            print(name)
         rows.show(truncate=False)
     elif options.format == "csv":
-        write_csv(rows, options.output)
+        write_csv(rows, f"{options.output}/{name}")
     else:
-        rows.write.parquet(options.output)
+        rows.write.parquet(f"{options.output}/{name}")
 
 
 def _vendor_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +158,7 @@ def _vendor_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[Da
 
 
 def _consume(job: StreamJob, options: argparse.Namespace) -> None:
-    topic = open_topic(job.spark, options.topic)
+    topic = open_topic(job.spark, options.topic, options.batch_limit)
     stream = topic.subscribe_from_end(job.folder) if options.from_latest else topic.subscribe()
     job.start(stream, options.every).awaitTermination()
 
@@ -162,11 +193,22 @@ def _parser() -> argparse.ArgumentParser:
     _add_vendor_options(publish, vendor.PUBLISH_LOOKBACK_DAYS)
     publish.add_argument("--topic", required=True, help=_TOPIC_HELP)
     publish.add_argument("--feed", type=int, default=PUBLISHED_FEED, help="the feed rank to send")
+    _add_result_options(publish)
 
     ingest = command("ingest", _ingest)
     _add_consumer_options(ingest)
     ingest.add_argument("--store", required=True, help="the folder of the tables and checkpoint")
     ingest.add_argument("--seed-from", help="a folder of input tables to start a new store from")
+    ingest.add_argument("--log-trends", action="store_true", help="audit each bar's trend too")
+
+    fill = command("backfill", _backfill)
+    fill.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    fill.add_argument("--store", required=True, help=f"{_STORE_HELP}; stop ingest first")
+    _add_result_options(fill)
+
+    backtest = command("backtest", _backtest)
+    backtest.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    backtest.add_argument("--output", required=True, help="a new folder")
 
     land = command("land", _land)
     _add_consumer_options(land)
@@ -181,9 +223,16 @@ def _parser() -> argparse.ArgumentParser:
     ticks.add_argument("--every", help=_EVERY_HELP)
 
     board = command("dashboard", _dashboard)
-    board.add_argument("--store", required=True, help="the folder that ingest writes")
+    board.add_argument("--store", required=True, help=_STORE_HELP)
     board.add_argument("--report-csv", required=True, help="the report's enriched CSV export")
     board.add_argument("--output", required=True, help="the folder of the numbered refreshes")
+
+    page = command("page", _page)
+    page.add_argument("--store", required=True, help=_STORE_HELP)
+    page.add_argument("--ticker", help="default: the first in sorted order")
+    page.add_argument("--start", type=dt.date.fromisoformat, help="the first UTC date, yyyy-mm-dd")
+    page.add_argument("--end", type=dt.date.fromisoformat, help="the last UTC date, yyyy-mm-dd")
+    _add_result_options(page)
     return parser
 
 
@@ -204,3 +253,8 @@ def _add_consumer_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help=_TOPIC_HELP)
     command.add_argument("--from-latest", action="store_true", help="skip the backlog at first")
     command.add_argument("--every", help=_EVERY_HELP)
+    command.add_argument(
+        "--batch-limit",
+        type=int,
+        help="the most Kafka messages, or files of a folder, that one micro-batch takes",
+    )

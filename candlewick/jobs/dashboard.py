@@ -1,53 +1,137 @@
 """The dashboard's data: where it comes from, and the panels that are prepared from it."""
 
+import datetime as dt
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import SECONDS_PER_DAY, utc_date
+from candlewick.functions.times import (
+    SECONDS_PER_DAY,
+    utc_date,
+    utc_midnight,
+    utc_month,
+    within_dates,
+)
 from candlewick.operators import serving
-from candlewick.schemas import PRICE, PRICES, REPORT_ROW
+from candlewick.operators.frames import label_counts
+from candlewick.operators.ranking import numbered, top_overall
+from candlewick.schemas import MONTH, PRICE, PRICES, REPORT_ROW
+from candlewick.sources.batches import BatchTable
 from candlewick.sources.csv_files import read_csv
 from candlewick.sources.folders import Folder
-from candlewick.workspace import run_together
+from candlewick.sources.store import BarStore
+from candlewick.workspace import materialize, run_together, scratch_scope
 
+logger = logging.getLogger(__name__)
 
-def load_rows(processed: DataFrame, report_csv: str) -> tuple[DataFrame, str]:
-    """The presented rows and their source: ``live`` if it has rows, else ``csv``, else ``none``."""
-    if not processed.isEmpty():
-        return serving.present(processed), "live"
-    exported = read_csv(processed.sparkSession, report_csv, REPORT_ROW)
-    return exported, "none" if exported.isEmpty() else "csv"
 
+def load_rows(processed: BatchTable, report_csv: str) -> tuple[DataFrame, str]:
+    """The presented rows and their source, which is never a mix.
 
-def refresh(processed: DataFrame, report_csv: str, output: str) -> dict[str, DataFrame]:
+    That is ``live`` if the table can be read in full and has rows, else ``csv``, else ``none``.
+    """
+    try:
+        processed.verify()
+        if not (live := processed.read()).isEmpty():
+            return serving.present(live), "live"
+    except (Py4JJavaError, PySparkException) as error:
+        cause = str(getattr(error, "java_exception", error)).splitlines()[0]
+        logger.warning("cannot read %s, so the report is served: %s", processed.path, cause)
+    exported = read_csv(processed.spark, report_csv, REPORT_ROW)
+    if not exported.isEmpty():
+        return exported, "csv"
+    logger.warning("no source is available: neither %s nor %s", processed.path, report_csv)
+    return exported, "none"
+
+
+def refresh(processed: BatchTable, report_csv: str, output: str) -> dict[str, DataFrame]:
     """Write every panel as Parquet to ``<output>/refresh=<n>/<panel>`` and return them by name.
 
     Each panel names its ``data_source``. Every refresh takes the next number, so the panels that a
     dashboard is reading are never changed under it.
     """
-    spark = processed.sparkSession
+    spark = processed.spark
     number = max(Folder(spark, output).numbers("refresh="), default=0) + 1
     rows, source = load_rows(processed, report_csv)
     if source != "live":
         rows = _in_store_types(rows)
-    panels = {
-        "overview": partial(serving.overview, date=utc_date("date")),
-        "tickers": serving.ticker_list,
-        "ticker_summary": serving.ticker_summary,
-        "recent_trends": serving.recent_trends,
-        "snapshot": serving.latest_snapshot,
-    }
 
-    def deliver(name: str) -> DataFrame:
-        panel = panels[name](rows).withColumn("data_source", F.lit(source))
+    def deliver(name: str, build: Callable[[DataFrame], DataFrame], basis: DataFrame) -> tuple:
+        panel = build(basis).withColumn("data_source", F.lit(source))
         path = f"{output}/refresh={number}/{name}"
         panel.write.parquet(path)
-        return spark.read.schema(panel.schema).parquet(path)
+        return name, spark.read.schema(panel.schema).parquet(path)
+
+    def deliver_totals(panels: Mapping[str, Callable[[DataFrame], DataFrame]]) -> list[tuple]:
+        totals = materialize(serving.ticker_totals(rows), "ticker-totals")
+        return run_together(spark, *[partial(deliver, *panel, totals) for panel in panels.items()])
+
+    of_totals = {
+        "overview": serving.overview_panel,
+        "tickers": serving.ticker_list,
+        "ticker_summary": serving.summary_panel,
+        "snapshot": serving.snapshot_panel,
+    }
+    with scratch_scope():
+        written, trends = run_together(
+            spark,
+            partial(deliver_totals, of_totals),
+            partial(deliver, "recent_trends", serving.recent_trends, rows),
+        )
+    return dict([*written, trends])
+
+
+def source_summary(processed: BatchTable, report_csv: str) -> DataFrame:
+    """Per ticker, what a load would serve now: its source, bars by trend, dates and best return."""
+    rows, source = load_rows(processed, report_csv)
+    date = utc_date("date") if source == "live" else F.col("date")
+    return rows.groupBy("ticker", F.lit(source).alias("data_source")).agg(
+        F.count("*").alias("bars"),
+        *label_counts()[:2],
+        F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"),
+        F.max("daily_return_pct").alias("max_return_pct"),
+    )
 
-    written = run_together(spark, *[partial(deliver, name) for name in panels])
-    return dict(zip(panels, written, strict=True))
+
+def ticker_page(
+    store: BarStore,
+    ticker: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    raw_rows: int = 50,
+) -> dict[str, DataFrame]:
+    """The panels of one ticker over a range of whole UTC dates, by name.
+
+    The default is the first ticker in sorted order, and all its dates. ``recent_raw`` has the
+    newest stored bars whatever the range. A selection without bars is warned of, and has no rows.
+    """
+    if ticker is None:
+        ticker = store.raw.read().agg(F.min("ticker")).first()[0]
+    own = F.col("ticker") == F.lit(ticker)
+    chosen = own & within_dates(F.col("date_time"), start, end)
+    if start is not None:
+        chosen &= F.col(MONTH) >= utc_month(utc_midnight(start))
+    if end is not None:
+        chosen &= F.col(MONTH) <= utc_month(utc_midnight(end))
+    presented = serving.present(store.processed.read(only=lambda rows: rows.where(chosen)))
+    selection = numbered(presented, ["date"])
+    if selection.isEmpty():
+        logger.warning("no bars of %s from %s to %s", ticker, start or "first", end or "last")
+    history = selection.withColumnRenamed("date", "date_time")
+    newest_first = [F.desc("date_time")]
+    return {
+        "history": history,
+        "kpi": top_overall(history, newest_first, 1),
+        "recent_raw": top_overall(store.raw.read().where(own), newest_first, raw_rows),
+        "trend_counts": serving.trend_counts(selection).drop("range_bars"),
+        "recent_trends": serving.recent_trends(selection),
+    }
 
 
 def _in_store_types(exported: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import display
 from candlewick.functions.numeric import round_half_even
-from candlewick.functions.times import utc_midnight, within_dates
+from candlewick.functions.times import utc_date, utc_midnight, within_dates
 from candlewick.operators.frames import label_counts
 from candlewick.operators.ranking import numbered, top_overall, top_per_group
 from candlewick.schemas import AUDIT_ENTRY, BAR_VALUES, FRACTION, PROCESSED_BAR
 
 KEY_FIGURES = ("close", "ma_7", "ma_30", "daily_return_pct", "volatility_7d", "trend_label")
+_SNAPSHOT_PLACES = {"close": 2, "ma_7": 2, "ma_30": 2, "daily_return_pct": 3}
 
 
 def present(processed: DataFrame) -> DataFrame:
@@ -90,19 +91,41 @@ def key_figures(presented: DataFrame) -> DataFrame:
     return newest.select("ticker", F.col("date").alias("date_time"), *KEY_FIGURES)
 
 
-def ticker_summary(presented: DataFrame) -> DataFrame:
+def ticker_totals(presented: DataFrame) -> DataFrame:
+    """One row per ticker with all that the summary, the snapshot and the overview need."""
+    last_known = [
+        F.expr(f"max_by({name}, if({name} IS NULL, NULL, date)) AS {name}")
+        for name in (*_SNAPSHOT_PLACES, "trend_label")
+    ]
+    return presented.groupBy("ticker").agg(
+        F.count("*").alias("bars"),
+        *label_counts(),
+        F.min("date").alias("first_time"),
+        F.max("date").alias("last_time"),
+        F.max_by(F.struct(*KEY_FIGURES), "date").alias("newest"),
+        F.struct(*last_known).alias("last_known"),
+    )
+
+
+def summary_panel(totals: DataFrame) -> DataFrame:
     """Per ticker: its bars by trend, the time they span, and the key figures of the newest."""
-    return (
-        presented.groupBy("ticker")
-        .agg(
-            F.count("*").alias("bars"),
-            *label_counts(),
-            F.min("date").alias("first_time"),
-            F.max("date").alias("last_time"),
-            F.max_by(F.struct(*KEY_FIGURES), "date").alias("_newest"),
-        )
-        .select("*", "_newest.*")
-        .drop("_newest")
+    return totals.select("*", "newest.*").drop("newest", "last_known")
+
+
+def snapshot_panel(totals: DataFrame) -> DataFrame:
+    """The :func:`latest_snapshot` from the :func:`ticker_totals`."""
+    shown = [_shown(name, places) for name, places in _SNAPSHOT_PLACES.items()]
+    known = totals.selectExpr("ticker", "last_time AS date_time", "last_known.*")
+    return known.select("ticker", "date_time", *shown, "trend_label")
+
+
+def overview_panel(totals: DataFrame) -> DataFrame:
+    """The :func:`overview` from the :func:`ticker_totals`."""
+    return totals.agg(
+        F.zeroifnull(F.sum("bars")).alias("row_count"),
+        F.count("ticker").alias("ticker_count"),
+        utc_date(F.min("first_time")).alias("first_date"),
+        utc_date(F.max("last_time")).alias("last_date"),
     )
 
 
@@ -130,16 +153,7 @@ def trend_counts(
 
 def latest_snapshot(presented: DataFrame) -> DataFrame:
     """Per ticker, the last known value of each shown column; they may come from different bars."""
-    places = {"close": 2, "ma_7": 2, "ma_30": 2, "daily_return_pct": 3}
-    last_known = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, date)) AS {name}")
-        for name in (*places, "trend_label")
-    ]
-    return (
-        presented.groupBy("ticker")
-        .agg(F.max("date").alias("date_time"), *last_known)
-        .select("ticker", "date_time", *[_shown(*item) for item in places.items()], "trend_label")
-    )
+    return snapshot_panel(ticker_totals(presented))
 
 
 def direction(change: Column, zero_is_gain: bool) -> Column:

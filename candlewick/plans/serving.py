@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import utc_date
-from candlewick.jobs import dashboard
+from candlewick.jobs import dashboard, load
 from candlewick.operators import candles, daily, serving, stored
 from candlewick.plans.defaults import FIRST_DATE, LAST_DATE, TICKER
-from candlewick.schemas import PROCESSED_BAR, REPORT_ROW
+from candlewick.schemas import PROCESSED_BAR, REPORT_ROW, STORED_BAR
 from candlewick.sources.csv_files import write_csv
 from candlewick.sources.store import BarStore
 from candlewick.sources.tables import read_table
@@ -60,7 +60,7 @@ def display_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of each shown column, for all tickers."""
-    return serving.latest_snapshot(serving.present(stored.enrich(_raw(spark, data_dir))))
+    return serving.latest_snapshot(serving.present(stored.enrich_last_known(_raw(spark, data_dir))))
 
 
 def price_history(
@@ -123,12 +123,37 @@ def intraday_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.intraday_change(minutes, _raw(spark, data_dir))
 
 
+def intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's running volume-weighted average price through each day of the minute feed."""
+    return candles.intraday_vwap(read_table(spark, data_dir, "minute_bars"))
+
+
+def ticker_page_job(
+    spark: SparkSession,
+    data_dir: str,
+    ticker: str | None = "0000006",
+    start: dt.date | None = dt.date(2024, 11, 1),
+    end: dt.date | None = dt.date(2024, 12, 10),
+) -> DataFrame:
+    """Ingest the landed bars, then serve one ticker's history, key figures and newest raw bars."""
+    store = BarStore(spark, scratch_folder(spark, "ticker-page"))
+    store.seed(_raw(spark, data_dir))
+    load.ingest_landed(read_table(spark, data_dir, "landed_bars"), store)
+    panels = dashboard.ticker_page(store, ticker, start, end)
+    history, kpi, raw = (
+        panels[name].withColumn("panel", F.lit(name)) for name in ("history", "kpi", "recent_raw")
+    )
+    indicators = ("daily_return_pct", "ma_7", "ma_30", "volatility_7d", "trend_label")
+    stacked = history.unionByName(kpi).unionByName(raw, allowMissingColumns=True)
+    return stacked.selectExpr("panel", "int(place) place", *STORED_BAR.names, "source", *indicators)
+
+
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a live store, refresh all panels from it and return the summary per ticker."""
     folder = scratch_folder(spark, "dashboard")
     live = BarStore(spark, f"{folder}/store").processed
     live.seed(stored.enrich(_raw(spark, data_dir)))
-    summary = dashboard.refresh(live.read(), f"{folder}/csv", f"{folder}/panels")["ticker_summary"]
+    summary = dashboard.refresh(live, f"{folder}/csv", f"{folder}/panels")["ticker_summary"]
     return summary.select("ticker", "data_source", *summary.drop("ticker", "data_source").columns)
 
 
@@ -138,7 +163,7 @@ def offline_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = daily.enrich(read_table(spark, data_dir, "daily_bars"))
     write_csv(enriched.select(*REPORT_ROW.names), f"{folder}/csv")
     live = BarStore(spark, f"{folder}/store").processed
-    rows, source = dashboard.load_rows(live.read(), f"{folder}/csv")
+    rows, source = dashboard.load_rows(live, f"{folder}/csv")
     return rows.withColumn("data_source", F.lit(source))
 
 

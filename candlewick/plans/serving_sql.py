@@ -1,6 +1,7 @@
 """The results of :mod:`candlewick.plans.serving` in DuckDB SQL."""
 
 from candlewick.plans.common_sql import PROCESSED, REPORT, quotient_half_even, utc_date
+from candlewick.plans.ingest_sql import MERGED_LANDED
 
 _IN_RANGE = f"{utc_date('date_time')} BETWEEN DATE '2024-09-03' AND DATE '2024-11-15'"
 _NEWEST_FIRST = "row_number() OVER (PARTITION BY ticker ORDER BY date_time DESC)::INT"
@@ -138,3 +139,31 @@ LIVE_TICKER_SUMMARY = f"""
     FROM processed WINDOW own AS (PARTITION BY ticker) QUALIFY {_NEWEST_FIRST} = 1"""
 
 EXPORTED_REPORT = f"WITH {REPORT} SELECT * EXCLUDE (bar_id), 'csv' AS data_source FROM report"
+
+RUNNING_VWAP = f"""
+    WITH final AS (
+        SELECT *, if(isfinite(high) AND isfinite(low) AND isfinite(close) AND volume > 0,
+                     volume, NULL) AS counted
+        FROM minute_bars
+        QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY polled_at DESC) = 1)
+    SELECT symbol, bar_time, if(isfinite(close), close, NULL) AS close,
+           try_cast(coalesce(sum(counted) OVER w, 0) AS BIGINT) AS day_volume,
+           sum((high + low + close) / 3 * counted) OVER w / sum(counted) OVER w AS vwap
+    FROM final WINDOW w AS (PARTITION BY symbol, {utc_date("bar_time")} ORDER BY bar_time)"""
+
+TICKER_PAGE = f"""
+    WITH {MERGED_LANDED},
+    selection AS (
+        SELECT ticker, date_time, open, high, low, close, volume, NULL::VARCHAR AS source,
+               round(daily_return * 100, 4) AS daily_return_pct, ma_7, ma_30,
+               round(volatility * 100, 4) AS volatility_7d, trend_label
+        FROM enriched
+        WHERE ticker = '0000006'
+          AND {utc_date("date_time")} BETWEEN DATE '2024-11-01' AND DATE '2024-12-10')
+    SELECT 'history' AS panel, row_number() OVER (ORDER BY date_time)::INT AS place, *
+    FROM selection
+    UNION ALL SELECT 'kpi', {_NEWEST_FIRST} AS place, * FROM selection QUALIFY place = 1
+    UNION ALL
+    SELECT 'recent_raw', {_NEWEST_FIRST} AS place, * EXCLUDE (created_at, inserted),
+           NULL, NULL, NULL, NULL, NULL
+    FROM winners WHERE ticker = '0000006' QUALIFY place <= 50"""

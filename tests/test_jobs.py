@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlewick.cli import main
-from candlewick.jobs import load
+from candlewick.jobs import dashboard, load
 from candlewick.jobs.report import GrowingReport
 from candlewick.operators import daily, merge, stored
 from candlewick.plans.catalog import all_queries
-from candlewick.schemas import BAR_KEY, POINT_KEY, PRICE_POINT, RAW_BAR
+from candlewick.schemas import BAR_KEY, POINT_KEY, PRICE_POINT, RAW_BAR, REPORT_ROW
 from candlewick.sources.batches import BatchTable, KeyedTable
+from candlewick.sources.csv_files import write_csv
+from candlewick.sources.store import BarStore
 from candlewick.sources.topics import FolderTopic
 from candlewick.streaming.consumer import MessageLander
 from tests.brute_force import daily_bars, stored_bars
@@ -74,8 +76,8 @@ def test_the_report_is_written_replaced_and_served_offline(spark, tmp_path, vend
         run("report", data_dir=vendor_dir, tickers=tickers, as_of="2024-12-05", output=output)
 
     assert len(list(output.glob("enriched/ticker=*"))) == 2
-    [file] = output.glob("enriched/ticker=007/*.parquet")
-    dates = pq.ParquetFile(file).read()["date"].to_pylist()
+    files = sorted(output.glob("enriched/ticker=007/*.parquet"))
+    dates = [date for file in files for date in pq.ParquetFile(file).read()["date"].to_pylist()]
     assert dates == [dt.date(2024, 12, day) for day in range(1, 5)]
     summary = [(row["ticker"], row["avg_close"]) for row in csv_rows(output / "summary")]
     assert summary == [("007", "2.5"), ("A=F", "2.5")]
@@ -98,10 +100,11 @@ def test_the_report_leaves_a_folder_of_other_files_alone(spark, tmp_path, vendor
     assert (tmp_path / "summary").read_text() == "not a report"
 
 
-def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir, capsys):
+def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir):
     topic, store, panels = (tmp_path / name for name in ("topic", "store", "panels"))
-    run("publish", data_dir=vendor_dir, as_of="2024-12-31", lookback_days=28, topic=topic)
-    assert capsys.readouterr().out == "007: 3 messages\nSILENT: no bars\n"
+    window = {"as_of": "2024-12-31", "lookback_days": 28}
+    run("publish", data_dir=vendor_dir, topic=topic, output=tmp_path / "sent", **window)
+    assert tuples(pq.read_table(tmp_path / "sent")) == [("007", 3), ("SILENT", 0)]
     run("land", topic=topic, folder=tmp_path / "landing")
     assert MessageLander(spark, str(tmp_path / "landing")).result().count() == 3
 
@@ -118,6 +121,62 @@ def test_published_bars_reach_the_dashboard(spark, tmp_path, vendor_dir, capsys)
     assert csv_rows(tmp_path / "answer") == [{"ticker": "007", "status": "SUCCESS", "n": "3"}]
 
 
+def test_a_ticker_and_range_are_served_from_the_store(spark, tmp_path, vendor_dir, caplog):
+    topic, store = tmp_path / "topic", tmp_path / "store"
+    run("publish", data_dir=vendor_dir, tickers="007,a=f", as_of="2024-12-31", topic=topic)
+    run("ingest --log-trends", topic=topic, store=store, batch_limit=5)
+
+    def page(name: str, **selection: str) -> dict[str, list[tuple]]:
+        run("page", store=store, output=tmp_path / name, **selection)
+        shown = {"trend_counts": ["ticker", "trend_label", "bars"]}
+        return {
+            own.name: tuples(pq.read_table(own, columns=shown.get(own.name, ["place", "close"])))
+            for own in (tmp_path / name).iterdir()
+        }
+
+    assert page("chosen", ticker="A=F", start="2024-12-02", end="2024-12-03") == {
+        "history": [(1, 2), (2, 3)],
+        "kpi": [(1, 3)],
+        "recent_raw": [(1, 5), (2, 4), (3, 3), (4, 2), (5, 1)],
+        "trend_counts": [("A=F", "UP", 2)],
+        "recent_trends": [(1, 3), (2, 2)],
+    }
+    assert page("default")["trend_counts"] == [("007", "NEUTRAL", 1), ("007", "UP", 4)]
+    assert not any(page("unknown", ticker="7").values())
+    assert "no bars of 7 from first to last" in caplog.messages
+
+
+def test_an_unreadable_store_falls_back_to_the_report_until_it_is_whole(spark, tmp_path, caplog):
+    live, export = BarStore(spark, str(tmp_path)).processed, str(tmp_path / "export")
+    live.seed(stored.enrich(table(spark, "raw_bars", stored_bars("LIVE", [price(1)] * 40))))
+    report = daily.enrich(table(spark, "daily_bars", daily_bars("007", [1.0, 2.0])))
+    write_csv(report.select(*REPORT_ROW.names), export)
+
+    def served(report_csv: str) -> list[tuple]:
+        return [row[:3] for row in tuples(dashboard.source_summary(live, report_csv))]
+
+    [file] = tmp_path.glob("processed/*/utc_month=202302/*.parquet")
+    intact = file.read_bytes()
+    file.write_bytes(intact[:4] + b"made-up damage" + intact[18:])
+    assert served(export) == [("007", "csv", 2)] and file.name in caplog.text
+    assert served(str(tmp_path / "absent")) == [] and "no source is available" in caplog.text
+    file.write_bytes(intact)
+    assert served(export) == [("LIVE", "live", 40)]
+
+
+def test_a_backtest_writes_curves_trades_and_a_summary(spark, tmp_path):
+    bars = daily_bars("A", [4.0, 8.0, 16.0, 0.0, 2.0, 32.0, 64.0])
+    run("backtest", data_dir=write_dataset(tmp_path, daily_bars=bars), output=tmp_path / "out")
+    assert tuples(pq.read_table(tmp_path / "out" / "summary")) == [
+        ("A", "crossover", 0, 0, 0, 1.0, 0.0),
+        ("A", "hold", 5, 1, 1, 16.0, 0.875),
+        ("A", "trend", 3, 2, 1, 0.5, 0.875),
+    ]
+    trades = pq.read_table(tmp_path / "out" / "trades", columns=["entry_close", "exit_close"])
+    assert tuples(trades) == [(4.0, 64.0), (8.0, 2.0), (32.0, 64.0)]
+    assert pq.read_table(tmp_path / "out" / "equity").num_rows == 3 * 6
+
+
 def test_ticks_follow_a_folder(spark, tmp_path):
     (tmp_path / "minutes").mkdir()
     now = utc("2024-12-02")
@@ -144,11 +203,19 @@ def test_a_growing_report_equals_one_made_in_one_go(spark, tmp_path, either_scal
     report.extend(bars.where("bar_id < 101"))
     first_files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
     report.extend(bars.where("bar_id >= 90"))
-    report.extend(bars)
+    assert report.extend(bars).isEmpty()
     assert_same_rows(report.read(), daily.enrich(bars))
     assert first_files == {file: file.stat().st_mtime_ns for file in first_files}
 
 
+def test_a_bar_too_late_for_a_growing_report_is_reported(spark, tmp_path, caplog):
+    bars = table(spark, "daily_bars", daily_bars("A", [1.0, 2.0, 3.0]))
+    report = GrowingReport(spark, str(tmp_path))
+    report.extend(bars.where("close != 2"))
+    assert tuples(report.extend(bars).select("close")) == [(2.0,)]
+    assert "1 bars came too late" in caplog.text and report.read().count() == 2
+
+
 def test_loading_raw_bars_again_adds_nothing(spark, tmp_path, either_scale):
     raw = BatchTable(spark, str(tmp_path), RAW_BAR)
     raw.seed(table(spark, "raw_bars", stored_bars("A", [None])))
