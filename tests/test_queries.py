@@ -36,6 +36,7 @@ from tests.support import (
     records,
     run_sql,
     settings,
+    watching_writes,
     write_dataset,
 )
 
@@ -71,6 +72,8 @@ STATED_IN_SQL = {
     serving.return_direction: serving_sql.RETURN_DIRECTION,
     serving.period_candles: serving_sql.PERIOD_CANDLES,
     serving.intraday_change: serving_sql.INTRADAY_CHANGE,
+    serving.intraday_vwap: serving_sql.RUNNING_VWAP,
+    serving.ticker_page_job: serving_sql.TICKER_PAGE,
     serving.dashboard_refresh_job: serving_sql.LIVE_TICKER_SUMMARY,
     serving.offline_dashboard_job: serving_sql.EXPORTED_REPORT,
     feeds.vendor_file_check: feeds_sql.VENDOR_FILE_CHECK,
@@ -91,6 +94,7 @@ STATED_IN_SQL = {
     ingest.enrich_new_bars: ingest_sql.ENRICHED_NEW_BARS,
     ingest.late_bar_repair: ingest_sql.STALE_BARS,
     ingest.ignored_corrections: ingest_sql.IGNORED_CORRECTIONS,
+    ingest.vendor_backfill_job: ingest_sql.BACKFILLED_BARS,
     ingest.database_append: ingest_sql.INSERTABLE_BARS,
     ingest.database_history_scan: ingest_sql.TICKER_HISTORY,
     streams.stream_enrich_job: streams_sql.INGESTED_BARS,
@@ -122,13 +126,19 @@ STATED_IN_SQL = {
     market.market_beta: market_sql.MARKET_BETA,
     market.watchlist_correlations: market_sql.WATCHLIST_CORRELATIONS,
     market.comovement_groups: market_sql.COMOVEMENT_GROUPS,
+    market.trend_backtest_job: market_sql.STRATEGY_SUMMARY,
+    market.watchlist_performance: market_sql.WATCHLIST_PERFORMANCE,
 }
 
 # The queries whose paths for huge tables no smaller test takes.
 PLANNED_BY_SIZE = [
     report.volume_spikes,
+    report.recent_returns,
     report.batch_report_job,
+    serving.latest_snapshot,
     serving.intraday_change,
+    serving.intraday_vwap,
+    ingest.vendor_backfill_job,
     ingest.upsert_processed,
     ingest.ignored_corrections,
     streams.stream_enrich_job,
@@ -149,6 +159,10 @@ SORTED_BY = {
 }
 
 
+def assert_scalable(plan: str) -> None:
+    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 class Outcome(NamedTuple):
     rows: pa.Table
     plan: str
@@ -187,7 +201,9 @@ class Runs:
 
 @pytest.fixture(scope="module")
 def usual(request) -> Runs:
-    return Runs(request, dataset("sf0.01"))
+    """A job that is about to write a table by a forbidden plan fails there."""
+    with watching_writes(lambda rows: assert_scalable(physical_plan(rows))):
+        return Runs(request, dataset("sf0.01"))
 
 
 @pytest.fixture(scope="module")
@@ -234,7 +250,7 @@ def test_query_has_the_same_columns_whatever_its_rows(usual, odd, empty, query):
 
 @pytest.mark.parametrize("query", all_queries().values())
 def test_query_needs_no_cross_join_and_no_python_per_row(usual, query):
-    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", usual[query].plan)
+    assert_scalable(usual[query].plan)
 
 
 @pytest.mark.parametrize("query", SORTED_BY)
@@ -264,3 +280,12 @@ def test_audit_names_the_stage_of_every_message_and_gives_a_reason(usual, odd, q
         expected = run_sql(streams_sql.AUDIT_STAGES, runs.data_dir)
         assert_same_rows(runs[query].rows.drop_columns("message"), expected)
         assert runs[query].rows["message"].null_count == 0
+
+
+@pytest.mark.parametrize("query", [streams.audit_trail_job])
+def test_the_audit_trail_has_each_trend_on_arrival_or_a_reason(usual, odd, as_if_huge, query):
+    for runs in (usual, odd, as_if_huge):
+        expected = run_sql(streams_sql.AUDIT_TRAIL, runs.data_dir)
+        assert_same_rows(runs[query].rows.drop_columns("reason"), expected)
+        for row in records(runs[query].rows):
+            assert bool(row["reason"]) == (row["status"] != "SUCCESS")
