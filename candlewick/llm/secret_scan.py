@@ -71,16 +71,21 @@ def label_tokens(docs: DataFrame) -> DataFrame:
     return docs.select(found.alias("found")).select(F.inline("found.tokens"))
 
 
-def learn_formats(examples: DataFrame, sample_size: int = 1000, max_chars: int = 256) -> Formats:
-    """Infer a format from the ``value`` of each ``kind`` of example, of which there are a few.
+def learn_formats(
+    examples: DataFrame, sample_size: int = 1000, max_chars: int = 256, max_kinds: int = 100
+) -> Formats:
+    """Infer a format from the ``value`` of each ``kind`` of example.
 
     Those of the kind ``ordinary`` show what is no credential. Of each kind, at most ``sample_size``
     distinct values of up to ``max_chars`` characters are used. Rows with a null are ignored.
+    More than ``max_kinds`` kinds are an error.
     """
     usable = examples.select("kind", "value").where(F.length("value").between(1, max_chars))
-    shapes = defaultdict(list)
-    for row in sample_per_label(usable, "kind", sample_size).collect():
+    sample, shapes = sample_per_label(usable, "kind", sample_size), defaultdict(list)
+    for row in sample.limit(max_kinds * sample_size + 1).collect():
         shapes[row.kind].append(row.value.encode().translate(_SHAPE))
+    if len(shapes) > max_kinds:
+        raise ValueError(f"the examples are of more than {max_kinds} kinds")
     alphabet_size = len(_CLASSES) + len(_PUNCTUATION)
     ordinary = infer(shapes.pop(ORDINARY, []), alphabet_size)
     return Formats({kind: infer(own, alphabet_size) for kind, own in shapes.items()}, ordinary)
