@@ -20,12 +20,16 @@ from candlewick.workspace import materialize
 
 # Texts are compressed in passages of this size. In a longer one, the text's own earlier part would
 # drown out the dictionary.
-PASSAGE_SIZE = 1024
+PASSAGE_SIZE = 512
 FOLDS = 3
 _LEVEL = 3
 # What a frame takes beside its content, which would otherwise dominate a very short text.
 _FRAME_BYTES = 9
-_MIN_TRAINING_BYTES = 1 << 16
+# Every text counts as if so many bytes of typical text followed, since a few words prove little.
+_PRIOR_BYTES = 128
+_MIN_TRAINING_BYTES = 1 << 14
+# Dictionaries are made of segments this short, so that they hold style and not whole boilerplate.
+_SEGMENT_BYTES = 16
 
 # The dictionary of bad text and that of good text.
 Dictionaries = tuple[bytes, bytes]
@@ -35,6 +39,7 @@ class QualityModel(NamedTuple):
     """Two dictionaries, and the logistic curve that turns their sizes into a probability."""
 
     dictionaries: Dictionaries
+    typical_ratios: tuple[float, float]
     bad_weight: float
     good_weight: float
     intercept: float
@@ -44,8 +49,8 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     sample_docs: int = 2000,
-    sample_passages: int = 2000,
-    dictionary_bytes: int = 1 << 16,
+    sample_passages: int = 4000,
+    dictionary_bytes: int = 1 << 14,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
@@ -78,27 +83,37 @@ def fit(
     scored = []
     for fold in range(FOLDS):
         unseen = examples.where(F.col("fold") == fold)
-        sized = unseen.select(_ratios(dictionaries(fold)), "quality", "population")
-        scored += sized.select("ratios.*", "quality", "population").collect()
-    return QualityModel(dictionaries(None), *_calibrate(*np.reshape(sorted(scored), (-1, 4)).T))
+        sized = unseen.select(_sizes(dictionaries(fold)), "quality", "population")
+        scored += sized.select("sizes.*", "quality", "population").collect()
+    *sizes, lengths, qualities, populations = np.reshape(sorted(scored), (-1, 5)).T
+    typical = np.median(sizes / np.maximum(lengths, 1), axis=1).tolist() if scored else [0.0, 0.0]
+    curve = _calibrate(*_ratios(sizes, lengths, typical), qualities, populations)
+    return QualityModel(dictionaries(None), tuple(typical), *curve)
 
 
 def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that each row's whole text is good.
 
-    Only the text counts, so repeated rows score alike. A null or empty text counts as one that
-    compresses to nothing.
+    Only the text counts, so repeated rows score alike. A null or empty text gets the score of one
+    that compresses as the median labelled text does.
     """
-    bad, good = F.col("ratios.bad"), F.col("ratios.good")
+    *sizes, length = (F.col("sizes")[name] for name in ("bad", "good", "length"))
+    bad, good = _ratios(sizes, length, model.typical_ratios)
     log_odds = model.bad_weight * bad - model.good_weight * good + model.intercept
-    sized = docs.drop("score").select(whole_row(), _ratios(model.dictionaries))
+    sized = docs.drop("score").select(whole_row(), _sizes(model.dictionaries))
     return sized.select("row.*", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
-def _ratios(dictionaries: Dictionaries) -> Column:
-    """The compressed bytes per byte of ``text`` under the ``bad`` and the ``good`` dictionary."""
+def _ratios[T: (Column, np.ndarray)](sizes: Sequence[T], length: T, typical: Sequence) -> list[T]:
+    """Compressed bytes per byte."""
+    padded = length + _PRIOR_BYTES
+    return [(size + _PRIOR_BYTES * usual) / padded for size, usual in zip(sizes, typical)]
+
+
+def _sizes(dictionaries: Dictionaries) -> Column:
+    """The bytes of ``text`` under the ``bad`` and the ``good`` dictionary, and its ``length``."""
     compress = partial(_compress, dictionaries=dictionaries)
-    return per_text(compress, "bad DOUBLE, good DOUBLE").alias("ratios")
+    return per_text(compress, "bad DOUBLE, good DOUBLE, length BIGINT").alias("sizes")
 
 
 def _compress(texts: Texts, dictionaries: Dictionaries) -> dict[str, np.ndarray]:
@@ -114,15 +129,16 @@ def _compress(texts: Texts, dictionaries: Dictionaries) -> dict[str, np.ndarray]
             totals[number] = sum(len(compress(view[a : min(a + PASSAGE_SIZE, end)])) for a in cuts)
         return totals - _FRAME_BYTES * np.ceil(texts.lengths / PASSAGE_SIZE)
 
-    bad, good = (sizes(dictionary) / np.maximum(texts.lengths, 1) for dictionary in dictionaries)
-    return {"bad": bad, "good": good}
+    bad, good = map(sizes, dictionaries)
+    return {"bad": bad, "good": good, "length": texts.lengths}
 
 
 def _dictionary(passages: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the passages themselves if they are too few to train on."""
     if sum(map(len, passages)) < _MIN_TRAINING_BYTES:
         return b"".join(passages)[:size]
-    return zstandard.train_dictionary(size, passages, k=64, d=6, level=_LEVEL).as_bytes()
+    trained = zstandard.train_dictionary(size, passages, k=_SEGMENT_BYTES, d=6, level=_LEVEL)
+    return trained.as_bytes()
 
 
 def _calibrate(
