@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from candlewick.llm import queries, queries_sql, tokens
+from candlewick.llm.__main__ import main
 from tests.llm import brute_force
 from tests.support import assert_same_rows, dataset, records, tuples
 
@@ -137,3 +138,8 @@ def test_nearest_vectors_recall_the_true_ones(spark):
         for n in sorted(vectors.keys() - {query}, key=lambda n: -vectors[query] @ vectors[n])[:20]
     }
     assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["line_dedup", f"--data-dir={dataset('sf0.01')}", f"--output={tmp_path / 'result'}"])
+    assert pq.read_table(tmp_path / "result").num_rows == len(stored("documents"))
