@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns that they were given, whatever their names. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import line_chunks, mixing, near_dedup, quality_rules
 from candlewick.llm.queries import packing_manifest
 from candlewick.llm.tables import read_documents
+from candlewick.session import create_session
 from candlewick.workspace import materialize_and_release
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_and_release(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(create_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
