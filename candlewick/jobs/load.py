@@ -45,8 +45,8 @@ def sort_out(landed: DataFrame, target: BatchTable, rejects: BatchTable, batch_i
 
 def insert_raw(landed: DataFrame, raw: BatchTable, batch_id: int) -> None:
     """Add the first accepted bar of every key that ``raw`` lacks; duplicates are skipped."""
-    firsts = merge.first_arrivals(conform.accepted(landed), "landed_id")
-    raw.write(merge.absent(firsts, raw.read_by_month(before=batch_id)), batch_id)
+    stored = raw.read_by_month(before=batch_id)
+    raw.write(merge.new_bars(conform.accepted(landed), stored, "landed_id"), batch_id)
 
 
 def ingest_landed(landed: DataFrame, store: BarStore) -> None:
