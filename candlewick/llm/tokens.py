@@ -1,8 +1,9 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Each distinct word of a slice is encoded once, so larger slices save work.
 _SLICE_BYTES = 12 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_STRING = 128
+_STRINGS_PER_CALL = 64
 _PIECES = "pieces ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
 
 
@@ -57,7 +59,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
         or not splitter.use_regex
         or splitter.add_prefix_space
         or tokenizer.normalizer is not None
-        or any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        or any(re.search(r"[\s.,]", token.content) for token in added.values())
     ):
         raise ValueError("the tokenizer must split bytes into words and leave them as they are")
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -87,23 +90,42 @@ def _encode(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the offsets between the texts among them.
 
-    The tokenizer always splits before a space that has a visible character on either side. Cutting
-    there changes no id, and lets each distinct word be encoded only once.
+    Each distinct word is encoded only once. The bytes that its ids stand for tell where it ends.
     """
-    visible = texts.between("!", "~")
-    cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[1:-2] = (texts.data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    cuts, stops = _splits_before_space(texts), (texts.data == ord(".")) | (texts.data == ord(","))
+    cuts[1:-1] |= texts.between("a", "z")[:-1] & stops[1:]
     cuts[texts.offsets] = True
     cuts = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+    words = _cut(texts, cuts).dictionary_encode()
+
+    # Long strings encode faster, so words stay joined where the tokenizer will split them anyway.
+    distinct = Texts(words.dictionary)
+    apart = ~_splits_before_space(distinct)[distinct.offsets]
+    apart[::_WORDS_PER_STRING] = True
+    strings = _cut(distinct, distinct.offsets[apart]).to_pylist()
+    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+    parts = (encode([some])[0].ids for some in batched(strings, _STRINGS_PER_CALL))
+    ids = np.fromiter(chain.from_iterable(parts), np.uint32)
+
+    bounds = np.searchsorted(offsets_of(token_bytes[ids]), distinct.offsets)
+    encoded = as_lists(ids, np.diff(bounds)).take(words.indices)
+    return flat(encoded), flat(encoded.offsets)[np.searchsorted(cuts, texts.offsets)].astype(int)
 
-    def ids_from(first: int) -> list[int]:
-        some = words.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-        return tokenizer.encode_batch_fast([some], True, add_special_tokens=False)[0].ids
 
-    calls = map(ids_from, range(0, len(words.dictionary), _WORDS_PER_CALL))
-    distinct_ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-    bounds = np.searchsorted(offsets_of(token_bytes[distinct_ids]), Texts(words.dictionary).offsets)
-    encoded = as_lists(distinct_ids, np.diff(bounds)).take(words.indices)
-    return flat(encoded), flat(encoded.offsets)[np.searchsorted(cuts, texts.offsets)].astype(int)
+def _splits_before_space(texts: Texts) -> np.ndarray:
+    """Whether each offset lies between a character that is surely no white space and one that is.
+
+    The tokenizer always splits there. White space beyond ASCII starts with the byte C2, or with one
+    from E1 to E3.
+    """
+    solid = texts.between("!", "~")
+    solid[1:] |= texts.data[:-1] > 0xC2
+    solid[2:] |= texts.data[:-2] > 0xE3
+    splits = np.zeros(len(solid) + 1, bool)
+    splits[1:-1] = solid[:-1] & texts.is_space()[1:]
+    return splits
+
+
+def _cut(texts: Texts, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(texts.data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
