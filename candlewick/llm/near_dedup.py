@@ -3,7 +3,9 @@
 1. Documents with equal sets are linked at once, and one of them stands for all.
 2. Every member of a band's bucket is compared with the bucket's first. This links a mass of near
    copies with a few comparisons each.
-3. A bucket whose members still lie in several components is searched in full, in tiles of bounded
+3. A member with too many shingles that no other has can have no further link, and is set aside.
+   This empties the large buckets of documents that merely share boilerplate.
+4. A bucket whose members still lie in several components is searched in full, in tiles of bounded
    size. Pairs within a component are skipped, and a tile emits only links that join components.
 
 No bucket is capped, and pairs never become rows. Sketches screen every candidate before a text is
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import equal_runs, flat, offsets_of, ranges, whole_groups
+from candlewick.llm.arrays import as_lists, equal_runs, flat, offsets_of, ranges, whole_groups
 from candlewick.llm.minhash import SIGNATURE, SKETCH_WORDS, Similarity, shingle_sets, sign
 from candlewick.llm.texts import Texts, per_text, row_key, whole_row
 from candlewick.operators.graph import connected_components
@@ -41,7 +43,7 @@ def find_groups(
 
     A text that is null or has no word is linked with nothing. So is a row with a null id, which has
     a null component and is kept. Rows that share an id are one document with the links of all their
-    texts. Other columns are ignored. ``block_load`` is about how many shingles a side of a tile has.
+    texts. Other columns are ignored. A side of a tile has about ``block_load`` shingles.
     """
     similarity = Similarity.of(shingle_words, percent)
     signed = _signed(docs, similarity)
@@ -95,10 +97,12 @@ def _components(
     stars = _star_seats(members, candidates, similarity, block_load)
     roots = connected_components(copies.union(_confirmed(stars, candidates, similarity)))
 
-    placed = members.where("size > 2 AND node != first").join(roots, "node", "left")
+    unsettled = members.where("size > 2 AND node != first")
+    loners = _loners(candidates.join(unsettled.select("node").distinct(), "node"), similarity)
+    placed = unsettled.join(loners, "node", "left_anti").join(roots, "node", "left")
     placed = placed.selectExpr("bucket", "node", "coalesce(root, node) AS component")
-    seats = _tile_seats(materialize(placed.withColumn("load", F.lit(64)), "placed"), block_load)
-    seated = seats.join(candidates.drop("text"), "node")
+    placed = materialize_and_release(placed.withColumn("load", F.lit(_MEMBER_LOAD)), "placed")
+    seated = _tile_seats(placed, block_load).join(candidates.drop("text"), "node")
     schema = "bucket BIGINT, node BIGINT, component BIGINT, n_shingles BIGINT"
     suspects = _per_tile(seated, partial(_screen, similarity=similarity), schema).distinct()
     suspects = suspects.withColumn("load", F.col("n_shingles") + _MEMBER_LOAD).drop("n_shingles")
@@ -149,6 +153,22 @@ def _star_seats(
     )
 
 
+def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share too few shingles with all other ``candidates`` together for any link."""
+
+    def of_texts(texts: Texts) -> dict[str, pa.Array]:
+        shingles, sizes = shingle_sets(texts, similarity.shingle_words)
+        return {"shingles": as_lists(shingles.view(np.int64), sizes)}
+
+    sets = candidates.select("node", per_text(of_texts, "shingles ARRAY<BIGINT>").alias("set"))
+    holders = sets.select("node", F.explode("set.shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    # If a node has several texts, the smallest could hold all that they share.
+    spare = F.sum("n_shingles") * 100 - F.min("n_shingles") * similarity.percent
+    allowed = candidates.groupBy("node").agg(spare.alias("spare"))
+    return private.groupBy("node").count().join(allowed, "node").where("count * 100 > spare")
+
+
 def _tile_seats(placed: DataFrame, block_load: int) -> DataFrame:
     """Tiles in which each member outside its bucket's largest component meets all the others.
 
@@ -213,7 +233,8 @@ def _close_seats(
             distances = np.bitwise_count(sketches[others] ^ sketches[seat]).sum(axis=1)
             others = others[distances <= similarity.max_sketch_distance]
             if len(others):
-                smaller, larger = np.sort([sizes[others], np.full(len(others), sizes[seat])], axis=0)
+                smaller = np.minimum(sizes[others], sizes[seat])
+                larger = np.maximum(sizes[others], sizes[seat])
                 yield tile, seat, others[100 * smaller >= similarity.percent * larger]
 
 

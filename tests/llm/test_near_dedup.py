@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,14 @@ def test_tiles_alone_find_every_link(spark, monkeypatch):
     assert tuples(found.where("kept").select("doc_id")) == [(0,), (1,)]
 
 
+def test_pages_that_share_only_a_template_reach_no_tile(spark, monkeypatch):
+    tile_seats = mock.Mock(wraps=near_dedup._tile_seats)
+    monkeypatch.setattr(near_dedup, "_tile_seats", tile_seats)
+    texts = [f"{prose('template', 150)} {prose(n, 50)}" for n in range(500)]
+    assert near_dedup.find_groups(documents(spark, enumerate(texts))).where("kept").count() == 500
+    assert tile_seats.call_args.args[0].isEmpty()
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (9200, odd_rows()[8][1] + " more"), (9201, prose(3))]
     roots = assert_as_brute_force(with_clashes(documents(spark, rows)), rows, 4)
