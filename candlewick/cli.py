@@ -16,7 +16,7 @@ from candlewick.jobs.publish import PUBLISHED_FEED, publish_cycle
 from candlewick.jobs.report import run_report
 from candlewick.operators import daily, vendor
 from candlewick.operators.views import VIEW_INDICATORS, register_views
-from candlewick.plans.catalog import all_queries
+from candlewick.plans.catalog import Query, all_queries
 from candlewick.schemas import MINUTE_BAR
 from candlewick.session import create_session
 from candlewick.sources.csv_files import write_csv
@@ -55,7 +55,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    _deliver(all_queries()[options.name](create_session(), options.data_dir), options)
+    query = all_queries()[options.name]
+    parameters = dict(_parameter(query, setting) for setting in options.set)
+    _deliver(query(create_session(), options.data_dir, **parameters), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -149,6 +151,16 @@ def _deliver(rows: DataFrame, options: argparse.Namespace, name: str = "") -> No
         rows.write.parquet(f"{options.output}/{name}")
 
 
+def _parameter(query: Query, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as a parameter of ``query``, in the type of its default."""
+    name, _, text = setting.partition("=")
+    _, _, *optional = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in optional}
+    if name not in kinds:
+        raise SystemExit(f"{query.__name__} has no parameter {name!r}; it has {list(kinds)}")
+    return name, dt.date.fromisoformat(text) if kinds[name] is dt.date else kinds[name](text)
+
+
 def _vendor_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if options.tickers is None:
         watchlists = read_table(spark, options.data_dir, "watchlists")
@@ -177,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data-dir", required=True, help=_DATA_HELP)
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     _add_result_options(query)
 
     sql = command("sql", _sql)

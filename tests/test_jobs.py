@@ -194,6 +194,12 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, vendor_dir, capsys)
     found = tuples(pq.read_table(tmp_path / "result"))
     assert found == [("007", 1, 6, 5, 5), ("SILENT", 1, 0, 0, 0)]
 
+    earlier = tmp_path / "earlier"
+    run("query watchlist_coverage", data_dir=vendor_dir, set="as_of=2024-12-03", output=earlier)
+    assert tuples(pq.read_table(earlier))[0] == ("007", 1, 6, 2, 2)
+    with pytest.raises(SystemExit, match="no parameter 'ticker'"):
+        run("query watchlist_coverage", data_dir=vendor_dir, set="ticker=A")
+
 
 def test_a_growing_report_equals_one_made_in_one_go(spark, tmp_path, either_scale):
     closes = [None if n % 11 == 0 else 10.0 + n % 7 for n in range(150)]
