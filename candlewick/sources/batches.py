@@ -65,8 +65,8 @@ class BatchTable:
             self._fold_before(batch_id)
             self._write_part(self._for_storage(rows, batch_id), batch_id, batch_id)
 
-    def exists(self) -> bool:
-        return bool(self._parts())
+    def exists(self, before: int | None = None) -> bool:
+        return bool(self._parts(before))
 
     def has(self, batch_id: int) -> bool:
         return any(part.first <= batch_id <= part.last for part in self._parts())
