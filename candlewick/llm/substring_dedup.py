@@ -300,8 +300,8 @@ def _anchored(home: pa.Table, job: _Job) -> tuple[pa.Table, Texts, Spans, np.nda
 
 
 def _least_hashes(loads: np.ndarray, length: int) -> np.ndarray:
-    """For each window, the least hash among its substrings of about half its length."""
-    words = max(length // 16, 1)
+    """For each window, the least hash among its substrings of up to two thirds its length."""
+    words = max(length // 12, 1)
     loads = loads.copy()
     hashes = np.zeros(len(loads) - 8 * words + 8, np.uint64)
     for word in range(words):
