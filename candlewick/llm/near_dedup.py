@@ -87,7 +87,7 @@ def _components(
 ) -> DataFrame:
     """The ``root`` of each ``node``, a document that is linked with one of a smaller id."""
     copies, nodes = _collapse_copies(signed)
-    members = _bucket_members(nodes)
+    members = _members(nodes.select("node", F.explode("bands").alias("bucket")), "bucket")
     wanted = nodes.drop("bands").join(members, "node", "left_semi")
     texts = docs.select(row_key().alias("key"), _long_id().alias("node"), "text")
     candidates = texts.join(wanted.hint("shuffle_hash"), ["key", "node"])
@@ -96,17 +96,7 @@ def _components(
 
     stars = _star_seats(members, candidates, similarity, block_load)
     roots = connected_components(copies.union(_confirmed(stars, candidates, similarity)))
-
-    unsettled = members.where("size > 2 AND node != first")
-    loners = _loners(candidates.join(unsettled.select("node").distinct(), "node"), similarity)
-    placed = unsettled.join(loners, "node", "left_anti").join(roots, "node", "left")
-    placed = placed.selectExpr("bucket", "node", "coalesce(root, node) AS component")
-    placed = materialize_and_release(placed.withColumn("load", F.lit(_MEMBER_LOAD)), "placed")
-    seated = _tile_seats(placed, block_load).join(candidates.drop("text"), "node")
-    schema = "bucket BIGINT, node BIGINT, component BIGINT, n_shingles BIGINT"
-    suspects = _per_tile(seated, partial(_screen, similarity=similarity), schema).distinct()
-    suspects = suspects.withColumn("load", F.col("n_shingles") + _MEMBER_LOAD).drop("n_shingles")
-    suspects = materialize_and_release(suspects, "suspects")
+    suspects = _suspects(members, roots, candidates, similarity, block_load)
     if suspects.isEmpty():
         return roots
     late_links = _confirmed(_tile_seats(suspects, block_load), candidates, similarity)
@@ -122,10 +112,6 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.select("node", "first"), nodes.dropDuplicates(["key", "node"])
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    return _members(nodes.select("node", F.explode("bands").alias("bucket")), "bucket")
-
-
 def _members(rows: DataFrame, group: str) -> DataFrame:
     """The rows that share their ``group``, with its ``size`` and its ``first`` node."""
     groups = rows.groupBy(group).agg(F.min("node").alias("first"), F.count("*").alias("size"))
@@ -153,6 +139,27 @@ def _star_seats(
     )
 
 
+def _suspects(
+    members: DataFrame,
+    roots: DataFrame,
+    candidates: DataFrame,
+    similarity: Similarity,
+    block_load: int,
+) -> DataFrame:
+    """The members that may have a link with another component of their bucket, beside its first."""
+    unsettled = members.where("size > 2 AND node != first")
+    loners = _loners(candidates.join(unsettled.select("node").distinct(), "node"), similarity)
+    placed = unsettled.join(loners, "node", "left_anti").join(roots, "node", "left")
+    placed = placed.selectExpr("bucket", "node", "coalesce(root, node) AS component")
+    placed = materialize_and_release(placed.withColumn("load", F.lit(_MEMBER_LOAD)), "placed")
+
+    seats, screen = _tile_seats(placed, block_load), partial(_screen, similarity=similarity)
+    schema = "bucket BIGINT, node BIGINT, component BIGINT, n_shingles BIGINT"
+    close = _per_tile(seats, candidates.drop("text"), screen, schema).distinct()
+    loaded = close.withColumn("load", F.col("n_shingles") + _MEMBER_LOAD).drop("n_shingles")
+    return materialize_and_release(loaded, "suspects")
+
+
 def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share too few shingles with all other ``candidates`` together for any link."""
 
@@ -202,16 +209,21 @@ def _tile_seats(placed: DataFrame, block_load: int) -> DataFrame:
 
 
 def _confirmed(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    seated = candidates.join(seats.hint("shuffle_hash"), "node")
-    links = _per_tile(seated, partial(_confirm, similarity=similarity), "node BIGINT, root BIGINT")
+    confirm = partial(_confirm, similarity=similarity)
+    links = _per_tile(seats, candidates, confirm, "node BIGINT, root BIGINT")
     return materialize_and_release(links, "links")
 
 
-def _per_tile(seated: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def _per_tile(
+    seats: DataFrame, candidates: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Seat the candidates, of which one may be in very many tiles, and work on whole tiles."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", _SLICE_BYTES):
             yield from work(tiles).to_batches()
 
+    seated = salted_join(seats, candidates, "node", spread_by="tile")
     return seated.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
