@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: MinHash bands, odd sketches, then the full shingle sets.
 
 1. Documents with equal sets are linked at once, and one of them stands for all.
-2. Every member of a band's bucket is compared with the bucket's first. This links a mass of near
-   copies with a few comparisons each.
+2. Buckets that have the same first member are merged, since near copies meet in most bands. Every
+   member is compared with that first. This links a mass of near copies with a few comparisons each.
 3. A member with too many shingles that no other has can have no further link, and is set aside.
    This empties the large buckets of documents that merely share boilerplate.
 4. A bucket whose members still lie in several components is searched in full, in tiles of bounded
@@ -87,7 +87,7 @@ def _components(
 ) -> DataFrame:
     """The ``root`` of each ``node``, a document that is linked with one of a smaller id."""
     copies, nodes = _collapse_copies(signed)
-    members = _members(nodes.select("node", F.explode("bands").alias("bucket")), "bucket")
+    members = _bucket_members(nodes)
     wanted = nodes.drop("bands").join(members, "node", "left_semi")
     texts = docs.select(row_key().alias("key"), _long_id().alias("node"), "text")
     candidates = texts.join(wanted.hint("shuffle_hash"), ["key", "node"])
@@ -108,26 +108,32 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     usable = usable.withColumnRenamed("doc_id", "node")
     copies = _members(usable.select("digest", "node", "key"), "digest").where("node != first")
+    copies = materialize(copies.select("node", "key", "first"), "copies")
     nodes = usable.drop("digest").join(copies, ["key", "node"], "left_anti")
     return copies.select("node", "first"), nodes.dropDuplicates(["key", "node"])
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` once per ``first`` of its buckets, with the ``size`` of the largest of them."""
+    by_band = _members(nodes.select("node", F.explode("bands").alias("band")), "band")
+    merged = by_band.groupBy("first", "node").agg(F.max("size").alias("size"))
+    return materialize_and_release(merged, "members")
+
+
 def _members(rows: DataFrame, group: str) -> DataFrame:
     """The rows that share their ``group``, with its ``size`` and its ``first`` node."""
     groups = rows.groupBy(group).agg(F.min("node").alias("first"), F.count("*").alias("size"))
     groups = materialize_and_release(groups.where("size > 1"), "groups")
-    members = salted_join(rows, groups, group, "node", sizes=groups.select(group, "size"))
-    return materialize_and_release(members, "members")
+    return salted_join(rows, groups, group, "node", sizes=groups.select(group, "size"))
 
 
 def _star_seats(
     members: DataFrame, candidates: DataFrame, similarity: Similarity, block_load: int
 ) -> DataFrame:
     """Tiles in which the first of a bucket meets the members whose sketches are close to its."""
-    pairs = members.where("node != first").groupBy("node", "first").agg(F.max("size").alias("size"))
     firsts = candidates.selectExpr("node AS first", "sketch AS other", "n_shingles")
-    pairs = pairs.join(candidates.select("node", "sketch"), "node")
-    sizes = members.groupBy("first").agg(F.max("size"))
+    pairs = members.where("node != first").join(candidates.select("node", "sketch"), "node")
+    sizes = members.where("node = first").select("first", "size")
     pairs = salted_join(pairs, firsts, "first", spread_by="node", sizes=sizes)
     distance = " + ".join(f"bit_count(sketch[{i}] ^ other[{i}])" for i in range(SKETCH_WORDS))
     close = pairs.where(F.expr(distance) <= similarity.max_sketch_distance)
@@ -150,7 +156,7 @@ def _suspects(
     unsettled = members.where("size > 2 AND node != first")
     loners = _loners(candidates.join(unsettled.select("node").distinct(), "node"), similarity)
     placed = unsettled.join(loners, "node", "left_anti").join(roots, "node", "left")
-    placed = placed.selectExpr("bucket", "node", "coalesce(root, node) AS component")
+    placed = placed.selectExpr("first AS bucket", "node", "coalesce(root, node) AS component")
     placed = materialize_and_release(placed.withColumn("load", F.lit(_MEMBER_LOAD)), "placed")
 
     seats, screen = _tile_seats(placed, block_load), partial(_screen, similarity=similarity)
@@ -210,8 +216,7 @@ def _tile_seats(placed: DataFrame, block_load: int) -> DataFrame:
 
 def _confirmed(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     confirm = partial(_confirm, similarity=similarity)
-    links = _per_tile(seats, candidates, confirm, "node BIGINT, root BIGINT")
-    return materialize_and_release(links, "links")
+    return _per_tile(seats, candidates, confirm, "node BIGINT, root BIGINT")
 
 
 def _per_tile(
