@@ -81,7 +81,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     Where short pieces are scarce, it pays not to spend several on a gap that one piece nearly
     fills. So the plan is made with and without that thrift, and the shorter one is taken.
     """
-    plans = [list(_patterns(histogram, capacity, slack)) for slack in (0, capacity // 300)]
+    plans = [list(_patterns(histogram, capacity, slack)) for slack in (0, capacity // 80)]
     return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
