@@ -49,7 +49,17 @@ _SHAPE = bytes.maketrans(
     "".join(name * len(members) for name, members in _CLASSES.items()).encode(),
 )
 _WORD_OR_NUMBER = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-_SECRETS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, bits: DOUBLE>>"
+_SECRETS = """secrets ARRAY<
+    STRUCT<kind: STRING, start: BIGINT, value_start: BIGINT, end: BIGINT, bits: DOUBLE>>"""
+
+
+class _Find(NamedTuple):
+    """A range of a batch's bytes, which ends with the secret value."""
+
+    kind: str
+    start: int
+    value_start: int
+    end: int
 
 
 class Formats(NamedTuple):
@@ -94,9 +104,9 @@ def learn_formats(
 def with_secrets(docs: DataFrame, formats: Formats, min_bits: float = 6) -> DataFrame:
     """Add ``secrets``: ``kind``, ``start``, ``end`` and evidence in ``bits`` of each text's finds.
 
-    Positions count code points, the end excluded, and enclose the secret without the name that it
-    is assigned to. Finds are ordered by start, then by kind as in ``RULES``. Each rule takes its
-    leftmost matches that do not overlap, and its finds are reported whatever their evidence.
+    Positions count code points, the end excluded. An assignment starts with its name, and the
+    secret itself at ``value_start``. Finds are ordered by start, then by kind as in ``RULES``. Each
+    rule takes its leftmost matches that do not overlap, and reports them whatever their evidence.
 
     The other candidates are the tokens of 16 or more letters, digits and ``+/_.-`` that are neither
     a plain word or number nor inside a rule's find. Those with ``min_bits`` of evidence are added
@@ -106,8 +116,8 @@ def with_secrets(docs: DataFrame, formats: Formats, min_bits: float = 6) -> Data
     return docs.withColumn("secrets", per_text(scan, _SECRETS)["secrets"])
 
 
-def _rule_matches(texts: Texts) -> list[list[tuple[str, int, int]]]:
-    """For each text, the kind and the range within the batch's bytes of what the rules find."""
+def _rule_matches(texts: Texts) -> list[list[_Find]]:
+    """What the rules find in each text."""
     found = [[] for _ in range(len(texts))]
     view = memoryview(texts.data)
     for kind, (pattern, fewest) in RULES.items():
@@ -115,17 +125,18 @@ def _rule_matches(texts: Texts) -> list[list[tuple[str, int, int]]]:
         # Arrow tells quickly which texts have a match at all, but not where.
         for number in np.flatnonzero(pc.match_substring_regex(texts.array, pattern)):
             matches = rule.finditer(view, texts.offsets[number], texts.offsets[number + 1])
-            found[number] += [(kind, *m.span(1)) for m in matches if len(m[1]) >= fewest]
+            long = (match for match in matches if len(match[1]) >= fewest)
+            found[number] += [_Find(kind, match.start(), *match.span(1)) for match in long]
     return found
 
 
-def _other_tokens(texts: Texts, matches: list[list[tuple]]) -> Iterator[tuple[int, int, bytes]]:
+def _other_tokens(texts: Texts, matches: list[list[_Find]]) -> Iterator[tuple[int, int, bytes]]:
     """The text, start and bytes of the long tokens that no rule has found as a whole."""
     marked = texts.between("a", "z") | texts.between("A", "Z") | texts.between("0", "9")
     for character in _PUNCTUATION:
         marked |= texts.data == character
     covered = bytearray(len(texts.data))
-    for _, start, end in (match for own in matches for match in own):
+    for _, start, _, end in (match for own in matches for match in own):
         covered[start:end] = b"\1" * (end - start)
     runs, data = texts.runs(marked), texts.data.tobytes()
     long = runs.end - runs.start >= MIN_TOKEN_CHARS
@@ -138,7 +149,7 @@ def _other_tokens(texts: Texts, matches: list[list[tuple]]) -> Iterator[tuple[in
 
 def _labelled_tokens(texts: Texts) -> dict[str, list]:
     matches, data = _rule_matches(texts), texts.data.tobytes()
-    tokens = [[(kind, data[start:end]) for kind, start, end in own] for own in matches]
+    tokens = [[(kind, data[start:end]) for kind, _, start, end in own] for own in matches]
     for number, _, token in _other_tokens(texts, matches):
         tokens[number].append((ORDINARY, token))
     return {"tokens": tokens}
@@ -146,21 +157,19 @@ def _labelled_tokens(texts: Texts) -> dict[str, list]:
 
 def _scan(texts: Texts, formats: Formats, min_bits: float) -> dict[str, list]:
     matches, data = _rule_matches(texts), texts.data.tobytes()
-    finds = [[(kind, a, b, formats.evidence(data[a:b])) for kind, a, b in own] for own in matches]
-    for number, start, token in _other_tokens(texts, matches):
-        if not _WORD_OR_NUMBER.fullmatch(token) and (bits := formats.evidence(token)) >= min_bits:
-            finds[number].append((LEARNED, start, start + len(token), bits))
-
     continuations = np.flatnonzero(texts.is_continuation())
+    secrets = [[] for _ in range(len(texts))]
+
+    def report(number: int, find: _Find, bits: float) -> None:
+        """Finds are ASCII, so all their positions move alike from bytes to code points."""
+        first = texts.offsets[number]
+        shift = first + continuations.searchsorted(find.start) - continuations.searchsorted(first)
+        secrets[number].append((find.kind, *(position - shift for position in find[1:]), bits))
 
-    def in_code_points(first: int, kind: str, start: int, end: int, bits: float) -> tuple:
-        """Secrets are ASCII, so both ends move alike."""
-        shift = first + continuations.searchsorted(start) - continuations.searchsorted(first)
-        return kind, start - shift, end - shift, bits
-
-    return {
-        "secrets": [
-            [in_code_points(first, *find) for find in sorted(own, key=lambda find: find[1])]
-            for first, own in zip(texts.offsets, finds)
-        ]
-    }
+    for number, own in enumerate(matches):
+        for find in own:
+            report(number, find, formats.evidence(data[find.value_start : find.end]))
+    for number, start, token in _other_tokens(texts, matches):
+        if not _WORD_OR_NUMBER.fullmatch(token) and (bits := formats.evidence(token)) >= min_bits:
+            report(number, _Find(LEARNED, start, start, start + len(token)), bits)
+    return {"secrets": [sorted(own, key=lambda secret: secret[1]) for own in secrets]}

@@ -36,7 +36,7 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
 
 def rule_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, fewest in _SECRET_RULES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= fewest

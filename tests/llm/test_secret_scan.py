@@ -57,12 +57,15 @@ def test_a_format_seen_in_assignments_is_found_where_it_stands_alone(spark, form
     assert all(hit or not row["secrets"] for hit, row in zip(hits, found))
 
 
-def test_rules_report_the_secret_itself_in_code_points(spark, formats):
+def test_rules_report_each_match_and_its_value_in_code_points(spark, formats):
     texts = ["é Token: '" + "0a" * 12 + "'", "token=token:abcdefgh"]
     texts += ["AKIA" + "Z" * 15, "ſecret=abcdefg"]
     found = secret_scan.with_secrets(documents(spark, enumerate(texts)), formats, min_bits=1e9)
-    by_text = [spans({"secrets": own}) for (own,) in in_order(found, ["doc_id"], ["secrets"])]
-    assert by_text == [[("assign", 10, 34), ("hex", 10, 34)], [], [], []]
+    by_text = in_order(found, ["doc_id"], ["secrets"])
+    assert [[tuple(find.values())[:4] for find in own] for (own,) in by_text] == [
+        [("assign", 2, 10, 34), ("hex", 10, 10, 34)],
+        *[[]] * 3,
+    ]
 
 
 def test_rules_match_as_plain_patterns_do_on_scrambled_and_odd_texts(spark, formats):
@@ -86,6 +89,6 @@ def test_without_credentials_to_learn_from_only_rules_find_any(spark):
     formats = secret_scan.learn_formats(examples)
     docs = documents(spark, [(1, f"{made_up_key(1)} secret=abcdef")])
     assert [spans(row) for row in records(secret_scan.with_secrets(docs, formats))] == [
-        [("assign", 44, 50)]
+        [("assign", 37, 50)]
     ]
     assert secret_scan.with_secrets(documents(spark, []), formats).isEmpty()
