@@ -88,8 +88,11 @@ def test_a_corpus_without_bytes(spark, rows):
     assert_as_brute_force(documents(spark, rows), rows)
 
 
-def test_the_texts_are_shuffled_once(spark, tmp_path):
+def test_the_texts_are_shuffled_once_and_lost_shuffles_are_made_again(spark, tmp_path):
     documents(spark, [(1, prose(1)), (2, prose(1))]).write.parquet(str(tmp_path / "docs"))
     found = remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
-    found.collect()
+    rows = found.collect()
     assert physical_plan(found).split("== Initial Plan ==")[0].count("FileScan") == 1
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert found.collect() == rows
