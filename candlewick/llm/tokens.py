@@ -1,5 +1,6 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import json
 import os
 import re
 from functools import partial
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from candlewick.llm.arrays import as_lists, as_structs, flat, offsets_of, ranges
 from candlewick.llm.texts import Texts, per_text
@@ -42,7 +43,7 @@ def cut_into_pieces(
     cut = partial(
         _pieces,
         definition=definition,
-        token_bytes=_token_bytes(Tokenizer.from_str(definition)),
+        token_bytes=_token_bytes(json.loads(definition)),
         capacity=capacity,
         end_id=end_id,
     )
@@ -50,21 +51,20 @@ def cut_into_pieces(
     return found.select("doc_id", F.inline("found.pieces"))
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """How many bytes of text each id stands for."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder()
+def _token_bytes(tokenizer: dict) -> np.ndarray:
+    """How many bytes of text each id of a tokenizer's definition stands for."""
+    splitter, added = tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
     if (
-        not isinstance(splitter, pre_tokenizers.ByteLevel)
-        or not splitter.use_regex
-        or splitter.add_prefix_space
-        or tokenizer.normalizer is not None
-        or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
-        or any(re.search(r"[\s.,]", token.content) for token in added.values())
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter["add_prefix_space"]
+        or any(tokenizer[step] for step in ("normalizer", "truncation", "padding"))
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(re.search(r"[\s.,]", token["content"]) for token in added)
     ):
         raise ValueError("the tokenizer must split bytes into words and leave them as they are")
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+    sizes = {number: len(token) for token, number in tokenizer["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
