@@ -106,7 +106,11 @@ def per_text(
 
     def of_texts(column: pa.Array) -> pa.Array:
         starts, _ = equal_runs(Texts(column).offsets[:-1] // slice_bytes)
-        return pa.concat_arrays(of_slice(column[a:b]) for a, b in pairwise([*starts, len(column)]))
+        found = pa.concat_arrays(of_slice(column[a:b]) for a, b in pairwise([*starts, len(column)]))
+        # Workers outlive their tasks, and would otherwise keep the memory of their largest batch.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return found
 
     # Spark would otherwise run the function once more for every filter on its result.
     return F.arrow_udf(of_texts, struct).asNondeterministic()("text")
