@@ -65,9 +65,9 @@ def day(number: int) -> dt.datetime:
     return utc("2023-01-01") + dt.timedelta(days=number)
 
 
-def message(msg_id: int, number: int, close: float | None) -> dict:
+def message(msg_id: int, number: int, close: float | None, ticker: str = "A") -> dict:
     bar = dict.fromkeys(("open", "high", "low", "volume"))
-    bar |= {"ticker": "A", "date_time": day(number).isoformat(), "close": close}
+    bar |= {"ticker": ticker, "date_time": day(number).isoformat(), "close": close}
     return {"msg_id": msg_id, "arrived_at": day(100 + msg_id), "payload": json.dumps(bar)}
 
 
@@ -197,6 +197,66 @@ def test_the_audit_has_each_trend_as_it_stood_and_each_rejected_payload(spark, t
     assert tuples(trail.select("msg_id", "close", "trend_label", "rejected_payload")) == expected
 
 
+def test_trends_on_arrival_hold_for_any_order_of_bars(spark, either_scale, tmp_path):
+    chance = random.Random(9)
+    orders = {
+        "FORWARD": [*range(70), *range(70)],
+        "BACKWARD": [*range(69, -1, -1), *range(70)],
+        "GAPS": [*(n for n in range(70) if n % 4), *range(69, -1, -1)],
+        "RANDOM": chance.choices(range(70), k=140),
+    }
+    known = {name: {n: price(chance.randint(1, 3)) for n in range(5, 70, 11)} for name in orders}
+    history = [
+        {"ticker": name, "date_time": day(n), "close": close, "created_at": day(n)}
+        for name, closes in known.items()
+        for n, close in closes.items()
+    ]
+    sent, expected = [], []
+    for name, days in orders.items():
+        for number in days:
+            close = chance.choice([None, 1, 2, 3, 4])
+            sent.append(message(len(sent), number, close, ticker=name))
+            known[name].setdefault(number, price(close))
+            so_far = [known[name][n] for n in sorted(known[name]) if n <= number][-7:]
+            expected.append((len(expected), so_far[-1], stored_indicators(so_far)[-1][-1]))
+
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.TrendLoggingConsumer)
+    feed.new_job().store.seed(table(spark, "raw_bars", history))
+    assert tuples(feed.deliver(*sent).result().select("msg_id", "close", "trend_label")) == expected
+
+
+def test_logging_trends_shuffles_no_more_per_message_in_a_longer_series(spark, tmp_path):
+    def shuffled_per_message(bars: int) -> float:
+        feed = Feed(spark, tmp_path / str(bars), "bar_messages", consumer.TrendLoggingConsumer)
+        days, counts = [*(n for n in range(bars) if n % 8), *range(bars)], []
+        with watching_writes(lambda rows: counts.append(shuffled_rows(rows))):
+            feed.deliver(*[message(msg_id, n, 1.0 + n % 3) for msg_id, n in enumerate(days)])
+        return sum(counts) / len(days)
+
+    assert 0 < shuffled_per_message(512) <= 1.1 * shuffled_per_message(32)
+
+
+def test_no_success_is_logged_while_the_processed_rows_are_not_written(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "bar_messages", consumer.TrendLoggingConsumer)
+    feed.publish(message(0, 0, 1.0))
+    broken = feed.new_job()
+    broken.store.processed.write = mock.Mock(side_effect=OSError("made-up outage"))
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        broken.catch_up(feed.topic.subscribe())
+    assert broken.result().isEmpty()
+    assert tuples(feed.deliver().result().select("msg_id", "status")) == [(0, "SUCCESS")]
+
+
+def test_one_large_file_of_a_topic_is_read_by_several_tasks(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    fields = ["id AS msg_id", "now() AS arrived_at", "sha2(string(id), 512) AS payload"]
+    topic.publish(spark.range(0, 40_000, numPartitions=1).selectExpr(*fields))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        by_task = topic.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        counts = [count for _, count in tuples(by_task)]
+    assert sum(counts) == 40_000 and max(counts) < 20_000
+
+
 def test_a_stopped_backfill_between_two_runs_of_the_stream_loses_nothing(spark, tmp_path, caplog):
     def file(rank: int, fetched: int, line: str) -> dict:
         content = f"date,close,open,high,low,volume\n{line}"
